@@ -95,16 +95,37 @@ class Warehouse:
         return f"{self.root}/{db}/{table}/data-{uuid.uuid4().hex[:12]}"
 
     # -- definition -----------------------------------------------------------
-    def create(self, name: str, schema: DeclaredSchema) -> bool:
-        """Create the table from its declared schema if missing; True if created."""
+    def create(self, name: str, schema: DeclaredSchema,
+               partition_column: str | None = None) -> bool:
+        """Create the table from its declared schema if missing; True if created.
+
+        ``partition_column`` adds a string column that partitions the table by
+        load (used by streaming loads to make each micro-batch replaceable).
+        """
         if self.exists(name):
             return False
         db, _ = self._parts(name)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{self.root}/{db}'")
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table_id(name)} ({schema.ddl()}) "
-                       f"USING parquet LOCATION '{self._new_data_dir(name)}'")
+        columns, partitioning = schema.ddl(), ""
+        if partition_column:
+            columns += f", `{partition_column}` string"
+            partitioning = f" PARTITIONED BY (`{partition_column}`)"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table_id(name)} ({columns}) "
+                       f"USING parquet{partitioning} LOCATION '{self._new_data_dir(name)}'")
         return True
 
+    def overwrite_partition(self, rows: DataFrame, name: str, column: str, value: str) -> None:
+        """Replace the rows of one partition (all other partitions untouched)."""
+        view = f"lodestage_rows_{uuid.uuid4().hex[:12]}"
+        rows.createOrReplaceTempView(view)
+        try:
+            cols = ", ".join(f"`{c}`" for c in rows.columns)
+            rows.sparkSession.sql(
+                f"INSERT OVERWRITE TABLE {self.table_id(name)} PARTITION (`{column}` = '{value}') "
+                f"SELECT {cols} FROM {view}")
+        finally:
+            rows.sparkSession.catalog.dropTempView(view)
+
     def schema_of(self, name: str) -> DeclaredSchema:
         """The table's columns as declared (varchar lengths and NOT NULL kept)."""
         rows = self.spark.sql(f"DESCRIBE TABLE {self.table_id(name)}").collect()
