@@ -295,3 +295,7 @@ FROM typed_records
 WHERE (text_column IS NULL OR length(text_column) <= 16) AND number_column IS NOT NULL
   AND abs(number_column) < 1e18
 """
+
+TYPED_RECORDS_SQL = r"""
+SELECT text_column, number_column, boolean_column FROM typed_records
+"""

@@ -165,3 +165,7 @@ SELECT path, line_no, (generate_subscripts(p, 1) - 1)::INT AS idx, unnest(p) AS
 FROM (SELECT path, line_no, list_filter(string_split(line, ' '), lambda x: x <> '') AS p
       FROM corpus_lines)
 """
+
+TEXT_SINK_SQL = r"""
+SELECT line FROM corpus_lines WHERE NOT regexp_matches(line, '[\r\n]')
+"""

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DataType, DecimalType, DoubleType,
-                               StringType, StructField, StructType)
+                               StringType, StructField, StructType, _parse_datatype_string)
 
 DESCRIPTOR_TYPE = ("struct<schema: array<struct<dataType: struct<type: string, length: int, "
                    "precision: int, scale: int>, name: string, nullable: boolean>>>")
@@ -93,7 +93,9 @@ class DeclaredColumn:
             return DecimalType(*self.precision_scale)
         if k == "double":
             return DoubleType()
-        return BooleanType()
+        if k == "boolean":
+            return BooleanType()
+        return _parse_datatype_string(self.data_type)
 
 
 @dataclass(frozen=True)

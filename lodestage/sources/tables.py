@@ -33,6 +33,12 @@ from lodestage.sources.schemas import DeclaredSchema
 from lodestage.sources.stage import read_stage, write_stage
 
 
+# Table property listing the declared NOT NULL columns: Parquet tables accept
+# NOT NULL in their DDL without enforcing or reporting it, so the loader keeps
+# the declaration itself and checks it on every load.
+NOT_NULL_PROPERTY = "lodestage.not_null"
+
+
 class TableMissing(Exception):
     """The target of a must-exist load does not exist."""
 
@@ -110,8 +116,10 @@ class Warehouse:
         if partition_column:
             columns += f", `{partition_column}` string"
             partitioning = f" PARTITIONED BY (`{partition_column}`)"
+        not_null = ",".join(c.name for c in schema.columns if not c.nullable)
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table_id(name)} ({columns}) "
-                       f"USING parquet{partitioning} LOCATION '{self._new_data_dir(name)}'")
+                       f"USING parquet{partitioning} LOCATION '{self._new_data_dir(name)}' "
+                       f"TBLPROPERTIES ('{NOT_NULL_PROPERTY}' = '{not_null}')")
         return True
 
     def overwrite_partition(self, rows: DataFrame, name: str, column: str, value: str) -> None:
@@ -134,14 +142,16 @@ class Warehouse:
             if not r.col_name or r.col_name.startswith("#"):
                 break
             ddl.append(r)
-        fields = {f.name: f for f in self.spark.table(self.table_id(name)).schema.fields}
+        props = {r.key: r.value for r in
+                 self.spark.sql(f"SHOW TBLPROPERTIES {self.table_id(name)}").collect()}
+        not_null = set(filter(None, props.get(NOT_NULL_PROPERTY, "").split(",")))
         from lodestage.sources.schemas import DeclaredColumn
-        cols = []
+        seen, cols = set(), []
         for r in ddl:
-            t = r.data_type
-            if t == "bigint":
-                t = "decimal(19,0)"
-            cols.append(DeclaredColumn(r.col_name, t, fields[r.col_name].nullable))
+            if r.col_name in seen:
+                continue
+            seen.add(r.col_name)
+            cols.append(DeclaredColumn(r.col_name, r.data_type, r.col_name not in not_null))
         return DeclaredSchema(tuple(cols))
 
     def read(self, name: str) -> DataFrame:
@@ -187,10 +197,9 @@ class Warehouse:
         target_schema = schema if schema is not None else self.schema_of(name)
         if schema is not None and self.exists(name):
             existing = self.schema_of(name)
-            if existing.names != schema.names:
+            if [n for n in existing.names if n in schema.names] != schema.names:
                 raise SchemaViolation(f"table {name} has columns {existing.names}, "
                                       f"declared {schema.names}")
-            target_schema = existing
 
         load_id = uuid.uuid4().hex[:12]
         stage = f"{stage_root or self.root + '/_stage'}/{self._parts(name)[1]}/load-{load_id}"
@@ -201,7 +210,8 @@ class Warehouse:
         if strict:
             message = F.concat(F.lit(f"load into {name} breaks the declared schema at column "),
                                F.col("_violation"))
-            guarded = checked.where(F.assert_true(F.col("_violation").isNull(), message).isNull())
+            guarded = checked.where(F.when(F.col("_violation").isNotNull(), F.raise_error(message))
+                                    .otherwise(F.lit(True)))
             write_stage(guarded.select(*names), f"{stage}/rows", stage_format)
         else:
             write_stage(checked.select(*names, F.col("_violation").alias("failed_column__"),
