@@ -8,13 +8,16 @@ the coordinates are JSON numbers or strings holding decimal numbers.  Other
 keys are ignored.  Invalid messages get the first reason that applies:
 ``not_json``, ``not_object``, ``missing_field``, ``bad_type``.
 
-Parsing uses Spark's strict JSON parser into a VARIANT, once per message;
-field access and type tests are then cheap lookups on the binary value.
+Each payload is parsed once, by Spark's strict JSON parser, into a VARIANT;
+the steps below are separate projections over named columns, so the parse
+and the member lookups are computed once per message rather than once per
+use (Spark keeps an expensive expression from being inlined into several
+places of the next projection).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodestage.functions.fields import DECIMAL_NUMBER
@@ -22,6 +25,8 @@ from lodestage.functions.fields import DECIMAL_NUMBER
 RIDE_FIELDS = ("ride_id", "latitude", "longitude")
 NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 SCALAR_VARIANT = r"^(STRING|BOOLEAN|TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
+# A parsed JSON text is an object exactly when its first non-blank character is '{'.
+OBJECT_TEXT = r"^[ \t\r\n]*\{"
 
 
 def payload_text(data: Column) -> Column:
@@ -33,47 +38,64 @@ def _member(v: Column, key: str) -> Column:
     return F.try_variant_get(v, f"$.{key}", "variant")
 
 
-def _type(v: Column) -> Column:
-    return F.schema_of_variant(v)
-
-
 def _present(v: Column) -> Column:
     return v.isNotNull() & ~F.is_variant_null(v)
 
 
-def _coordinate(v: Column) -> tuple[Column, Column]:
-    """(value as double, ok) for a coordinate member."""
-    t = _type(v)
-    text = F.try_variant_get(v, "$", "string")
-    ok = t.rlike(NUMERIC_VARIANT) | ((t == "STRING") & text.rlike(DECIMAL_NUMBER))
-    return F.try_variant_get(v, "$", "double"), ok
-
+def with_ride_fields(df: DataFrame, text: str = "value") -> DataFrame:
+    """Add ride_id, latitude, longitude and reason (NULL when valid) to ``df``.
 
-def ride_fields(text: Column) -> Column:
-    """A struct (ride_id, latitude, longitude, reason) for one payload text.
-
-    ``reason`` is NULL for a valid message; the three values are set only
-    then.
+    The three values are set only for valid messages.
+    """
+    keep = df.columns
+    parsed = df.withColumn("_v", F.try_parse_json(F.col(text)))
+    members = parsed.select(
+        *keep, F.col("_v").isNull().alias("_not_json"),
+        F.col(text).rlike(OBJECT_TEXT).alias("_object"),
+        *[_member(F.col("_v"), k).alias(f"_{k}") for k in RIDE_FIELDS])
+    typed = members.select(
+        *keep, "_not_json", "_object", *[f"_{k}" for k in RIDE_FIELDS],
+        *[F.schema_of_variant(F.col(f"_{k}")).alias(f"_{k}_type") for k in RIDE_FIELDS],
+        *[F.try_variant_get(F.col(f"_{k}"), "$", "string").alias(f"_{k}_text") for k in RIDE_FIELDS])
+
+    def coordinate_ok(k: str) -> Column:
+        t = F.col(f"_{k}_type")
+        return t.rlike(NUMERIC_VARIANT) | ((t == "STRING") & F.col(f"_{k}_text").rlike(DECIMAL_NUMBER))
+
+    present = _present(F.col("_ride_id")) & _present(F.col("_latitude")) & _present(F.col("_longitude"))
+    reason = (F.when(F.col("_not_json"), F.lit("not_json"))
+              .when(~F.col("_object"), F.lit("not_object"))
+              .when(~present, F.lit("missing_field"))
+              .when(~(F.col("_ride_id_type").rlike(SCALAR_VARIANT) & coordinate_ok("latitude")
+                      & coordinate_ok("longitude")), F.lit("bad_type")))
+    decided = typed.withColumn("reason", reason)
+    valid = F.col("reason").isNull()
+    return decided.select(
+        *keep,
+        F.when(valid, F.col("_ride_id_text")).alias("ride_id"),
+        F.when(valid, F.try_variant_get(F.col("_latitude"), "$", "double")).alias("latitude"),
+        F.when(valid, F.try_variant_get(F.col("_longitude"), "$", "double")).alias("longitude"),
+        "reason")
+
+
+def with_string_member(df: DataFrame, key: str, out: str, text: str = "value") -> DataFrame:
+    """Add the text of a top-level string member of a JSON object (else NULL)."""
+    keep = df.columns
+    parsed = df.withColumn("_v", F.try_parse_json(F.col(text)))
+    member = parsed.select(*keep, F.col(text).rlike(OBJECT_TEXT).alias("_object"),
+                           _member(F.col("_v"), key).alias("_m"))
+    return member.select(*keep, F.when(
+        F.col("_object") & (F.schema_of_variant(F.col("_m")) == "STRING"),
+        F.try_variant_get(F.col("_m"), "$", "string")).alias(out))
+
+
+def rows_where(df: DataFrame, flag: Column) -> DataFrame:
+    """The rows of ``df`` for which ``flag`` holds.
+
+    Written as a generator (each row yields itself or nothing) rather than a
+    filter: Spark pushes a filter below the projections it tests, inlining
+    them, which would parse every payload again inside the filter.
     """
-    v = F.try_parse_json(text)
-    rid, lat, lon = (_member(v, k) for k in RIDE_FIELDS)
-    lat_value, lat_ok = _coordinate(lat)
-    lon_value, lon_ok = _coordinate(lon)
-    reason = (F.when(v.isNull(), F.lit("not_json"))
-              .when(~_type(v).startswith("OBJECT"), F.lit("not_object"))
-              .when(~(_present(rid) & _present(lat) & _present(lon)), F.lit("missing_field"))
-              .when(~(_type(rid).rlike(SCALAR_VARIANT) & lat_ok & lon_ok), F.lit("bad_type")))
-    valid = reason.isNull()
-    return F.struct(
-        F.when(valid, F.try_variant_get(rid, "$", "string")).alias("ride_id"),
-        F.when(valid, lat_value).alias("latitude"),
-        F.when(valid, lon_value).alias("longitude"),
-        reason.alias("reason"))
-
-
-def string_member(text: Column, key: str) -> Column:
-    """The text of a top-level string member of a JSON object, else NULL."""
-    v = F.try_parse_json(text)
-    m = _member(v, key)
-    return F.when(_type(v).startswith("OBJECT") & (_type(m) == "STRING"),
-                  F.try_variant_get(m, "$", "string"))
+    cols = df.columns
+    row = F.struct(*[F.col(c) for c in cols])
+    return df.select(F.inline(F.filter(F.array(row), lambda _: flag)))

@@ -13,10 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct(df: DataFrame, col: str, rsd: float = 0.005) -> DataFrame:
-    """One row: ``distinct`` (double estimate, relative std. error ``rsd``) and
-    ``n`` (exact row count)."""
-    return df.agg(F.approx_count_distinct(col, rsd).cast("double").alias("distinct"),
+def approx_distinct(df: DataFrame, col: str, lg_k: int = 16) -> DataFrame:
+    """One row: ``distinct`` (double estimate) and ``n`` (exact row count).
+
+    A HyperLogLog sketch with 2^lg_k registers (relative standard error about
+    1.04 / 2^(lg_k/2), 0.4% at the default) is kept as one binary buffer per
+    task and merged; NULLs are not counted.
+    """
+    return df.agg(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double").alias("distinct"),
                   F.count(F.lit(1)).alias("n"))
 
 

@@ -122,22 +122,21 @@ def decode_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     decode under their table's declared schema, with the first failing column
     (0 for a wrong field count).
 
-    Declared schemas are few and small; each table's rows are decoded with
-    its own expressions and the results are unioned, so the unloaded rows
-    are scanned once per declared table with the filter pushed to the scan.
+    Declared schemas are few and small metadata; each becomes one decoding
+    expression, and a single pass over the unloaded rows picks the expression
+    of each row's table.  Rows of tables without a declared schema are not
+    reported.
     """
     declared = read_declared(spark, tables_dir)
-    names = [r.table_name for r in declared.select("table_name").collect()]
-    parts = []
-    for name in sorted(names):
-        schema = declared_schema(declared, name)
-        _, position = decode_expr(F.col("fields"), schema)
-        parts.append(unloaded_rows(spark, tables_dir, name)
-                     .select("source_table", "file_name", "row_no", position.alias("position")))
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result.where(F.col("position").isNotNull())
+    names = sorted(r.table_name for r in declared.select("table_name").collect())
+    position = None
+    for name in names:
+        _, pos = decode_expr(F.col("fields"), declared_schema(declared, name))
+        test = F.col("source_table") == name
+        position = F.when(test, pos) if position is None else position.when(test, pos)
+    rows = read_input(spark, tables_dir, "unload_rows").where(F.col("source_table").isin(names))
+    checked = rows.select("source_table", "file_name", "row_no", position.alias("position"))
+    return checked.where(F.col("position").isNotNull())
 
 
 # -- schemas, stages and tables ---------------------------------------------------

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestage.functions.messages import string_member
+from lodestage.functions.messages import rows_where, with_string_member
 from lodestage.functions.render import (carries_unquoted, double_text, quoted_csv_field,
                                         unquoted_csv_line)
 from lodestage.operators.words import count_per_element as count_elements
@@ -31,7 +31,8 @@ def ride_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def valid_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse_rides(ride_messages(spark, tables_dir)).where(F.col("reason").isNull())
+    parsed = parse_rides(ride_messages(spark, tables_dir))
+    return rows_where(parsed, F.col("reason").isNull())
 
 
 # -- batch ------------------------------------------------------------------------
@@ -72,8 +73,8 @@ def stream_quoted_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
 def count_per_element(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(element, count): exact count of each ride_status value (NULL when the
     payload is not an object holding a string ride_status)."""
-    text = with_text(ride_messages(spark, tables_dir))
-    elements = text.select(string_member(F.col("value"), "ride_status").alias("element"))
+    text = with_text(ride_messages(spark, tables_dir)).select("value")
+    elements = with_string_member(text, "ride_status", "element").select("element")
     return count_elements(elements, "element")
 
 

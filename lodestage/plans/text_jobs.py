@@ -73,7 +73,7 @@ def word_file_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(distinct_words, n_words): estimated distinct words (within 2%), exact occurrences."""
     occ = words.word_occurrences(corpus_lines(spark, tables_dir).select("line"))
-    est = sketches.approx_distinct(occ, "word", rsd=0.004)
+    est = sketches.approx_distinct(occ, "word")
     return est.select(F.col("distinct").alias("distinct_words"), F.col("n").alias("n_words"))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestage.functions.messages import payload_text, ride_fields
+from lodestage.functions.messages import payload_text, with_ride_fields
 
 MESSAGE_SCHEMA = "msg_id string, publish_time timestamp, data binary"
 
@@ -45,7 +45,4 @@ def with_text(messages: DataFrame) -> DataFrame:
 
 def parse_rides(messages: DataFrame) -> DataFrame:
     """(msg_id, publish_time, value, ride_id, latitude, longitude, reason)."""
-    text = with_text(messages)
-    return text.select("msg_id", "publish_time", "value",
-                       ride_fields(F.col("value")).alias("r")).select(
-        "msg_id", "publish_time", "value", "r.ride_id", "r.latitude", "r.longitude", "r.reason")
+    return with_ride_fields(with_text(messages))
