@@ -78,6 +78,16 @@ def count_per_element(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_elements(elements, "element")
 
 
+def ride_rejects_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(reason, n_messages, first_publish, last_publish): the quarantine in
+    summary, one row per reason over distinct invalid messages."""
+    parsed = parse_rides(ride_messages(spark, tables_dir).dropDuplicates(["msg_id"]))
+    bad = rows_where(parsed.select("publish_time", "reason"), F.col("reason").isNotNull())
+    return bad.groupBy("reason").agg(F.count(F.lit(1)).alias("n_messages"),
+                                     F.min("publish_time").alias("first_publish"),
+                                     F.max("publish_time").alias("last_publish"))
+
+
 # -- streaming ----------------------------------------------------------------------
 
 def _ingest(spark: SparkSession, tables_dir: str, purpose: str, **options) -> RideIngest:

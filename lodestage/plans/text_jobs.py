@@ -169,3 +169,7 @@ FROM (SELECT path, line_no, list_filter(string_split(line, ' '), lambda x: x <>
 TEXT_SINK_SQL = r"""
 SELECT line FROM corpus_lines WHERE NOT regexp_matches(line, '[\r\n]')
 """
+
+LEGACY_WORD_COUNTS_SQL = rf"""
+SELECT word, "count"::DECIMAL(38,0) AS "count" FROM ({WORD_COUNT_SQL}) WHERE length(word) <= 64
+"""

@@ -87,3 +87,21 @@ def text_sink(spark: SparkSession, tables_dir: str, files: int = 4) -> DataFrame
     out = fresh_dir(spark, "text-sink")
     write_lines(lines, out, min_files=files)
     return read_lines(spark, out)
+
+
+LEGACY_COUNTS_TABLE = "analytics.text.word_counts_legacy"
+
+
+def legacy_word_counts_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(word, count): word counts replacing the rows of the legacy counts table,
+    whose declared schema allows words of at most 64 characters and a
+    38-digit count, both required.  Longer words are set aside in the load's
+    rejects instead of failing the load or being truncated."""
+    declared = read_declared(spark, tables_dir)
+    schema = declared_schema(declared, LEGACY_COUNTS_TABLE)
+    counts = count_words(corpus_lines(spark, tables_dir).select("line"))
+    wh = fresh_warehouse(spark, "legacy-counts")
+    result = wh.load(counts, LEGACY_COUNTS_TABLE, mode="truncate", create="if_needed",
+                     schema=schema, strict=False)
+    write_stage(result.rejects, f"{result.stage_path}/rejects-table")
+    return wh.read(LEGACY_COUNTS_TABLE)

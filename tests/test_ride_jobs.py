@@ -107,3 +107,10 @@ def test_java_double_text_matches_spark(spark):
     got = [r[0] for r in spark.createDataFrame([(x,) for x in xs], "x double")
            .select(double_text(F.col("x"))).collect()]
     assert got == [java_double(x) for x in xs]
+
+
+def test_rejects_by_reason(spark, case):
+    d, rows = case
+    want = Counter(r["reason"] for r in first_per_msg(rows) if r["reason"])
+    got = {r.reason: r.n_messages for r in R.ride_rejects_by_reason(spark, d).collect()}
+    assert got == want
