@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Java regular expression for one separator: a run of non-letters.
+# Java regular expressions for one separator (a run of non-letters) and for
+# one word (a run of letters).
 WORD_SEPARATOR = r"[^\p{L}]+"
+WORD = r"\p{L}+"
 
 # A line is blank when every character is at or below U+0020 (the characters
 # Java's String.trim strips): empty lines, spaces, tabs, vertical tab, U+001F.
@@ -32,8 +34,8 @@ def raw_tokens(line: Column | str) -> Column:
 
 
 def words(line: Column | str) -> Column:
-    """The non-empty tokens of a line, in order."""
-    return F.filter(raw_tokens(line), lambda t: t != F.lit(""))
+    """The non-empty tokens of a line, in order (the maximal letter runs)."""
+    return F.regexp_extract_all(_col(line), F.lit(WORD), 0)
 
 
 def utf16_length(line: Column | str) -> Column:

@@ -30,8 +30,14 @@ def drop_empty_tokens(lines: DataFrame, line: str = "line",
 
 def word_occurrences(lines: DataFrame, line: str = "line",
                      keys: Sequence[str] = ()) -> DataFrame:
-    """One row per word occurrence (optionally with some key columns)."""
-    return lines.select(*keys, F.explode(words(line)).alias("word"))
+    """One row per word occurrence (optionally with some key columns).
+
+    Split, explode and drop the empty tokens: all three stay inside Spark's
+    generated code, which is faster than filtering the token array with a
+    lambda first.
+    """
+    tokens = lines.select(*keys, F.explode(raw_tokens(line)).alias("word"))
+    return tokens.where(F.col("word") != F.lit(""))
 
 
 def count_per_element(df: DataFrame, *cols: str) -> DataFrame:
