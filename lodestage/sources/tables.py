@@ -29,6 +29,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodestage.operators.mappers import map_records
 from lodestage.sources.schemas import DeclaredSchema
 from lodestage.sources.stage import read_stage, write_stage
 
@@ -178,7 +179,7 @@ class Warehouse:
     def load(self, df: DataFrame, name: str, *, mode: str = "append",
              create: str = "if_needed", schema: DeclaredSchema | None = None,
              by_position: bool = False, strict: bool = True, stage_root: str | None = None,
-             stage_format: str = "parquet") -> LoadResult:
+             stage_format: str = "parquet", mapper=None) -> LoadResult:
         """Stage ``df`` and load it into table ``name``.
 
         mode: 'append' adds rows; 'truncate' replaces all rows, keeping the
@@ -186,7 +187,11 @@ class Warehouse:
         ``schema``; 'never' fails (creating nothing) when it is missing.
         strict: fail on the first row that breaks the declared schema;
         otherwise set such rows aside in ``LoadResult.rejects``.
+        mapper: a record function (see ``operators.mappers.map_records``)
+        applied to every row before it is conformed and staged.
         """
+        if mapper is not None:
+            df = map_records(df, mapper)
         if mode not in ("append", "truncate"):
             raise ValueError(f"unknown load mode {mode!r}")
         if not self.exists(name):
@@ -245,9 +250,11 @@ class Warehouse:
         self.spark.sql(f"REFRESH TABLE {table}")
 
     # -- unloading --------------------------------------------------------------
-    def unload(self, name: str, stage_path: str, fmt: str = "csv") -> DataFrame:
+    def unload(self, name: str, stage_path: str, fmt: str = "csv", mapper=None) -> DataFrame:
         """Unload the whole table to files in ``stage_path`` and read them back
-        with the table's schema (a malformed file fails the read)."""
+        with the table's schema (a malformed file fails the read); ``mapper``,
+        if given, is applied to the rows read back."""
         df = self.read(name)
         write_stage(df, stage_path, fmt)
-        return read_stage(self.spark, stage_path, df.schema, fmt)
+        rows = read_stage(self.spark, stage_path, df.schema, fmt)
+        return map_records(rows, mapper) if mapper is not None else rows

@@ -34,6 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lodestage.functions.render import (carries_unquoted, double_text, quoted_csv_field,
                                         unquoted_csv_line)
+from lodestage.operators.mappers import map_records
 from lodestage.sources.messages import parse_rides, read_message_stream
 from lodestage.sources.schemas import DeclaredSchema
 from lodestage.sources.tables import Warehouse
@@ -73,6 +74,7 @@ class RideIngest:
     max_rows_per_file: int = 100
     side_outputs: frozenset = field(default_factory=frozenset)
     dedup_watermark: str | None = None
+    mapper: object = None
 
     def __post_init__(self) -> None:
         self.root = self.root.rstrip("/")
@@ -128,6 +130,10 @@ class RideIngest:
 
     def staged_lines(self, parsed: DataFrame) -> DataFrame:
         valid = parsed.where(F.col("reason").isNull())
+        if self.mapper is not None:
+            # A caller's record function over (msg_id, publish_time, ride_id,
+            # latitude, longitude); it must keep those columns' names.
+            valid = map_records(valid, self.mapper)
         lat, lon = double_text("latitude"), double_text("longitude")
         if self.quoted:
             line = F.concat(quoted_csv_field("ride_id"), F.lit(","), lat, F.lit(","), lon)
@@ -141,8 +147,10 @@ class RideIngest:
         writer_df = lines
         w = None
         if self.shards:
+            # Range partitioning on the shard number gives each shard its own
+            # writer task (hash partitioning could put two shards in one task).
             writer_df = lines.withColumn("shard", F.pmod(F.xxhash64("msg_id"), F.lit(self.shards)))
-            writer_df = writer_df.repartition(self.shards, "shard").select("shard", "value")
+            writer_df = writer_df.repartitionByRange(self.shards, "shard").select("shard", "value")
             w = writer_df.write.partitionBy("shard")
         else:
             w = writer_df.select("value").write
