@@ -9,14 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from lodestage.functions.fields import decode_fields as decode_expr
 from lodestage.functions.fields import encode_fields as encode_expr
 from lodestage.functions.render import count_line, render_record
 from lodestage.operators.mappers import map_records
+from lodestage.sources.sequence import derive_test_records, sequence
 from lodestage.sources.schemas import (DeclaredColumn, DeclaredSchema, declared_columns,
                                        declared_schema, read_declared)
-from lodestage.sources.stage import csv_round_trip, write_stage
+from lodestage.sources.stage import csv_round_trip, read_stage, write_stage
 from lodestage.sources.tables import Warehouse
 from lodestage.session import fresh_dir, read_input
 
@@ -105,9 +107,6 @@ def word_counts_unload_export(spark: SparkSession, tables_dir: str) -> DataFrame
     return spark.read.text(f"{out}/lines").withColumnRenamed("value", "line")
 
 
-RIDE_POINT_FIELDS_TABLE = RIDE_POINTS_TABLE
-
-
 def ride_points_unload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(file_name, row_no, ride_id, long, lat): unloaded ride points decoded."""
     schema = declared_schema(read_declared(spark, tables_dir), RIDE_POINTS_TABLE)
@@ -195,18 +194,13 @@ def typed_roundtrip(spark: SparkSession, tables_dir: str, start: int = 1,
     schema = declared_schema(declared, TYPED_TABLE)
     if stop is None:
         stop = start + typed_records(spark, tables_dir).count()
-    records = spark.range(start, stop).select(
-        F.concat(F.lit("test"), F.col("id").cast("string")).alias("text_column"),
-        F.col("id").cast("decimal(38,0)").alias("number_column"),
-        F.lit(True).alias("boolean_column"))
+    records = derive_test_records(sequence(spark, start, stop))
     wh = fresh_warehouse(spark, "typed-roundtrip")
     wh.load(records, TYPED_TABLE, mode="truncate", create="if_needed", schema=schema,
             stage_format="csv")
     unload_dir = fresh_dir(spark, "typed-unload")
     table = wh.read(TYPED_TABLE)
     write_stage(table.select(*encode_expr(schema)), unload_dir, "csv")
-    from lodestage.sources.stage import read_stage
-    from pyspark.sql.types import StringType, StructField, StructType
     text_schema = StructType([StructField(n, StringType()) for n in schema.names])
     fields = read_stage(spark, unload_dir, text_schema, "csv")
     values, position = decode_expr(F.array(*[F.col(n) for n in schema.names]), schema)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -54,10 +56,5 @@ def read_numbered_lines(spark: SparkSession, pattern: str, root: str,
     numbered = raw.join(offsets, ["file", "block"]).select(
         "file", (F.col("offset") + F.col("seq") - F.col("first_seq") + 1).alias("line_no"), "line")
     prefix = root.rstrip("/")
-    rel = F.regexp_replace(F.col("file"), r"^(file:)?/*" + _quote(prefix.lstrip("/")), "")
+    rel = F.regexp_replace(F.col("file"), r"^(file:)?/*" + re.escape(prefix.lstrip("/")), "")
     return numbered.select(rel.alias("path"), F.col("line_no").cast("bigint"), "line")
-
-
-def _quote(text: str) -> str:
-    import re
-    return re.escape(text)

@@ -84,6 +84,9 @@ class RideIngest:
         self.outputs = f"{self.root}/side"
         self.run_id = stable_run_id(self.spark, self.checkpoint)
         self.warehouse.create(self.table, self.schema, partition_column=BATCH_COLUMN)
+        if BATCH_COLUMN not in self.warehouse.read(self.table).columns:
+            raise ValueError(f"table {self.table} is not partitioned by {BATCH_COLUMN}; a "
+                             "streaming load needs it to replace a replayed micro-batch")
 
     # -- the stream -------------------------------------------------------------
     def stream(self, messages: DataFrame) -> DataFrame:

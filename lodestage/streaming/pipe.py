@@ -71,6 +71,9 @@ class PipeLoad:
         self.rejects = f"{self.root}/rejects"
         self.audit = f"{self.root}/audit"
         self.warehouse.create(table, schema, partition_column=BATCH_COLUMN)
+        if BATCH_COLUMN not in self.warehouse.read(table).columns:
+            raise ValueError(f"table {table} is not partitioned by {BATCH_COLUMN}; a "
+                             "continuous load needs it to replace a replayed micro-batch")
 
     def files(self) -> DataFrame:
         """Staged files as a stream: one row per file with its text."""
