@@ -138,6 +138,17 @@ def decode_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checked.where(F.col("position").isNotNull())
 
 
+def sequence_source(spark: SparkSession, tables_dir: str, start: int = 1) -> DataFrame:
+    """(id): integers from ``start``, one per typed_records row, as generated input."""
+    return sequence(spark, start, start + typed_records(spark, tables_dir).count())
+
+
+def derive_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(text_column, number_column, boolean_column): ('test' + n, n, true) for each
+    generated integer n."""
+    return derive_test_records(sequence_source(spark, tables_dir))
+
+
 # -- schemas, stages and tables ---------------------------------------------------
 
 def declared_tables_create(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -292,3 +303,12 @@ WHERE (text_column IS NULL OR length(text_column) <= 16) AND number_column IS NO
 TYPED_RECORDS_SQL = r"""
 SELECT text_column, number_column, boolean_column FROM typed_records
 """
+
+SEQUENCE_SOURCE_SQL = r"""
+SELECT n AS id FROM range(1, 1 + (SELECT count(*) FROM typed_records)) t(n)
+"""
+
+DERIVE_RECORDS_SQL = r"""
+SELECT 'test' || n AS text_column, n::DECIMAL(38,0) AS number_column, true AS boolean_column
+FROM range(1, 1 + (SELECT count(*) FROM typed_records)) t(n)
+"""

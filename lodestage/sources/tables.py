@@ -13,7 +13,9 @@ half-written:
    rejects folder beside the stage;
 4. publish: an append inserts the staged files; a truncate writes them to a
    new data folder and then points the table at it, so the old rows stay
-   readable until the switch and survive any failure before it.
+   readable until the switch and survive any failure before it.  A strict
+   truncate staged as Parquet into a table created here skips that copy:
+   the validated stage folder itself becomes the table's data.
 
 Logical names ``database.schema.table`` map to the Spark table
 ``<prefix>database__schema.table``; tables created here are external tables
@@ -235,9 +237,26 @@ class Warehouse:
 
         if not self.exists(name):
             self.create(name, target_schema)
-        self._publish(staged, name, mode)
+        if strict and mode == "truncate" and stage_format == "parquet" and self._owned_flat(name):
+            # The staged files already are the new table data, validated and
+            # in the table's format: switch the table to them, no second copy.
+            self._switch_location(name, f"{stage}/rows")
+        else:
+            self._publish(staged, name, mode)
         return LoadResult(self.table_id(name), stage, rejects)
 
+    def _owned_flat(self, name: str) -> bool:
+        """True for an unpartitioned table created by a Warehouse."""
+        table = self.table_id(name)
+        keys = {r.key for r in self.spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+        described = [r.col_name for r in self.spark.sql(f"DESCRIBE TABLE {table}").collect()]
+        return NOT_NULL_PROPERTY in keys and "# Partition Information" not in described
+
+    def _switch_location(self, name: str, folder: str) -> None:
+        table = self.table_id(name)
+        self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+        self.spark.sql(f"REFRESH TABLE {table}")
+
     def _publish(self, staged: DataFrame, name: str, mode: str) -> None:
         table = self.table_id(name)
         if mode == "append":
@@ -245,8 +264,7 @@ class Warehouse:
             return
         new_dir = self._new_data_dir(name)
         staged.write.mode("errorifexists").parquet(new_dir)
-        self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{new_dir}'")
-        self.spark.sql(f"REFRESH TABLE {table}")
+        self._switch_location(name, new_dir)
 
     # -- unloading --------------------------------------------------------------
     def unload(self, name: str, stage_path: str, fmt: str = "csv", mapper=None) -> DataFrame:

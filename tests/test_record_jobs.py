@@ -20,6 +20,8 @@ EXACT = [
     ("schema_conform", R.SCHEMA_CONFORM_SQL),
     ("typed_records_load", R.VALID_TYPED_SQL),
     ("typed_roundtrip", R.RENDER_RANGE_SQL),
+    ("sequence_source", R.SEQUENCE_SOURCE_SQL),
+    ("derive_records", R.DERIVE_RECORDS_SQL),
 ]
 
 

@@ -111,3 +111,16 @@ def test_query_scan_binds_values(spark, wh):
     assert sorted(r.line for r in got.collect()) == ["b", "c"]
     assert query_scan(spark, STAGED_LINES_QUERY, table=table, run="r1' OR '1'='1",
                       min_batch=0).count() == 0
+
+
+def test_parquet_strict_truncate_switches_to_stage(spark, wh):
+    df = spark.createDataFrame(ROWS, SCHEMA)
+    wh.load(df, "a.b.z", mode="truncate", schema=TYPED)
+    res = wh.load(df.where("boolean_column"), "a.b.z", mode="truncate", schema=TYPED)
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {wh.table_id('a.b.z')}") \
+        .where("col_name = 'Location'").first().data_type
+    assert location.endswith(res.stage_path.split("/", 1)[1] + "/rows")
+    assert bag(wh.read("a.b.z")) == bag(df.where("boolean_column"))
+    with pytest.raises(Exception, match="number_column"):
+        wh.load(spark.createDataFrame(BAD, SCHEMA), "a.b.z", mode="truncate", schema=TYPED)
+    assert bag(wh.read("a.b.z")) == bag(df.where("boolean_column"))
