@@ -5,7 +5,8 @@ own lines (partially aggregated like any batch count) and writes them to the
 batch's own partition of a counts table; a replayed micro-batch overwrites its
 partition, so restarts neither lose nor double-count lines, and no per-word
 state is held by the stream.  The running counts are the per-word sums over
-the partitions.
+the partitions.  ``compact`` folds all partitions so far into one base
+version, after which reads sum the base and only the newer partitions.
 
 ``IncrementalWordCount`` merges the counts of newly arrived files into a
 stored counts table, each file counted once.  The table and the list of
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,11 +55,48 @@ class StreamingWordCount:
         if q.exception() is not None:
             raise q.exception()
 
+    def _deltas(self) -> DataFrame:
+        return self.spark.read.schema(f"word string, count bigint, {BATCH_COLUMN} string") \
+            .parquet(self.deltas)
+
+    def _base(self) -> tuple[DataFrame | None, str]:
+        """The newest compacted version and the last batch it covers."""
+        try:
+            versions = self.spark.read.schema("word string, count bigint, upto string") \
+                .parquet(f"{self.root}/compacted")
+            upto = versions.agg(F.max("upto")).first()[0]
+        except AnalysisException:
+            return None, ""
+        if upto is None:
+            return None, ""
+        return versions.where(F.col("upto") == upto).select("word", "count"), upto
+
+    def _totals(self, upto: str | None = None) -> DataFrame:
+        base, base_upto = self._base()
+        newer = self._deltas().where(F.col(BATCH_COLUMN) > F.lit(base_upto))
+        if upto is not None:
+            newer = newer.where(F.col(BATCH_COLUMN) <= F.lit(upto))
+        parts = newer.select("word", "count")
+        if base is not None:
+            parts = base.unionByName(parts)
+        return parts.groupBy("word").agg(F.sum("count").cast("bigint").alias("count"))
+
     def counts(self) -> DataFrame:
         """(word, count): the running totals over all counted lines."""
-        deltas = self.spark.read.schema(f"word string, count bigint, {BATCH_COLUMN} string") \
-            .parquet(self.deltas)
-        return deltas.groupBy("word").agg(F.sum("count").cast("bigint").alias("count"))
+        return self._totals()
+
+    def compact(self) -> None:
+        """Fold the per-batch counts written so far into a new base version.
+
+        Meant for between runs of the stream.  The new version is named by the
+        last batch it covers and becomes the base only once fully written, so
+        a failed compaction leaves the previous state readable.
+        """
+        upto = self._deltas().agg(F.max(BATCH_COLUMN)).first()[0]
+        base, base_upto = self._base()
+        if upto is None or upto <= base_upto:
+            return
+        self._totals(upto).write.mode("errorifexists").parquet(f"{self.root}/compacted/upto={upto}")
 
 
 class IncrementalWordCount:

@@ -28,11 +28,15 @@ def test_streaming_word_count_restarts_without_loss_or_double_count(spark):
     stream = lambda: spark.readStream.schema(LINES_SCHEMA).parquet(f"{src}/*")
     counter.run(stream())
     counter.run(stream())
+    counter.compact()
     spark.createDataFrame(rows2, LINES_SCHEMA).write.parquet(f"{src}/2")
     counter.run(stream())
     want = {r.word: r["count"] for r in
             count_words(spark.createDataFrame(rows1 + rows2, LINES_SCHEMA)).collect()}
     assert {r.word: r["count"] for r in counter.counts().collect()} == want
+    counter.compact()
+    counter.compact()
+    assert {r.word: r["count"] for r in counter.counts().collect()} == want
 
 
 def test_incremental_word_count_skips_counted_files(spark):
