@@ -207,8 +207,7 @@ def typed_roundtrip(spark: SparkSession, tables_dir: str, start: int = 1,
         stop = start + typed_records(spark, tables_dir).count()
     records = derive_test_records(sequence(spark, start, stop))
     wh = fresh_warehouse(spark, "typed-roundtrip")
-    wh.load(records, TYPED_TABLE, mode="truncate", create="if_needed", schema=schema,
-            stage_format="csv")
+    wh.load(records, TYPED_TABLE, mode="truncate", create="if_needed", schema=schema)
     unload_dir = fresh_dir(spark, "typed-unload")
     table = wh.read(TYPED_TABLE)
     write_stage(table.select(*encode_expr(schema)), unload_dir, "csv")

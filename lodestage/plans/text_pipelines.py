@@ -56,9 +56,10 @@ def word_count_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     table back through a CSV stage, and export 'word: count' text files.
 
     Steps: counts with side metrics in one pass; the table is created from its
-    declared schema if missing; the load stages rows as files and replaces the
-    table's rows; the unload writes the table to a stage and decodes it; the
-    export writes text files, which are what this job returns.
+    declared schema if missing; the load stages the rows as Parquet files,
+    validated while staging, and the table switches to them; the unload
+    writes the table to a CSV stage and decodes it; the export writes text
+    files, which are what this job returns.
     """
     declared = read_declared(spark, tables_dir)
     schema = declared_schema(declared, WORD_COUNTS_TABLE)
@@ -66,7 +67,7 @@ def word_count_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     as_text = counts.select(F.col("word"), F.col("count").cast("string").alias("count"))
     wh = fresh_warehouse(spark, "word-count-roundtrip")
     result = wh.load(as_text, WORD_COUNTS_TABLE, mode="truncate", create="if_needed",
-                     schema=schema, stage_format="csv")
+                     schema=schema)
     spark.createDataFrame([metrics.get()]).write.json(f"{result.stage_path}/metrics")
 
     unload = f"{result.stage_path}/unload"
