@@ -38,6 +38,20 @@ def read_message_stream(spark: SparkSession, path: str,
     return reader.parquet(file_pattern(path))
 
 
+def from_broker_records(records: DataFrame) -> DataFrame:
+    """Messages (msg_id, publish_time, data) from a broker source's records.
+
+    Takes the record layout of Spark's Kafka source (topic, partition,
+    offset, timestamp, value): the message id is topic/partition/offset,
+    which a redelivery repeats, the publish time is the record timestamp and
+    the payload is the value bytes.  Works on batch and streaming reads.
+    """
+    msg_id = F.concat_ws("/", F.col("topic"), F.col("partition").cast("string"),
+                         F.col("offset").cast("string"))
+    return records.select(msg_id.alias("msg_id"), F.col("timestamp").alias("publish_time"),
+                          F.col("value").alias("data"))
+
+
 def with_text(messages: DataFrame) -> DataFrame:
     """(msg_id, publish_time, value): payloads decoded as UTF-8 text."""
     return messages.select("msg_id", "publish_time", payload_text(F.col("data")).alias("value"))
