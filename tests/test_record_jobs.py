@@ -32,7 +32,7 @@ def test_exact_job_matches_sql(spark, request, which, name, sql):
     assert_same_rows(getattr(R, name)(spark, tables_dir), tables_dir, sql)
 
 
-def test_typed_roundtrip_reference_range(spark, sf_small):
+def test_typed_roundtrip_small_range(spark, sf_small):
     got = sorted(r.line for r in R.typed_roundtrip(spark, sf_small, 1, 3).collect())
     assert got == ["test1 1 True", "test2 2 True"]
 

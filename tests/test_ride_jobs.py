@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 
 from lodestage.plans import ride_jobs as R
-from ride_reference import first_per_msg, java_double, messages
+from ride_bruteforce import first_per_msg, java_double, messages
 
 TABLES = ["sf_small", "odd_dir"]
 
