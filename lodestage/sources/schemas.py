@@ -148,13 +148,8 @@ class DeclaredSchema:
 
     @staticmethod
     def from_struct(struct: StructType) -> "DeclaredSchema":
-        cols = []
-        for f in struct.fields:
-            t = f.dataType.simpleString()
-            if t == "bigint":
-                t = "decimal(19,0)"
-            cols.append(DeclaredColumn(f.name, t, f.nullable))
-        return DeclaredSchema(tuple(cols))
+        return DeclaredSchema(tuple(DeclaredColumn(f.name, f.dataType.simpleString(), f.nullable)
+                                    for f in struct.fields))
 
 
 def declared_schema(declared: DataFrame, table_name: str) -> DeclaredSchema:

@@ -10,8 +10,9 @@ micro-batch then, in ``foreachBatch``:
    number of shards (``shard=k`` sub-folders, one writer each);
 3. loads the staged files into the target table's partition for (R, B),
    binding ``latitude`` -> ``lat`` and ``longitude`` -> ``long`` by name;
-4. writes invalid messages, with their reason, to the rejects folder, and
-   optional per-batch side outputs (load audit, per-ride partial counts,
+4. writes invalid messages, with their reason, to the rejects table (the
+   target's name with a ``_rejects`` suffix), and optional per-batch side
+   outputs (load audit, per-ride partial counts,
    distinct-ride sketches).
 
 Every write of step 2-4 overwrites the folder or partition of its own
@@ -36,10 +37,13 @@ from lodestage.functions.render import (carries_unquoted, double_text, quoted_cs
                                         unquoted_csv_line)
 from lodestage.operators.mappers import map_records
 from lodestage.sources.messages import parse_rides, read_message_stream
-from lodestage.sources.schemas import DeclaredSchema
+from lodestage.sources.schemas import DeclaredColumn, DeclaredSchema
 from lodestage.sources.tables import Warehouse
 
 BATCH_COLUMN = "load_batch"
+REJECTS_SCHEMA = DeclaredSchema((
+    DeclaredColumn("msg_id", "string", True), DeclaredColumn("publish_time", "timestamp", True),
+    DeclaredColumn("payload", "string", True), DeclaredColumn("reason", "string", True)))
 STAGED_SCHEMA = "ride_id string, latitude double, longitude double"
 STAGE_READ_OPTIONS = {"quote": '"', "escape": '"', "multiLine": "true", "mode": "FAILFAST",
                       "header": "false", "ignoreLeadingWhiteSpace": "false",
@@ -80,13 +84,14 @@ class RideIngest:
         self.root = self.root.rstrip("/")
         self.checkpoint = f"{self.root}/checkpoint"
         self.stage = f"{self.root}/stage"
-        self.rejects = f"{self.root}/rejects"
         self.outputs = f"{self.root}/side"
         self.run_id = stable_run_id(self.spark, self.checkpoint)
         self.warehouse.create(self.table, self.schema, partition_column=BATCH_COLUMN)
         if BATCH_COLUMN not in self.warehouse.read(self.table).columns:
             raise ValueError(f"table {self.table} is not partitioned by {BATCH_COLUMN}; a "
                              "streaming load needs it to replace a replayed micro-batch")
+        self.rejects_table = f"{self.table}_rejects"
+        self.warehouse.create(self.rejects_table, REJECTS_SCHEMA, partition_column=BATCH_COLUMN)
 
     # -- the stream -------------------------------------------------------------
     def stream(self, messages: DataFrame) -> DataFrame:
@@ -181,8 +186,9 @@ class RideIngest:
             bad = bad.unionByName(
                 parsed.where(F.col("reason").isNull() & ~carries_unquoted("ride_id"))
                 .withColumn("reason", F.lit("unquotable")))
-        (bad.select("msg_id", "publish_time", F.col("value").alias("payload"), "reason")
-         .write.mode("overwrite").parquet(f"{self.rejects}/{BATCH_COLUMN}={self.batch_tag(batch_id)}"))
+        rows = bad.select("msg_id", "publish_time", F.col("value").alias("payload"), "reason")
+        self.warehouse.overwrite_partition(rows, self.rejects_table, BATCH_COLUMN,
+                                           self.batch_tag(batch_id))
 
     def write_side_outputs(self, parsed: DataFrame, batch_id: int) -> None:
         tag = self.batch_tag(batch_id)
@@ -209,7 +215,7 @@ class RideIngest:
         return self.warehouse.read(self.table).select(*self.schema.names)
 
     def read_rejects(self) -> DataFrame:
-        return self.spark.read.parquet(self.rejects).drop(BATCH_COLUMN)
+        return self.warehouse.read(self.rejects_table).drop(BATCH_COLUMN)
 
     def read_side(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.outputs}/{name}").drop(BATCH_COLUMN)

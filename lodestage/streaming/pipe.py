@@ -14,7 +14,8 @@ order they were written; each micro-batch:
   numbers (spaces around them allowed); '\\N' or an empty id is NULL;
 * appends the loaded rows to the target table by name (ride_id, lat =
   field 2, long = field 3), sets the other lines aside with their file and
-  line number, and writes one audit row per file.
+  line number, and writes one audit row per file to the audit table (and,
+  when one is given, the loaded files' counts to a declared audit table).
 
 Each of those writes goes to the micro-batch's own partition or folder and
 overwrites it, and the ledger of a micro-batch only counts earlier ones, so a
@@ -28,10 +29,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestage.functions.fields import DECIMAL_NUMBER
-from lodestage.sources.schemas import DeclaredSchema
+from lodestage.sources.schemas import DeclaredColumn, DeclaredSchema
 from lodestage.sources.tables import Warehouse
 
 BATCH_COLUMN = "pipe_batch"
+AUDIT_SCHEMA = DeclaredSchema((
+    DeclaredColumn("run_id", "string", True), DeclaredColumn("batch_id", "bigint", True),
+    DeclaredColumn("file_name", "string", True), DeclaredColumn("skipped", "boolean", True),
+    DeclaredColumn("rows_loaded", "bigint", True), DeclaredColumn("rows_rejected", "bigint", True)))
 # One field with the comma before it; the line gets a leading comma so that
 # every field, the first and empty ones included, is a non-empty match.
 CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
@@ -59,7 +64,8 @@ def parse_stage_line(line) -> F.Column:
 
 class PipeLoad:
     def __init__(self, spark: SparkSession, warehouse: Warehouse, table: str,
-                 schema: DeclaredSchema, stage: str, root: str) -> None:
+                 schema: DeclaredSchema, stage: str, root: str,
+                 audit_table: tuple[str, DeclaredSchema] | None = None) -> None:
         self.spark = spark
         self.warehouse = warehouse
         self.table = table
@@ -69,11 +75,14 @@ class PipeLoad:
         self.checkpoint = f"{self.root}/checkpoint"
         self.ledger = f"{self.root}/ledger"
         self.rejects = f"{self.root}/rejects"
-        self.audit = f"{self.root}/audit"
-        self.warehouse.create(table, schema, partition_column=BATCH_COLUMN)
-        if BATCH_COLUMN not in self.warehouse.read(table).columns:
-            raise ValueError(f"table {table} is not partitioned by {BATCH_COLUMN}; a "
-                             "continuous load needs it to replace a replayed micro-batch")
+        self.audit_table = f"{table}_file_audit"
+        self.declared_audit = audit_table
+        for name, s in [(table, schema), (self.audit_table, AUDIT_SCHEMA)] + (
+                [audit_table] if audit_table else []):
+            self.warehouse.create(name, s, partition_column=BATCH_COLUMN)
+            if BATCH_COLUMN not in self.warehouse.read(name).columns:
+                raise ValueError(f"table {name} is not partitioned by {BATCH_COLUMN}; a "
+                                 "continuous load needs it to replace a replayed micro-batch")
 
     def files(self) -> DataFrame:
         """Staged files as a stream: one row per file with its text."""
@@ -138,7 +147,13 @@ class PipeLoad:
                          .select("run_id", "batch_id", "file_name", "skipped",
                                  F.coalesce("rows_loaded", F.lit(0)).cast("bigint").alias("rows_loaded"),
                                  F.coalesce("rows_rejected", F.lit(0)).cast("bigint").alias("rows_rejected")))
-                audit.write.mode("overwrite").parquet(f"{self.audit}/{BATCH_COLUMN}={tag}")
+                self.warehouse.overwrite_partition(audit, self.audit_table, BATCH_COLUMN, tag)
+                if self.declared_audit:
+                    name, declared = self.declared_audit
+                    loaded = audit.where(~F.col("skipped"))
+                    self.warehouse.overwrite_partition(
+                        loaded.select(*[loaded[c].cast(declared.column(c).value_type).alias(c)
+                                        for c in declared.names]), name, BATCH_COLUMN, tag)
                 (decided.where(~F.col("skipped")).select("run_id", "batch_id", "file_name")
                  .write.mode("overwrite").parquet(f"{self.ledger}/{BATCH_COLUMN}={tag}"))
             finally:
@@ -150,7 +165,7 @@ class PipeLoad:
         return self.warehouse.read(self.table).select(*self.schema.names)
 
     def read_audit(self) -> DataFrame:
-        return self.spark.read.parquet(self.audit).drop(BATCH_COLUMN)
+        return self.warehouse.read(self.audit_table).drop(BATCH_COLUMN)
 
     def read_rejects(self) -> DataFrame:
         return self.spark.read.parquet(self.rejects).drop(BATCH_COLUMN)
