@@ -114,3 +114,20 @@ def test_rejects_by_reason(spark, case):
     want = Counter(r["reason"] for r in first_per_msg(rows) if r["reason"])
     got = {r.reason: r.n_messages for r in R.ride_rejects_by_reason(spark, d).collect()}
     assert got == want
+
+
+def test_stream_source_and_flush_time_match_batch(spark, case):
+    d, rows = case
+    got = _bag((r.msg_id, r.value) for r in R.stream_source(spark, d).collect())
+    assert got == _bag((r["msg_id"], r["value"]) for r in rows)
+    staged = _bag(R.stream_flush_time(spark, d, trigger_seconds=0.5).collect())
+    assert staged == _bag((r["ride_id"], r["latitude"], r["longitude"])
+                          for r in first_per_msg(rows) if r["reason"] is None)
+
+
+def test_stream_load_latency_covers_every_loaded_row(spark, case):
+    d, rows = case
+    valid = [r for r in first_per_msg(rows) if r["reason"] is None]
+    audit = R.stream_load_latency(spark, d).collect()
+    assert sum(r.n_rows for r in audit) == len(valid)
+    assert all(r.max_delay_s >= r.min_delay_s >= 0 for r in audit)
