@@ -17,7 +17,7 @@ from lodestage.functions.render import count_line, render_record
 from lodestage.operators.mappers import map_records
 from lodestage.sources.sequence import derive_test_records, sequence
 from lodestage.sources.schemas import (DeclaredColumn, DeclaredSchema, declared_columns,
-                                       declared_schema, read_declared)
+                                       declared_schema, declared_schemas, read_declared)
 from lodestage.sources.stage import csv_round_trip, read_stage, write_stage
 from lodestage.sources.tables import Warehouse
 from lodestage.session import fresh_dir, read_input
@@ -126,11 +126,11 @@ def decode_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     of each row's table.  Rows of tables without a declared schema are not
     reported.
     """
-    declared = read_declared(spark, tables_dir)
-    names = sorted(r.table_name for r in declared.select("table_name").collect())
+    schemas = declared_schemas(read_declared(spark, tables_dir))
+    names = sorted(schemas)
     position = None
     for name in names:
-        _, pos = decode_expr(F.col("fields"), declared_schema(declared, name))
+        _, pos = decode_expr(F.col("fields"), schemas[name])
         test = F.col("source_table") == name
         position = F.when(test, pos) if position is None else position.when(test, pos)
     rows = read_input(spark, tables_dir, "unload_rows").where(F.col("source_table").isin(names))
@@ -158,8 +158,8 @@ def declared_tables_create(spark: SparkSession, tables_dir: str) -> DataFrame:
     cols = declared_columns(declared).select("table_name", "position", "column_name",
                                              "data_type", "nullable")
     wh = fresh_warehouse(spark, "declared")
-    for name in [r.table_name for r in declared.select("table_name").collect()]:
-        wh.create(name, declared_schema(declared, name))
+    for name, schema in declared_schemas(declared).items():
+        wh.create(name, schema)
     return cols
 
 

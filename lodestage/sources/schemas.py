@@ -163,5 +163,18 @@ def declared_schema(declared: DataFrame, table_name: str) -> DeclaredSchema:
                                 for r in rows))
 
 
+def declared_schemas(declared: DataFrame) -> dict[str, DeclaredSchema]:
+    """Every table's declared schema, read in one pass over the descriptors."""
+    rows = (declared_columns(declared)
+            .select("table_name", "position", "column_name", "data_type", "nullable")
+            .collect())
+    by_table: dict[str, list] = {}
+    for r in rows:
+        by_table.setdefault(r.table_name, []).append(r)
+    return {name: DeclaredSchema(tuple(DeclaredColumn(r.column_name, r.data_type, bool(r.nullable))
+                                       for r in sorted(cols, key=lambda r: r.position)))
+            for name, cols in by_table.items()}
+
+
 def read_declared(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/declared_schemas.parquet")
