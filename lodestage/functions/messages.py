@@ -42,17 +42,21 @@ def _present(v: Column) -> Column:
     return v.isNotNull() & ~F.is_variant_null(v)
 
 
-def with_ride_fields(df: DataFrame, text: str = "value") -> DataFrame:
+def with_ride_fields(df: DataFrame, text: str = "value", extra: tuple[str, ...] = ()) -> DataFrame:
     """Add ride_id, latitude, longitude and reason (NULL when valid) to ``df``.
 
-    The three values are set only for valid messages.
+    The three values are set only for valid messages.  Each key in ``extra``
+    adds a column of that name holding the key's top-level string member
+    (else NULL), read from the same parse.
     """
     keep = df.columns
     parsed = df.withColumn("_v", F.try_parse_json(F.col(text)))
+    extras = [F.try_variant_get(F.col("_v"), f"$.{k}", "string").alias(k) for k in extra]
     members = parsed.select(
         *keep, F.col("_v").isNull().alias("_not_json"),
         F.col(text).rlike(OBJECT_TEXT).alias("_object"),
-        *[_member(F.col("_v"), k).alias(f"_{k}") for k in RIDE_FIELDS])
+        *[_member(F.col("_v"), k).alias(f"_{k}") for k in RIDE_FIELDS], *extras)
+    keep = keep + list(extra)
     typed = members.select(
         *keep, "_not_json", "_object", *[f"_{k}" for k in RIDE_FIELDS],
         *[F.schema_of_variant(F.col(f"_{k}")).alias(f"_{k}_type") for k in RIDE_FIELDS],

@@ -88,6 +88,28 @@ def ride_rejects_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      F.max("publish_time").alias("last_publish"))
 
 
+def ride_event_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(p, delay_s): approximate quantiles (rank error at most n / 10000) of the
+    delay from a ride position's event time (its ``timestamp`` member) to the
+    broker's publish time, over valid distinct messages with a readable event
+    time; p = 1.0 gives the exact largest delay."""
+    messages = ride_messages(spark, tables_dir).dropDuplicates(["msg_id"])
+    parsed = parse_rides(messages, extra=("timestamp",))
+    valid = rows_where(parsed.select("publish_time", "timestamp", "reason"),
+                       F.col("reason").isNull())
+    # Unreadable event times give NULL delays, which the aggregates skip.
+    delays = valid.select(
+        ((F.unix_micros("publish_time") - F.unix_micros(F.try_to_timestamp("timestamp")))
+         / 1e6).alias("delay_s"))
+    probs = [0.5, 0.9, 0.99, 0.999]
+    summary = delays.agg(F.percentile_approx("delay_s", probs, 10000).alias("q"),
+                         F.max("delay_s").alias("top"))
+    pairs = F.arrays_zip(F.array(*[F.lit(p) for p in probs + [1.0]]).alias("p"),
+                         F.concat("q", F.array("top")).alias("v"))
+    return summary.select(F.explode(pairs).alias("e")).select(
+        F.col("e.p").alias("p"), F.col("e.v").alias("delay_s"))
+
+
 # -- streaming ----------------------------------------------------------------------
 
 def _ingest(spark: SparkSession, tables_dir: str, purpose: str, **options) -> RideIngest:

@@ -57,6 +57,6 @@ def with_text(messages: DataFrame) -> DataFrame:
     return messages.select("msg_id", "publish_time", payload_text(F.col("data")).alias("value"))
 
 
-def parse_rides(messages: DataFrame) -> DataFrame:
-    """(msg_id, publish_time, value, ride_id, latitude, longitude, reason)."""
-    return with_ride_fields(with_text(messages))
+def parse_rides(messages: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """(msg_id, publish_time, value, [extra keys,] ride_id, latitude, longitude, reason)."""
+    return with_ride_fields(with_text(messages), extra=extra)

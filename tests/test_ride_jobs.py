@@ -131,3 +131,26 @@ def test_stream_load_latency_covers_every_loaded_row(spark, case):
     audit = R.stream_load_latency(spark, d).collect()
     assert sum(r.n_rows for r in audit) == len(valid)
     assert all(r.max_delay_s >= r.min_delay_s >= 0 for r in audit)
+
+
+def test_event_delay_quantiles(spark, case):
+    from datetime import datetime
+    import json
+    d, rows = case
+    delays = []
+    for r in first_per_msg(rows):
+        if r["reason"] is None:
+            ts = json.loads(r["value"]).get("timestamp")
+            if isinstance(ts, str):
+                try:
+                    ev = datetime.fromisoformat(ts.replace("Z", "+00:00"))
+                except ValueError:
+                    continue
+                delays.append((r["publish_time"] - ev).total_seconds())
+    delays.sort()
+    n = len(delays)
+    got = sorted((r.p, r.delay_s) for r in R.ride_event_delay_quantiles(spark, d).collect())
+    assert got[-1] == (1.0, pytest.approx(delays[-1]))
+    for p, x in got[:-1]:
+        assert sum(1 for v in delays if v <= x + 1e-6) >= (p - 0.001) * n
+        assert sum(1 for v in delays if v >= x - 1e-6) >= (1 - p - 0.001) * n
