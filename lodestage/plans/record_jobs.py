@@ -189,7 +189,7 @@ def typed_records_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     schema = declared_schema(read_declared(spark, tables_dir), TYPED_TABLE)
     wh = fresh_warehouse(spark, "typed-load")
     result = wh.load(typed_records(spark, tables_dir), TYPED_TABLE, mode="truncate",
-                     create="if_needed", schema=schema, strict=False, stage_format="csv")
+                     create="if_needed", schema=schema, strict=False)
     write_stage(result.rejects, f"{result.stage_path}/rejects-table")
     return wh.read(TYPED_TABLE)
 

@@ -13,9 +13,9 @@ half-written:
    rejects folder beside the stage;
 4. publish: an append inserts the staged files; a truncate writes them to a
    new data folder and then points the table at it, so the old rows stay
-   readable until the switch and survive any failure before it.  A strict
-   truncate staged as Parquet into a table created here skips that copy:
-   the validated stage folder itself becomes the table's data.
+   readable until the switch and survive any failure before it.  A truncate
+   staged as Parquet into a table created here skips that copy: the folder
+   of validated staged rows itself becomes the table's data.
 
 Logical names ``database.schema.table`` map to the Spark table
 ``<prefix>database__schema.table``; tables created here are external tables
@@ -28,7 +28,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
@@ -221,9 +221,13 @@ class Warehouse:
                                     .otherwise(F.lit(True)))
             write_stage(guarded.select(*names), f"{stage}/rows", stage_format)
         else:
-            write_stage(checked.select(*names, F.col("_violation").alias("failed_column__"),
-                                       F.col("_violation").isNull().alias("valid__")),
-                        f"{stage}/rows", stage_format, partition_by=["valid__"])
+            # Counted while staging: whether any row is valid decides below
+            # whether the valid rows' folder exists to become table data.
+            valid_rows = Observation(f"valid_rows_{load_id}")
+            payload = checked.select(*names, F.col("_violation").alias("failed_column__"),
+                                     F.col("_violation").isNull().alias("valid__"))
+            payload = payload.observe(valid_rows, F.count_if("valid__").alias("n"))
+            write_stage(payload, f"{stage}/rows", stage_format, partition_by=["valid__"])
         staged_schema = target_schema.relaxed().struct
         if strict:
             staged = read_stage(self.spark, f"{stage}/rows", staged_schema, stage_format)
@@ -237,10 +241,16 @@ class Warehouse:
 
         if not self.exists(name):
             self.create(name, target_schema)
-        if strict and mode == "truncate" and stage_format == "parquet" and self._owned_flat(name):
-            # The staged files already are the new table data, validated and
-            # in the table's format: switch the table to them, no second copy.
-            self._switch_location(name, f"{stage}/rows")
+        valid_folder = None
+        if mode == "truncate" and stage_format == "parquet" and self._owned_flat(name):
+            if strict:
+                valid_folder = f"{stage}/rows"
+            elif valid_rows.get["n"] > 0:
+                valid_folder = f"{stage}/rows/valid__=true"
+        if valid_folder:
+            # The staged valid rows already are the new table data, checked
+            # and in the table's format: switch the table to them, no copy.
+            self._switch_location(name, valid_folder)
         else:
             self._publish(staged, name, mode)
         return LoadResult(self.table_id(name), stage, rejects)

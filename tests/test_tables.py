@@ -124,3 +124,16 @@ def test_parquet_strict_truncate_switches_to_stage(spark, wh):
     with pytest.raises(Exception, match="number_column"):
         wh.load(spark.createDataFrame(BAD, SCHEMA), "a.b.z", mode="truncate", schema=TYPED)
     assert bag(wh.read("a.b.z")) == bag(df.where("boolean_column"))
+
+
+def test_lenient_parquet_truncate_switches_to_valid_rows(spark, wh):
+    res = wh.load(spark.createDataFrame(BAD, SCHEMA), "a.b.v", mode="truncate", schema=TYPED,
+                  strict=False)
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {wh.table_id('a.b.v')}") \
+        .where("col_name = 'Location'").first().data_type
+    assert location.endswith("/rows/valid__=true")
+    assert bag(wh.read("a.b.v")) == bag(spark.createDataFrame(ROWS, SCHEMA))
+    assert res.rejects.count() == 1
+    only_bad = spark.createDataFrame(BAD[-1:], SCHEMA)
+    wh.load(only_bad, "a.b.v", mode="truncate", schema=TYPED, strict=False)
+    assert wh.read("a.b.v").count() == 0
