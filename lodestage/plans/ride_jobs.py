@@ -30,9 +30,14 @@ def ride_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_messages(spark, messages_path(tables_dir))
 
 
-def valid_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
-    parsed = parse_rides(ride_messages(spark, tables_dir))
-    return rows_where(parsed, F.col("reason").isNull())
+RIDE_COLUMNS = ("msg_id", "ride_id", "latitude", "longitude")
+
+
+def valid_rides(spark: SparkSession, tables_dir: str, cols=RIDE_COLUMNS) -> DataFrame:
+    """``cols`` of the valid messages (every delivery).  Only those columns are
+    carried past the validity test, so the scan reads no more than they need."""
+    parsed = parse_rides(ride_messages(spark, tables_dir)).select(*cols, "reason")
+    return rows_where(parsed, F.col("reason").isNull()).drop("reason")
 
 
 # -- batch ------------------------------------------------------------------------
@@ -44,7 +49,7 @@ def stringify_elements(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def json_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(msg_id, ride_id, latitude, longitude) of every valid delivered message."""
-    return valid_rides(spark, tables_dir).select("msg_id", "ride_id", "latitude", "longitude")
+    return valid_rides(spark, tables_dir)
 
 
 def delimited_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
