@@ -79,11 +79,13 @@ class RideIngest:
     side_outputs: frozenset = field(default_factory=frozenset)
     dedup_watermark: str | None = None
     mapper: object = None
+    stage: str | None = None
 
     def __post_init__(self) -> None:
         self.root = self.root.rstrip("/")
         self.checkpoint = f"{self.root}/checkpoint"
-        self.stage = f"{self.root}/stage"
+        # Several runs may share one stage folder; each stages under its own run id.
+        self.stage = (self.stage or f"{self.root}/stage").rstrip("/")
         self.outputs = f"{self.root}/side"
         self.run_id = stable_run_id(self.spark, self.checkpoint)
         self.warehouse.create(self.table, self.schema, partition_column=BATCH_COLUMN)
