@@ -7,6 +7,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lodestage.session import shared_dir
+
 
 def write_lines(df: DataFrame, path: str, line: str = "line", min_files: int | None = None) -> str:
     """Write one LF-terminated UTF-8 line per row under ``path``.
@@ -30,6 +32,12 @@ def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
     return spark.read.text(pattern).withColumnRenamed("value", "line")
 
 
+# Largest number of file splits whose offsets are broadcast to the tasks that
+# number the lines (a few hundred bytes each); beyond it the offsets are
+# joined by a shuffle instead.
+MAX_BROADCAST_SPLITS = 2_000_000
+
+
 def read_numbered_lines(spark: SparkSession, pattern: str, root: str,
                         recursive: bool = False) -> DataFrame:
     """(path, line_no, line) for every line of the files matched by ``pattern``.
@@ -39,7 +47,8 @@ def read_numbered_lines(spark: SparkSession, pattern: str, root: str,
     below the folders matched by ``pattern`` is read.  A large file is read in
     several splits; each split's lines are numbered locally, and the split's
     offset within its file comes from a running sum over the (few) split
-    line counts, so no file is ever funneled through one task.
+    line counts, so no file is ever funneled through one task.  The lines are
+    read twice: once to count each split's lines, once to number them.
     """
     reader = spark.read.option("recursiveFileLookup", "true") if recursive else spark.read
     raw = reader.text(pattern).select(
@@ -53,6 +62,13 @@ def read_numbered_lines(spark: SparkSession, pattern: str, root: str,
                              .rowsBetween(Window.unboundedPreceding, -1))
     offsets = splits.select("file", "block", "first_seq",
                             F.coalesce(before, F.lit(0)).alias("offset"))
+    # The offsets have one row per split.  They are saved to the shared
+    # checkpoint folder (one pass over the lines), counted, and broadcast when
+    # small enough, which keeps the lines where they were read.
+    shared_dir(spark)
+    offsets = offsets.checkpoint(eager=True)
+    if offsets.count() <= MAX_BROADCAST_SPLITS:
+        offsets = F.broadcast(offsets)
     numbered = raw.join(offsets, ["file", "block"]).select(
         "file", (F.col("offset") + F.col("seq") - F.col("first_seq") + 1).alias("line_no"), "line")
     prefix = root.rstrip("/")
