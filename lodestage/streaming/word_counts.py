@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from lodestage.operators.words import count_words
 
 BATCH_COLUMN = "count_batch"
+# Largest list of counted files sent whole to every task of a merge.
+MAX_BROADCAST_FILES = 2_000_000
 
 
 class StreamingWordCount:
@@ -127,7 +129,10 @@ class IncrementalWordCount:
         """Add the words of the files in ``lines`` not counted before."""
         done = self.counted_files()
         arriving = lines.select(F.col(path).alias("path"), F.col(line).alias("line"))
-        new_lines = arriving.join(done, "path", "left_anti")
+        # One row per counted file: broadcast when the list is small enough,
+        # so the arriving lines are filtered where they are read.
+        skip = F.broadcast(done) if done.count() <= MAX_BROADCAST_FILES else done
+        new_lines = arriving.join(skip, "path", "left_anti")
         delta = count_words(new_lines)
         current = self._current()
         version = f"{self.root}/v-{uuid.uuid4().hex[:12]}"
