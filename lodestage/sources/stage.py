@@ -3,7 +3,8 @@
 CSV staging is lossless with these settings:
 
 * every field is quoted and a quote inside a field is doubled, so commas,
-  quotes, CR and LF survive (the reader runs in multi-line mode);
+  quotes, CR and LF survive (the reader runs in multi-line mode with LF as
+  the record separator, which leaves CR and CRLF inside fields alone);
 * NULL is written as ``\\N`` and the empty text as ``""``, so the two stay
   apart; backslashes inside texts are doubled on write and undone on read,
   so a literal ``\\N`` text does not read back as NULL;
@@ -31,6 +32,9 @@ CSV_WRITE_OPTIONS = {
 CSV_READ_OPTIONS = {
     "header": "false", "quote": '"', "escape": '"', "nullValue": NULL_TOKEN,
     "emptyValue": "", "multiLine": "true", "mode": "FAILFAST", "encoding": "UTF-8",
+    # A fixed record separator also keeps the reader from rewriting CR and
+    # CRLF inside quoted fields as LF.
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
 }
 

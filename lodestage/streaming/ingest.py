@@ -45,7 +45,9 @@ REJECTS_SCHEMA = DeclaredSchema((
     DeclaredColumn("msg_id", "string", True), DeclaredColumn("publish_time", "timestamp", True),
     DeclaredColumn("payload", "string", True), DeclaredColumn("reason", "string", True)))
 STAGED_SCHEMA = "ride_id string, latitude double, longitude double"
+# LF as the fixed record separator keeps CR and CRLF inside quoted ids intact.
 STAGE_READ_OPTIONS = {"quote": '"', "escape": '"', "multiLine": "true", "mode": "FAILFAST",
+                      "lineSep": "\n",
                       "header": "false", "ignoreLeadingWhiteSpace": "false",
                       "ignoreTrailingWhiteSpace": "false", "nullValue": "\u0000"}
 

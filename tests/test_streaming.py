@@ -97,3 +97,27 @@ def test_pipe_loads_each_staged_batch_once(spark):
     assert audit == {"a.csv": (False, 3, 2), "b.csv": (True, 0, 0), "c.csv": (False, 1, 0),
                      "d.csv": (True, 0, 0)}
     assert sorted(r.line_no for r in pipe.read_rejects().collect()) == [3, 4]
+
+
+def test_ingest_keeps_ids_with_line_breaks_and_quotes(spark):
+    from lodestage.sources.messages import MESSAGE_SCHEMA
+    from lodestage.streaming.ingest import RideIngest
+    import json
+    schema = DeclaredSchema.from_descriptor(
+        '{"schema":[{"dataType":{"type":"text"},"name":"ride_id","nullable":true},'
+        '{"dataType":{"type":"double"},"name":"long","nullable":true},'
+        '{"dataType":{"type":"double"},"name":"lat","nullable":true}]}')
+    # Made-up ride messages with awkward ids, plus one redelivery.
+    ids = ["a\r\nb", "c,d", 'q"x', " pad ", "e\rf", "g\nh"]
+    msgs = [(str(i), json.dumps({"ride_id": rid, "latitude": 40.5 + i, "longitude": -74.0}).encode())
+            for i, rid in enumerate(ids)]
+    msgs.append(msgs[0])
+    src = fresh_dir(spark, "ingest-src")
+    spark.createDataFrame([(m, None, bytearray(d)) for m, d in msgs], MESSAGE_SCHEMA) \
+        .withColumn("publish_time", F.current_timestamp()).write.parquet(src)
+    root = fresh_dir(spark, "ingest-ids")
+    wh = Warehouse(spark, fresh_dir(spark, "ingest-wh"), prefix="i" + root.rsplit("-", 1)[1] + "_")
+    ingest = RideIngest(spark, wh, "m.r.p", schema, root)
+    ingest.run(src, 0.5)
+    got = Counter(tuple(r) for r in ingest.table_rows().collect())
+    assert got == Counter((rid, -74.0, 40.5 + i) for i, rid in enumerate(ids))

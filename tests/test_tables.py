@@ -137,3 +137,24 @@ def test_lenient_parquet_truncate_switches_to_valid_rows(spark, wh):
     only_bad = spark.createDataFrame(BAD[-1:], SCHEMA)
     wh.load(only_bad, "a.b.v", mode="truncate", schema=TYPED, strict=False)
     assert wh.read("a.b.v").count() == 0
+
+
+def test_malformed_stage_file_fails_the_read(spark):
+    from lodestage.sources.stage import csv_round_trip, read_stage
+    stage = fresh_dir(spark, "bad-stage")
+    df = spark.createDataFrame(ROWS, SCHEMA)
+    assert bag(csv_round_trip(df, stage)) == bag(df)
+    # A made-up damaged file: an unclosed quote and a number that is not one.
+    with open(f"{stage}/part-99999-damaged.csv", "w") as h:
+        h.write('"abc,"12x","true"\n"x","1","maybe"\n')
+    with pytest.raises(Exception):
+        read_stage(spark, stage, df.schema, "csv").collect()
+
+
+def test_text_pattern_matching_nothing_is_an_error(spark):
+    from lodestage.sources.textfiles import read_lines, read_numbered_lines
+    missing = fresh_dir(spark, "no-files") + "/*.txt"
+    with pytest.raises(Exception):
+        read_lines(spark, missing).collect()
+    with pytest.raises(Exception):
+        read_numbered_lines(spark, missing, missing.rsplit("/", 1)[0]).collect()
