@@ -70,3 +70,20 @@ def test_broker_records_map_to_messages(spark):
         "timestamp", F.to_timestamp(F.lit("2026-03-02 10:00:00")))
     got = [(r.msg_id, bytes(r.data)) for r in from_broker_records(records).collect()]
     assert got == [("rides/0/41", b'{"ride_id":"a"}')] * 2 + [("rides/3/7", b"")]
+
+
+STAGE_TEXT = st.one_of(
+    st.none(), st.sampled_from(["", "None", "NULL", "null", "\\N", "\\\\N", "\\", '"', '""']),
+    st.text(alphabet=ALPHABET + ["\r", "\n", "\\", "N", '"', ","], max_size=12))
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(STAGE_TEXT, STAGE_TEXT), min_size=1, max_size=25))
+def test_csv_stage_round_trip_is_lossless(spark, rows):
+    import uuid
+
+    from lodestage.session import fresh_dir
+    from lodestage.sources.stage import csv_round_trip
+    df = spark.createDataFrame(rows, "a string, b string")
+    back = csv_round_trip(df, f"{fresh_dir(spark, 'csv-prop')}/{uuid.uuid4().hex}").collect()
+    assert sorted(map(repr, (tuple(r) for r in back))) == sorted(map(repr, rows))
