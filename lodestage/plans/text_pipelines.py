@@ -3,6 +3,8 @@ round trip, and writing text files."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,20 @@ from lodestage.sources.stage import read_stage, write_stage
 from lodestage.sources.textfiles import read_lines, write_lines
 
 
+log = logging.getLogger("lodestage")
+
+
+def report_metrics(metrics: LineMetrics, folder: str, spark: SparkSession) -> dict:
+    """Log the side metrics once and store them as JSON in ``folder``."""
+    m = metrics.get()
+    log.info("lines read %s, blank lines %s, line length count %s sum %s min %s max %s mean %s",
+             m["n_lines"], m["blank_lines"], m["n_lines"], m["len_sum"], m["len_min"],
+             m["len_max"], m["len_mean"])
+    spark.createDataFrame([m]).coalesce(1).write.json(folder)
+    return m
+
+
+
 def count_words_with_metrics(lines: DataFrame, line: str = "line") -> tuple[DataFrame, LineMetrics]:
     """Word counts plus side metrics of the same pass over the lines.
 
@@ -40,8 +56,7 @@ def word_count_with_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts, metrics = count_words_with_metrics(corpus_lines(spark, tables_dir).select("line"))
     out = fresh_dir(spark, "word-count-metrics")
     counts.write.parquet(f"{out}/counts")
-    m = metrics.get()
-    spark.createDataFrame([m]).write.json(f"{out}/metrics")
+    report_metrics(metrics, f"{out}/metrics", spark)
     return spark.read.parquet(f"{out}/counts")
 
 
@@ -68,7 +83,7 @@ def word_count_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = fresh_warehouse(spark, "word-count-roundtrip")
     result = wh.load(as_text, WORD_COUNTS_TABLE, mode="truncate", create="if_needed",
                      schema=schema)
-    spark.createDataFrame([metrics.get()]).write.json(f"{result.stage_path}/metrics")
+    report_metrics(metrics, f"{result.stage_path}/metrics", spark)
 
     unload = f"{result.stage_path}/unload"
     table = wh.read(WORD_COUNTS_TABLE)
