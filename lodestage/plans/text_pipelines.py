@@ -19,7 +19,6 @@ from lodestage.sources.schemas import DeclaredColumn, DeclaredSchema, declared_s
 from lodestage.sources.stage import read_stage, write_stage
 from lodestage.sources.textfiles import read_lines, write_lines
 
-
 log = logging.getLogger("lodestage")
 
 
@@ -33,7 +32,6 @@ def report_metrics(metrics: LineMetrics, folder: str, spark: SparkSession) -> di
     return m
 
 
-
 def count_words_with_metrics(lines: DataFrame, line: str = "line") -> tuple[DataFrame, LineMetrics]:
     """Word counts plus side metrics of the same pass over the lines.
 
