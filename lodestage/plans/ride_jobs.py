@@ -15,7 +15,7 @@ from lodestage.functions.render import (carries_unquoted, double_text, quoted_cs
                                         unquoted_csv_line)
 from lodestage.operators.words import count_per_element as count_elements
 from lodestage.plans.record_jobs import RIDE_POINTS_TABLE, fresh_warehouse
-from lodestage.session import fresh_dir
+from lodestage.session import fresh_dir, spread_small
 from lodestage.sources.messages import (parse_rides, read_message_stream, read_messages,
                                         with_text)
 from lodestage.sources.schemas import declared_schema, read_declared
@@ -27,7 +27,7 @@ def messages_path(tables_dir: str) -> str:
 
 
 def ride_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_messages(spark, messages_path(tables_dir))
+    return spread_small(read_messages(spark, messages_path(tables_dir)))
 
 
 RIDE_COLUMNS = ("msg_id", "ride_id", "latitude", "longitude")

@@ -38,5 +38,21 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def read_input(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read the input table ``name`` (one Parquet dataset) from ``tables_dir``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """Read the input table ``name`` (one Parquet dataset) from ``tables_dir``.
+
+    A small table can arrive as a single Parquet row group, which Spark reads
+    in one task; the text and JSON work downstream is CPU-bound, so such an
+    input is spread round-robin over the session's cores first.  Inputs that
+    already split into at least that many tasks -- every large one -- are read
+    as they are, with no extra shuffle.
+    """
+    return spread_small(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
+
+
+def spread_small(df: DataFrame) -> DataFrame:
+    """``df`` spread round-robin over the session's cores when it would be read
+    in fewer tasks than that; unchanged otherwise."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
