@@ -49,10 +49,27 @@ def read_input(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spread_small(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
 
 
+def num_partitions(df: DataFrame) -> int | None:
+    """The number of tasks that would read ``df``; None where the session
+    cannot tell (a Spark Connect client has no RDD view)."""
+    try:
+        return df.rdd.getNumPartitions()
+    except Exception:
+        return None
+
+
+def default_parallelism(spark: SparkSession) -> int | None:
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        return None
+
+
 def spread_small(df: DataFrame) -> DataFrame:
     """``df`` spread round-robin over the session's cores when it would be read
     in fewer tasks than that; unchanged otherwise."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    cores = default_parallelism(df.sparkSession)
+    parts = num_partitions(df)
+    if cores and parts is not None and parts < cores:
         return df.repartition(cores)
     return df

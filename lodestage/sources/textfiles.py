@@ -7,7 +7,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lodestage.session import shared_dir
+from lodestage.session import num_partitions, shared_dir
 
 
 def write_lines(df: DataFrame, path: str, line: str = "line", min_files: int | None = None) -> str:
@@ -18,7 +18,8 @@ def write_lines(df: DataFrame, path: str, line: str = "line", min_files: int | N
     partitions; otherwise the existing partitioning is kept (no shuffle).
     """
     out = df.select(F.col(line).alias("value"))
-    if min_files and out.rdd.getNumPartitions() < min_files:
+    parts = num_partitions(out)
+    if min_files and (parts is None or parts < min_files):
         out = out.repartition(min_files)
     out.write.mode("errorifexists").option("lineSep", "\n").text(path)
     return path
