@@ -158,3 +158,12 @@ def test_text_pattern_matching_nothing_is_an_error(spark):
         read_lines(spark, missing).collect()
     with pytest.raises(Exception):
         read_numbered_lines(spark, missing, missing.rsplit("/", 1)[0]).collect()
+
+
+def test_jdbc_load_validates_before_touching_the_database(spark):
+    from lodestage.sources.jdbc import jdbc_staged_load
+    bad = spark.createDataFrame(BAD, SCHEMA)
+    # The URL is never contacted: the load must fail while staging.
+    with pytest.raises(Exception, match="number_column"):
+        jdbc_staged_load(bad, "jdbc:unreachable://nowhere", "typed_records", TYPED,
+                         fresh_dir(spark, "jdbc-stage"), {"user": "nobody"})
