@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lodestage.functions.text import is_blank, utf16_length
+from lodestage.operators.sketches import quantiles
 
 
 def _profile(line: str) -> list[Column]:
@@ -50,17 +51,16 @@ def line_stats_per_file(lines: DataFrame, line: str = "line", path: str = "path"
 
 
 def line_length_quantiles(lines: DataFrame, probabilities=(0.5, 0.9, 0.99, 0.999),
-                          line: str = "line", accuracy: int = 10000) -> DataFrame:
-    """(p, len_at_p) for each probability, with rank error at most n / accuracy.
+                          line: str = "line") -> DataFrame:
+    """(p, len_at_p) for each probability, rank error about 0.04% of the lines.
 
-    ``percentile_approx`` keeps a mergeable quantile summary per partition;
-    its answers are values of the input and do not decrease with p.
+    Lengths go into a KLL quantile sketch per task, merged in two levels (see
+    ``operators.sketches``); the answers are lengths that occur and do not
+    decrease with p.
     """
-    probs = [float(p) for p in probabilities]
-    summary = lines.agg(F.percentile_approx(utf16_length(line), probs, accuracy).alias("q"))
-    pairs = F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("p"), F.col("q").alias("v"))
-    return (summary.select(F.explode(pairs).alias("e"))
-            .select(F.col("e.p").alias("p"), F.col("e.v").cast("bigint").alias("len_at_p")))
+    lengths = lines.select(utf16_length(line).alias("len"))
+    return quantiles(lengths, "len", probabilities).select(
+        "p", F.col("value").cast("bigint").alias("len_at_p"))
 
 
 class LineMetrics:

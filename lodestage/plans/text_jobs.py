@@ -84,7 +84,7 @@ def approx_top_words(spark: SparkSession, tables_dir: str, eps: float = 0.0005)
 
 
 def line_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(p, len_at_p) for p in 0.5, 0.9, 0.99, 0.999, rank error at most 0.0001 n."""
+    """(p, len_at_p) for p in 0.5, 0.9, 0.99, 0.999, rank error well under 0.001 n."""
     return line_stats.line_length_quantiles(corpus_lines(spark, tables_dir))
 
 

@@ -134,3 +134,29 @@ def test_line_length_quantiles_rank_error(spark, sf_mid):
         assert at_least >= (1 - r.p - 0.001) * n
         assert r.len_at_p >= prev
         prev = r.len_at_p
+
+
+def test_quantile_sketch_rank_error_beyond_sketch_capacity(spark):
+    from lodestage.operators.sketches import quantiles
+    n = 2_000_000
+    # Skewed made-up lengths: many short values and a long tail.
+    df = spark.range(0, n, numPartitions=16).select(
+        ((F.col("id") * 7919 % 1000) * (F.col("id") * 104729 % 1000) % 30011).alias("len"))
+    probs = [0.5, 0.9, 0.99, 0.999]
+    got = sorted((r.p, r.value) for r in quantiles(df, "len", probs).collect())
+    checks = df.agg(*[F.count_if(F.col("len") <= v).alias(f"le{i}") for i, (_, v) in enumerate(got)],
+                    *[F.count_if(F.col("len") >= v).alias(f"ge{i}") for i, (_, v) in enumerate(got)]
+                    ).collect()[0]
+    for i, (p, _) in enumerate(got):
+        assert checks[f"le{i}"] >= (p - 0.001) * n
+        assert checks[f"ge{i}"] >= (1 - p - 0.001) * n
+
+
+def test_distinct_sketch_within_two_percent_at_scale(spark):
+    from lodestage.operators.sketches import approx_distinct
+    n_distinct = 1_500_000
+    df = spark.range(0, 3 * n_distinct, numPartitions=24).select(
+        F.concat(F.lit("w"), (F.col("id") % n_distinct).cast("string")).alias("word"))
+    r = approx_distinct(df, "word").collect()[0]
+    assert r.n == 3 * n_distinct
+    assert abs(r.distinct - n_distinct) <= 0.02 * n_distinct
