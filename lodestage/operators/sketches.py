@@ -64,16 +64,24 @@ def frequent_items(df: DataFrame, col: str, eps: float = 0.0005) -> DataFrame:
             .select(F.col("t.item").alias(col), F.col("t.count").cast("bigint").alias("est_count")))
 
 
-def quantiles(df: DataFrame, col: str, probabilities, k: int = 8192) -> DataFrame:
-    """(p, value) for each probability, from a KLL sketch of the integer ``col``.
+def quantiles(df: DataFrame, col: str, probabilities, k: int = 8192,
+              kind: str = "bigint") -> DataFrame:
+    """(p, value) for each probability, from a KLL sketch of ``col``.
 
-    With k = 8192 the normalized rank error is about 0.04% at 99% confidence;
-    the answers are values of the input and do not decrease with p.
+    ``kind`` is 'bigint' for integer values or 'double'.  With k = 8192 the
+    normalized rank error is about 0.04% at 99% confidence; the answers are
+    values of the input and do not decrease with p.
     """
+    if kind not in ("bigint", "double"):
+        raise ValueError("kind must be 'bigint' or 'double'")
     probs = [float(p) for p in probabilities]
-    partial = df.groupBy(_task_group()).agg(F.kll_sketch_agg_bigint(col, k).alias("sketch"))
-    merged = partial.agg(F.kll_merge_agg_bigint("sketch", k).alias("sketch"))
-    values = F.kll_sketch_get_quantile_bigint("sketch", F.array(*[F.lit(p) for p in probs]))
+    value = F.col(col).cast(kind)
+    partial = df.groupBy(_task_group()).agg(
+        F.call_function(f"kll_sketch_agg_{kind}", value, F.lit(k)).alias("sketch"))
+    merged = partial.agg(
+        F.call_function(f"kll_merge_agg_{kind}", F.col("sketch"), F.lit(k)).alias("sketch"))
+    values = F.call_function(f"kll_sketch_get_quantile_{kind}", F.col("sketch"),
+                             F.array(*[F.lit(p) for p in probs]))
     pairs = F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("p"), values.alias("v"))
     return merged.select(F.explode(pairs).alias("e")).select(F.col("e.p").alias("p"),
                                                              F.col("e.v").alias("value"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lodestage.functions.messages import rows_where, with_string_member
 from lodestage.functions.render import (carries_unquoted, double_text, quoted_csv_field,
                                         unquoted_csv_line)
+from lodestage.operators.sketches import quantiles
 from lodestage.operators.words import count_per_element as count_elements
 from lodestage.plans.record_jobs import RIDE_POINTS_TABLE, fresh_warehouse
 from lodestage.session import fresh_dir, spread_small
@@ -94,7 +95,7 @@ def ride_rejects_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ride_event_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(p, delay_s): approximate quantiles (rank error at most n / 10000) of the
+    """(p, delay_s): approximate quantiles (KLL sketch, rank error about 0.04%) of the
     delay from a ride position's event time (its ``timestamp`` member) to the
     broker's publish time, over valid distinct messages with a readable event
     time; p = 1.0 gives the exact largest delay."""
@@ -106,13 +107,10 @@ def ride_event_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFram
     delays = valid.select(
         ((F.unix_micros("publish_time") - F.unix_micros(F.try_to_timestamp("timestamp")))
          / 1e6).alias("delay_s"))
-    probs = [0.5, 0.9, 0.99, 0.999]
-    summary = delays.agg(F.percentile_approx("delay_s", probs, 10000).alias("q"),
-                         F.max("delay_s").alias("top"))
-    pairs = F.arrays_zip(F.array(*[F.lit(p) for p in probs + [1.0]]).alias("p"),
-                         F.concat("q", F.array("top")).alias("v"))
-    return summary.select(F.explode(pairs).alias("e")).select(
-        F.col("e.p").alias("p"), F.col("e.v").alias("delay_s"))
+    # The sketch keeps the exact extremes, so p = 1.0 reads the largest delay.
+    known = delays.where(F.col("delay_s").isNotNull())
+    qs = quantiles(known, "delay_s", [0.5, 0.9, 0.99, 0.999, 1.0], kind="double")
+    return qs.select("p", F.col("value").alias("delay_s"))
 
 
 # -- streaming ----------------------------------------------------------------------
