@@ -311,3 +311,21 @@ DERIVE_RECORDS_SQL = r"""
 SELECT 'test' || n AS text_column, n::DECIMAL(38,0) AS number_column, true AS boolean_column
 FROM range(1, 1 + (SELECT count(*) FROM typed_records)) t(n)
 """
+
+DECLARED_TABLES_CREATE_SQL = r"""
+WITH cols AS (
+  SELECT table_name, descriptor,
+         unnest(range(json_array_length(descriptor, '$.schema')::BIGINT)) AS i
+  FROM declared_schemas),
+c AS (SELECT table_name, i, json_extract(descriptor, '$.schema[' || i || ']') AS col FROM cols)
+SELECT table_name, (i + 1)::INT AS position, json_extract_string(col, '$.name') AS column_name,
+  CASE json_extract_string(col, '$.dataType.type')
+    WHEN 'text' THEN CASE WHEN coalesce(json_type(col, '$.dataType.length'), 'NULL') = 'NULL'
+                          THEN 'string'
+                          ELSE 'varchar(' || json_extract_string(col, '$.dataType.length') || ')' END
+    WHEN 'integer' THEN 'decimal(' || json_extract_string(col, '$.dataType.precision') || ','
+                        || json_extract_string(col, '$.dataType.scale') || ')'
+    ELSE json_extract_string(col, '$.dataType.type') END AS data_type,
+  json_extract(col, '$.nullable')::BOOLEAN AS nullable
+FROM c
+"""

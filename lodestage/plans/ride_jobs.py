@@ -211,3 +211,15 @@ def stream_source(spark: SparkSession, tables_dir: str) -> DataFrame:
          .trigger(availableNow=True).start())
     q.awaitTermination()
     return spark.read.parquet(f"{out}/rows")
+
+
+# DuckDB statement for the ride-status count: payloads that are not valid UTF-8
+# or not JSON objects holding a string ride_status count under NULL.
+COUNT_PER_ELEMENT_SQL = r"""
+SELECT element, count(*)::BIGINT AS "count" FROM (
+  SELECT CASE WHEN json_type(t) = 'OBJECT' AND json_type(t, '$.ride_status') = 'VARCHAR'
+              THEN json_extract_string(t, '$.ride_status') END AS element
+  FROM (SELECT CASE WHEN json_valid(s) THEN s END AS t
+        FROM (SELECT try(decode(data)) AS s FROM ride_messages)))
+GROUP BY element
+"""

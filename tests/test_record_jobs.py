@@ -22,6 +22,7 @@ EXACT = [
     ("typed_roundtrip", R.RENDER_RANGE_SQL),
     ("sequence_source", R.SEQUENCE_SOURCE_SQL),
     ("derive_records", R.DERIVE_RECORDS_SQL),
+    ("declared_tables_create", R.DECLARED_TABLES_CREATE_SQL),
 ]
 
 

@@ -154,3 +154,9 @@ def test_event_delay_quantiles(spark, case):
     for p, x in got[:-1]:
         assert sum(1 for v in delays if v <= x + 1e-6) >= (p - 0.001) * n
         assert sum(1 for v in delays if v >= x - 1e-6) >= (1 - p - 0.001) * n
+
+
+def test_count_per_element_matches_sql(spark, case):
+    from oracle import assert_same_rows
+    d, _ = case
+    assert_same_rows(R.count_per_element(spark, d), d, R.COUNT_PER_ELEMENT_SQL)
