@@ -5,8 +5,9 @@ own lines (partially aggregated like any batch count) and writes them to the
 batch's own partition of a counts table; a replayed micro-batch overwrites its
 partition, so restarts neither lose nor double-count lines, and no per-word
 state is held by the stream.  The running counts are the per-word sums over
-the partitions.  ``compact`` folds all partitions so far into one base
-version, after which reads sum the base and only the newer partitions.
+the partitions.  ``compact`` (run automatically after a run once enough
+partitions pile up) folds all partitions so far into one base version, after
+which reads sum the base and only the newer partitions.
 
 ``IncrementalWordCount`` merges the counts of newly arrived files into a
 stored counts table, each file counted once.  The table and the list of
@@ -31,9 +32,17 @@ MAX_BROADCAST_FILES = 2_000_000
 
 
 class StreamingWordCount:
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    """Running word counts over a stream of lines; see the module notes.
+
+    ``compact_after``: after a run, fold the per-batch partitions into a new
+    base once more than this many have accumulated since the last one (None
+    leaves compaction to explicit ``compact`` calls).
+    """
+
+    def __init__(self, spark: SparkSession, root: str, compact_after: int | None = 64) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        self.compact_after = compact_after
         self.deltas = f"{self.root}/deltas"
         self.checkpoint = f"{self.root}/checkpoint"
 
@@ -56,6 +65,16 @@ class StreamingWordCount:
             q.awaitTermination()
         if q.exception() is not None:
             raise q.exception()
+        if self.compact_after is not None and self._batches_since_base() > self.compact_after:
+            self.compact()
+
+    def _batches_since_base(self) -> int:
+        _, base_upto = self._base()
+        try:
+            newer = self._deltas().where(F.col(BATCH_COLUMN) > F.lit(base_upto))
+            return newer.select(BATCH_COLUMN).distinct().count()
+        except AnalysisException:
+            return 0
 
     def _deltas(self) -> DataFrame:
         return self.spark.read.schema(f"word string, count bigint, {BATCH_COLUMN} string") \

@@ -121,3 +121,19 @@ def test_ingest_keeps_ids_with_line_breaks_and_quotes(spark):
     ingest.run(src, 0.5)
     got = Counter(tuple(r) for r in ingest.table_rows().collect())
     assert got == Counter((rid, -74.0, 40.5 + i) for i, rid in enumerate(ids))
+
+
+def test_streaming_word_count_compacts_after_many_batches(spark):
+    src = fresh_dir(spark, "swc-many")
+    root = fresh_dir(spark, "swc-compact")
+    rows = []
+    for i in range(4):
+        part = [("f%d" % i, 1, "w%d x" % i)]
+        rows += part
+        spark.createDataFrame(part, LINES_SCHEMA).write.parquet(f"{src}/{i}")
+        counter = StreamingWordCount(spark, root, compact_after=2)
+        counter.run(spark.readStream.schema(LINES_SCHEMA).option("maxFilesPerTrigger", 1)
+                    .parquet(f"{src}/*"))
+    assert os.path.isdir(f"{root}/compacted")
+    want = {r.word: r["count"] for r in count_words(spark.createDataFrame(rows, LINES_SCHEMA)).collect()}
+    assert {r.word: r["count"] for r in counter.counts().collect()} == want
