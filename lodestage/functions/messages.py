@@ -27,6 +27,21 @@ NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 SCALAR_VARIANT = r"^(STRING|BOOLEAN|TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 # A parsed JSON text is an object exactly when its first non-blank character is '{'.
 OBJECT_TEXT = r"^[ \t\r\n]*\{"
+FRACTIONAL_VARIANT = r"^(FLOAT|DOUBLE|DECIMAL\(.*\))$"
+# A "ride_id" member with a JSON number value, capturing the number as written.
+RIDE_ID_NUMBER = r'"ride_id"[ \t\r\n]*:[ \t\r\n]*(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
+
+
+def _number_as_written(text: Column, parsed: Column) -> Column:
+    """The ride_id number exactly as the payload writes it ('1.50', '1E7').
+
+    The parser normalizes fractional numbers, so the token is taken from the
+    text: the first "ride_id" number whose value equals the parsed top-level
+    one (a nested "ride_id" with another value is skipped).
+    """
+    candidates = F.regexp_extract_all(text, F.lit(RIDE_ID_NUMBER), 1)
+    value = F.try_variant_get(parsed, "$", "double")
+    return F.get(F.filter(candidates, lambda t: t.try_cast("double") == value), 0)
 
 
 def payload_text(data: Column) -> Column:
@@ -74,9 +89,12 @@ def with_ride_fields(df: DataFrame, text: str = "value", extra: tuple[str, ...]
                       & coordinate_ok("longitude")), F.lit("bad_type")))
     decided = typed.withColumn("reason", reason)
     valid = F.col("reason").isNull()
+    written = F.when(F.col("_ride_id_type").rlike(FRACTIONAL_VARIANT),
+                     F.coalesce(_number_as_written(F.col(text), F.col("_ride_id")),
+                                F.col("_ride_id_text"))).otherwise(F.col("_ride_id_text"))
     return decided.select(
         *keep,
-        F.when(valid, F.col("_ride_id_text")).alias("ride_id"),
+        F.when(valid, written).alias("ride_id"),
         F.when(valid, F.try_variant_get(F.col("_latitude"), "$", "double")).alias("latitude"),
         F.when(valid, F.try_variant_get(F.col("_longitude"), "$", "double")).alias("longitude"),
         "reason")

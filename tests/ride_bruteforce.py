@@ -28,11 +28,16 @@ def java_double(x: float) -> str:
     return f"{prefix}{ds[0]}.{ds[1:] or '0'}E{point - 1}"
 
 
+class Number(str):
+    """A JSON number kept as the text it was written with."""
+
+
 def classify(data: bytes):
     """(reason, ride_id, latitude, longitude) with reason None when valid."""
     text = data.decode("utf-8", "replace")
     try:
-        obj = json.loads(text, parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
+        obj = json.loads(text, parse_float=Number, parse_int=Number,
+                         parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
     except ValueError:
         return "not_json", None, None, None
     if not isinstance(obj, dict):
@@ -43,15 +48,14 @@ def classify(data: bytes):
     coords = []
     for k in ("latitude", "longitude"):
         v = obj[k]
-        if isinstance(v, bool) or not isinstance(v, (int, float, str)):
+        if isinstance(v, bool) or not isinstance(v, str):
+            return "bad_type", None, None, None
+        if not isinstance(v, Number) and not DECIMAL.match(v):
             return "bad_type", None, None, None
-        if isinstance(v, str):
-            if not DECIMAL.match(v):
-                return "bad_type", None, None, None
         coords.append(float(v))
     if isinstance(rid, (dict, list)):
         return "bad_type", None, None, None
-    rid_text = "true" if rid is True else "false" if rid is False else str(rid)
+    rid_text = "true" if rid is True else "false" if rid is False else str.__str__(rid)
     return None, rid_text, coords[0], coords[1]
 
 

@@ -160,3 +160,20 @@ def test_count_per_element_matches_sql(spark, case):
     from oracle import assert_same_rows
     d, _ = case
     assert_same_rows(R.count_per_element(spark, d), d, R.COUNT_PER_ELEMENT_SQL)
+
+
+def test_numeric_ride_ids_keep_their_written_form(spark):
+    from lodestage.sources.messages import MESSAGE_SCHEMA, parse_rides
+    # Made-up payloads with numeric, boolean and nested ids.
+    payloads = [
+        ('{"ride_id":1.50,"latitude":1,"longitude":2}', "1.50"),
+        ('{"ride_id": 1E7, "latitude":1,"longitude":2}', "1E7"),
+        ('{"meta":{"ride_id":3.0},"ride_id":-2.5e-3,"latitude":1,"longitude":2}', "-2.5e-3"),
+        ('{"ride_id":578174,"latitude":1,"longitude":2}', "578174"),
+        ('{"ride_id":true,"latitude":1,"longitude":2}', "true"),
+        ('{"ride_id":" a ","latitude":"4.086931e+01","longitude":-7.378556e+01}', " a "),
+    ]
+    df = spark.createDataFrame([(str(i), None, bytearray(p.encode())) for i, (p, _) in enumerate(payloads)],
+                               MESSAGE_SCHEMA)
+    got = {r.msg_id: r.ride_id for r in parse_rides(df).collect()}
+    assert got == {str(i): want for i, (_, want) in enumerate(payloads)}
