@@ -137,3 +137,30 @@ def test_streaming_word_count_compacts_after_many_batches(spark):
     assert os.path.isdir(f"{root}/compacted")
     want = {r.word: r["count"] for r in count_words(spark.createDataFrame(rows, LINES_SCHEMA)).collect()}
     assert {r.word: r["count"] for r in counter.counts().collect()} == want
+
+
+def test_unquoted_ingest_sets_aside_ids_it_cannot_carry(spark):
+    from lodestage.sources.messages import MESSAGE_SCHEMA
+    from lodestage.streaming.ingest import RideIngest
+    import json
+    schema = DeclaredSchema.from_descriptor(
+        '{"schema":[{"dataType":{"type":"text"},"name":"ride_id","nullable":true},'
+        '{"dataType":{"type":"double"},"name":"long","nullable":true},'
+        '{"dataType":{"type":"double"},"name":"lat","nullable":true}]}')
+    # Made-up ride messages: plain ids, ids with a comma or a line break, and junk.
+    ids = ["plain", "c,d", "e\nf", "ok-2"]
+    msgs = [(str(i), json.dumps({"ride_id": rid, "latitude": 1.0 + i, "longitude": 1e-4}).encode())
+            for i, rid in enumerate(ids)] + [("9", b"oops")]
+    src = fresh_dir(spark, "unquoted-src")
+    spark.createDataFrame([(m, None, bytearray(d)) for m, d in msgs], MESSAGE_SCHEMA) \
+        .withColumn("publish_time", F.current_timestamp()).write.parquet(src)
+    root = fresh_dir(spark, "unquoted")
+    wh = Warehouse(spark, fresh_dir(spark, "unquoted-wh"), prefix="u" + root.rsplit("-", 1)[1] + "_")
+    ingest = RideIngest(spark, wh, "m.r.p", schema, root, quoted=False)
+    ingest.run(src, 0.5)
+    assert sorted(tuple(r) for r in ingest.table_rows().collect()) == [
+        ("ok-2", 1e-4, 4.0), ("plain", 1e-4, 1.0)]
+    staged = spark.read.text(ingest.stage).where("value like 'plain%'").select("value").collect()
+    assert [r.value for r in staged] == ["plain,1.0,1.0E-4"]
+    assert sorted((r.msg_id, r.reason) for r in ingest.read_rejects().collect()) == [
+        ("1", "unquotable"), ("2", "unquotable"), ("9", "not_json")]
