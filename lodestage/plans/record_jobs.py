@@ -329,3 +329,39 @@ SELECT table_name, (i + 1)::INT AS position, json_extract_string(col, '$.name')
   json_extract(col, '$.nullable')::BOOLEAN AS nullable
 FROM c
 """
+
+DECODE_REJECTS_SQL = r"""
+WITH c0 AS (
+  SELECT table_name, descriptor,
+         unnest(range(json_array_length(descriptor, '$.schema')::BIGINT)) AS i
+  FROM declared_schemas),
+cols AS (
+  SELECT table_name, (i + 1)::INT AS position,
+         json_extract_string(descriptor, '$.schema[' || i || '].dataType.type') AS kind,
+         TRY_CAST(json_extract_string(descriptor, '$.schema[' || i || '].dataType.length') AS INT) AS len,
+         TRY_CAST(json_extract_string(descriptor, '$.schema[' || i || '].dataType.precision') AS INT) AS prec,
+         json_extract(descriptor, '$.schema[' || i || '].nullable')::BOOLEAN AS nullable
+  FROM c0),
+ncols AS (SELECT table_name, count(*) AS n FROM cols GROUP BY table_name),
+r AS (SELECT u.source_table, u.file_name, u.row_no, u.fields, n.n
+      FROM unload_rows u JOIN ncols n ON u.source_table = n.table_name),
+fields AS (
+  SELECT r.source_table, r.file_name, r.row_no, c.position, c.kind, c.len, c.prec, c.nullable,
+         r.fields[c.position] AS f
+  FROM r JOIN cols c ON c.table_name = r.source_table
+  WHERE len(r.fields) = r.n),
+failing AS (
+  SELECT source_table, file_name, row_no, min(position) AS position FROM fields
+  WHERE CASE WHEN f IS NULL THEN NOT nullable
+             WHEN kind = 'text' THEN len IS NOT NULL AND length(f) > len
+             WHEN kind = 'integer' THEN NOT regexp_full_match(trim(f, ' '), '[+-]?[0-9]{1,' || prec || '}')
+             WHEN kind = 'boolean' THEN lower(f) NOT IN ('true', 'false')
+             WHEN kind = 'double' THEN NOT (
+                 regexp_full_match(trim(f, ' '), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                 OR trim(f, ' ') IN ('NaN', 'Infinity', '-Infinity'))
+        END
+  GROUP BY ALL)
+SELECT source_table, file_name, row_no, position::INT AS position FROM failing
+UNION ALL
+SELECT source_table, file_name, row_no, 0 AS position FROM r WHERE len(fields) <> n
+"""

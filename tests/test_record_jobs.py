@@ -23,6 +23,7 @@ EXACT = [
     ("sequence_source", R.SEQUENCE_SOURCE_SQL),
     ("derive_records", R.DERIVE_RECORDS_SQL),
     ("declared_tables_create", R.DECLARED_TABLES_CREATE_SQL),
+    ("decode_rejects", R.DECODE_REJECTS_SQL),
 ]
 
 
