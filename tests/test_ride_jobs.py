@@ -177,3 +177,33 @@ def test_numeric_ride_ids_keep_their_written_form(spark):
                                MESSAGE_SCHEMA)
     got = {r.msg_id: r.ride_id for r in parse_rides(df).collect()}
     assert got == {str(i): want for i, (_, want) in enumerate(payloads)}
+
+
+def test_message_edge_cases(spark):
+    from pyspark.sql import functions as F
+    from lodestage.functions.render import double_text, unquoted_csv_line
+    from lodestage.sources.messages import MESSAGE_SCHEMA, parse_rides
+    # Made-up payloads: each with its expected unquoted line, or its reject reason.
+    cases = [
+        ('{"ride_id":"a","latitude":40.75,"longitude":-73.99,"x":1}', "a,40.75,-73.99"),
+        ('{"ride_id":7,"latitude":"40.5","longitude":-74}', "7,40.5,-74.0"),
+        ('{"ride_id":"b","latitude":1e-4,"longitude":1e7}', "b,1.0E-4,1.0E7"),
+        ('{"ride_id":"a","latitude":null}', "missing_field"),
+        ('{"Ride_Id":"a","latitude":1,"longitude":2}', "missing_field"),
+        ('{"ride_id":{"a":1},"latitude":1,"longitude":2}', "bad_type"),
+        ('{"ride_id":"a","latitude":true,"longitude":2}', "bad_type"),
+        ('{"ride_id":"a","latitude":"4O.5","longitude":2}', "bad_type"),
+        ('[{"ride_id":"a","latitude":1,"longitude":2}]', "not_object"),
+        ('"text"', "not_object"),
+        ("oops", "not_json"),
+        ("", "not_json"),
+        ('{"ride_id":"a","latitude":1,', "not_json"),
+        ('{\n  "longitude": 2,\n  "ride_id": "p",\n  "latitude": 1\n}', "p,1.0,2.0"),
+    ]
+    df = spark.createDataFrame([(str(i), None, bytearray(p.encode())) for i, (p, _) in enumerate(cases)],
+                               MESSAGE_SCHEMA)
+    parsed = parse_rides(df).select(
+        "msg_id", "reason", unquoted_csv_line(F.col("ride_id"), double_text("latitude"),
+                                              double_text("longitude")).alias("line"))
+    got = {r.msg_id: r.reason or r.line for r in parsed.collect()}
+    assert got == {str(i): want for i, (_, want) in enumerate(cases)}
