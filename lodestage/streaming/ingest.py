@@ -25,11 +25,12 @@ restarts and distinct between queries.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -40,6 +41,8 @@ from lodestage.sources.messages import parse_rides, read_message_stream
 from lodestage.sources.schemas import DeclaredColumn, DeclaredSchema
 from lodestage.sources.tables import Warehouse
 
+log = logging.getLogger("lodestage.ingest")
+
 BATCH_COLUMN = "load_batch"
 REJECTS_SCHEMA = DeclaredSchema((
     DeclaredColumn("msg_id", "string", True), DeclaredColumn("publish_time", "timestamp", True),
@@ -131,12 +134,19 @@ class RideIngest:
         return f"{self.stage}/run_id={self.run_id}/batch_id={batch_id}"
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_rides(batch).persist()
+        # Counted on the batch's first pass, for the per-batch load report.
+        totals = Observation(f"ingest_{self.run_id}_{batch_id}")
+        parsed = parse_rides(batch).observe(
+            totals, F.count(F.lit(1)).alias("messages"),
+            F.count_if(F.col("reason").isNull()).alias("valid")).persist()
         try:
             self.stage_batch(parsed, batch_id)
             self.load_batch(batch_id)
             self.write_rejects(parsed, batch_id)
             self.write_side_outputs(parsed, batch_id)
+            m = totals.get
+            log.info("run %s batch %d: %d new messages, %d valid, %d invalid",
+                     self.run_id, batch_id, m["messages"], m["valid"], m["messages"] - m["valid"])
         finally:
             parsed.unpersist()
 
