@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 
 from lodestage.sources.schemas import DeclaredColumn, DeclaredSchema
 
-DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Whole-text patterns end in \z: Java's $ would also accept a trailing line break.
+DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 SPECIAL_DOUBLES = ("NaN", "Infinity", "-Infinity")
-SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 
 
 def encode_value(value: Column, column: DeclaredColumn) -> Column:
@@ -48,9 +49,9 @@ def _trim_spaces(field: Column) -> Column:
 
 def integer_pattern(precision: int, scale: int) -> str:
     if scale == 0:
-        return rf"^[+-]?[0-9]{{1,{precision}}}$"
+        return rf"^[+-]?[0-9]{{1,{precision}}}\z"
     whole = precision - scale
-    return rf"^[+-]?([0-9]{{1,{whole}}}(\.[0-9]{{0,{scale}}})?|\.[0-9]{{1,{scale}}})$"
+    return rf"^[+-]?([0-9]{{1,{whole}}}(\.[0-9]{{0,{scale}}})?|\.[0-9]{{1,{scale}}})\z"
 
 
 def decode_value(field: Column, column: DeclaredColumn) -> tuple[Column, Column]:

@@ -52,7 +52,7 @@ def unwrap(field) -> F.Column:
 
 def parse_stage_line(line) -> F.Column:
     """struct(ride_id, lat, long, ok) for one staged line."""
-    text = F.regexp_replace(line, "\r$", "")
+    text = F.regexp_replace(line, r"\r\z", "")
     fields = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(CSV_FIELD), 1)
     f1, f2, f3 = (unwrap(F.get(fields, i)) for i in range(3))
     t2, t3 = F.trim(f2), F.trim(f3)
@@ -125,7 +125,9 @@ class PipeLoad:
                    .withColumn("skipped", ~F.col("first") | F.col("loaded_before").isNotNull())
                    .drop("first", "loaded_before")).persist()
         try:
-            body = F.regexp_replace("text", "\n$", "")
+            # Drop the one LF that ends the last line (\z: Java's $ would also
+            # match before it and eat an empty last line).
+            body = F.regexp_replace("text", r"\n\z", "")
             lines = (decided.where(~F.col("skipped"))
                      .select("run_id", "batch_id", "file_name",
                              F.posexplode(F.split(body, "\n", -1)).alias("i", "line"))

@@ -66,3 +66,15 @@ def test_decode_rejects_positions(spark):
     assert [r.p for r in got] == [p for _, p in cases]
     assert got[0].d == float("inf") and int(got[0].n) == 42 and got[0].b is True
     assert got[10].b is False and int(got[10].n) == -7
+
+
+def test_numbers_followed_by_line_breaks_do_not_decode(spark):
+    from lodestage.functions.fields import decode_fields
+    from lodestage.sources.schemas import DeclaredSchema
+    schema = DeclaredSchema.from_descriptor(
+        '{"schema":[{"dataType":{"type":"integer","precision":5,"scale":0},"name":"n","nullable":true},'
+        '{"dataType":{"type":"double"},"name":"d","nullable":true}]}')
+    df = spark.createDataFrame([(["42\n", "1"],), (["42", "40.5\n"],), (["42", "40.5"],),
+                                (["42\r", "1"],)], "fields array<string>")
+    _, position = decode_fields(F.col("fields"), schema)
+    assert [r.p for r in df.select(position.alias("p")).collect()] == [1, 2, None, 1]

@@ -90,13 +90,16 @@ def test_pipe_loads_each_staged_batch_once(spark):
     pipe.run()
     put("r", 1, "c.csv", ["y,7,8"], 3000)
     put("r", 0, "d.csv", ["x,1.5,2"], 4000)
+    # Only one trailing CR is dropped, and an empty last line is a line.
+    put("r", 2, "e.csv", ["z,1,2", "w,3,4\r\r", ""], 5000)
     pipe.run()
     assert Counter(tuple(r) for r in pipe.table_rows().collect()) == Counter(
-        [("x", 2.0, 1.5), ('q,"1"', 4.0, 3.0), (None, 6.0, 5.0), ("y", 8.0, 7.0)])
+        [("x", 2.0, 1.5), ('q,"1"', 4.0, 3.0), (None, 6.0, 5.0), ("y", 8.0, 7.0), ("z", 2.0, 1.0)])
     audit = {r.file_name: (r.skipped, r.rows_loaded, r.rows_rejected) for r in pipe.read_audit().collect()}
     assert audit == {"a.csv": (False, 3, 2), "b.csv": (True, 0, 0), "c.csv": (False, 1, 0),
-                     "d.csv": (True, 0, 0)}
-    assert sorted(r.line_no for r in pipe.read_rejects().collect()) == [3, 4]
+                     "d.csv": (True, 0, 0), "e.csv": (False, 1, 2)}
+    assert sorted((r.file_name, r.line_no) for r in pipe.read_rejects().collect()) == [
+        ("a.csv", 3), ("a.csv", 4), ("e.csv", 2), ("e.csv", 3)]
 
 
 def test_ingest_keeps_ids_with_line_breaks_and_quotes(spark):
