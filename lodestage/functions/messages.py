@@ -27,6 +27,8 @@ NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 SCALAR_VARIANT = r"^(STRING|BOOLEAN|TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 # A parsed JSON text is an object exactly when its first non-blank character is '{'.
 OBJECT_TEXT = r"^[ \t\r\n]*\{"
+# Text after a complete object or array, which the parser would otherwise accept.
+TRAILING_TEXT = r"^[ \t\r\n]*[\[{].*[^\]} \t\r\n][ \t\r\n]*\z"
 FRACTIONAL_VARIANT = r"^(FLOAT|DOUBLE|DECIMAL\(.*\))$"
 # A "ride_id" member with a JSON number value, capturing the number as written.
 RIDE_ID_NUMBER = r'"ride_id"[ \t\r\n]*:[ \t\r\n]*(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
@@ -68,7 +70,7 @@ def with_ride_fields(df: DataFrame, text: str = "value", extra: tuple[str, ...]
     parsed = df.withColumn("_v", F.try_parse_json(F.col(text)))
     extras = [F.try_variant_get(F.col("_v"), f"$.{k}", "string").alias(k) for k in extra]
     members = parsed.select(
-        *keep, F.col("_v").isNull().alias("_not_json"),
+        *keep, (F.col("_v").isNull() | F.col(text).rlike(f"(?s){TRAILING_TEXT}")).alias("_not_json"),
         F.col(text).rlike(OBJECT_TEXT).alias("_object"),
         *[_member(F.col("_v"), k).alias(f"_{k}") for k in RIDE_FIELDS], *extras)
     keep = keep + list(extra)

@@ -198,6 +198,9 @@ def test_message_edge_cases(spark):
         ("oops", "not_json"),
         ("", "not_json"),
         ('{"ride_id":"a","latitude":1,', "not_json"),
+        ('{"ride_id":"a","latitude":1,"longitude":2} junk', "not_json"),
+        ('[1, 2] x', "not_json"),
+        ('{"ride_id":"t","latitude":1,"longitude":2} \r\n', "t,1.0,2.0"),
         ('{\n  "longitude": 2,\n  "ride_id": "p",\n  "latitude": 1\n}', "p,1.0,2.0"),
     ]
     df = spark.createDataFrame([(str(i), None, bytearray(p.encode())) for i, (p, _) in enumerate(cases)],
