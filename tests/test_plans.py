@@ -46,3 +46,30 @@ def test_ride_fields_parse_each_payload_once(spark, sf_small):
 def test_core_jobs_stay_in_the_jvm(spark, sf_small, job):
     plan = plan_text(job(spark, sf_small))
     assert not any(p in plan for p in PYTHON_NODES)
+
+
+def test_file_frequency_aggregates_partially_before_each_shuffle(spark, sf_small):
+    plan = plan_text(text_jobs.word_file_frequency(spark, sf_small))
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "partial_count" in plan and "partial_sum" in plan
+
+
+def test_numbered_lines_broadcast_the_split_offsets(spark):
+    import os
+
+    from lodestage.session import fresh_dir
+    from lodestage.sources.textfiles import read_numbered_lines
+    root = fresh_dir(spark, "plan-lines")
+    os.makedirs(root, exist_ok=True)
+    with open(f"{root}/a.txt", "w") as h:
+        h.write("x\ny\n")
+    plan = plan_text(read_numbered_lines(spark, f"{root}/*.txt", root))
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan
+
+
+def test_sketches_merge_in_two_levels(spark, sf_small):
+    plan = plan_text(text_jobs.approx_distinct_words(spark, sf_small))
+    assert "spark_partition_id" in plan.lower() or "SparkPartitionID" in plan
+    assert plan.count("HashAggregate") + plan.count("ObjectHashAggregate") + \
+        plan.count("SortAggregate") >= 4
