@@ -34,7 +34,7 @@ from lodestage.llm.tables import settle
 from lodestage.llm.wordhash import _BASE, _EXACT, _INVERSE, mix, powers, text_slices
 
 SPAN = 100
-GRAM = 24
+GRAM = 16
 #: Different parts of one anchor that are sorted in one task.
 GROUP_PARTS = 20_000
 BATCH_PARTS = 50_000
@@ -45,7 +45,7 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     begins, and how far before it the part's last and first spans start."""
     for batch in batches:
         done = 0
-        for part in text_slices(batch["text"], 1 << 21):
+        for part in text_slices(batch["text"]):
             data, n = part.data, len(part.data)
             ids = batch["doc_id"].slice(done, part.rows)
             done += part.rows
@@ -54,7 +54,7 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = np.zeros(n + 1, dtype=np.uint64)
             np.cumsum(_EXACT[data] * powers(_BASE, n), out=sums[1:])
             back = powers(_INVERSE, n)
-            grams = mix((sums[GRAM:] - sums[:-GRAM]) * back[:n - GRAM + 1])
+            grams = (sums[GRAM:] - sums[:-GRAM]) * back[:n - GRAM + 1] * np.uint64(0xD1342543DE82EF95)
             low = np.uint64(0xFFFFFFFF)
             least = (grams & ~low) | np.arange(len(grams), dtype=np.uint64)
             width, window = 1, SPAN - GRAM + 1
@@ -80,7 +80,7 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = np.searchsorted(part.offsets, first, side="right") - 1
             same = mix(whole + mix((most << 8 | fewest).astype(np.uint64)))
             yield pa.RecordBatch.from_arrays(
-                [ids.take(pa.array(rows)), pa.array(grams[anchor].view(np.int64)), pa.array(same.view(np.int64)),
+                [ids.take(pa.array(rows)), pa.array(mix(grams[anchor]).view(np.int64)), pa.array(same.view(np.int64)),
                  pa.array(((anchor - part.offsets[rows]) << 16) | most << 8 | fewest)],
                 names=["doc_id", "gram", "same", "place"])
 
@@ -193,11 +193,12 @@ def _sorted_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _later(parts: DataFrame, start: str, end: str) -> tuple[DataFrame, DataFrame]:
     """Split parts into the first of each kind of equal ones, and what the rest lose."""
-    firsts = parts.groupBy("gram", "same").agg(F.min(F.struct("doc_id", "at")).alias("first"))
-    judged = parts.join(firsts, ["gram", "same"])
-    lost = judged.where("struct(doc_id, at) > first").select("doc_id", F.expr(start).alias("start"),
-                                                           F.expr(end).alias("end"))
-    return judged.where("struct(doc_id, at) = first").drop("first"), lost
+    others = [name for name in parts.columns if name not in ("gram", "same", "doc_id")]
+    firsts = settle(parts.groupBy("gram", "same").agg(F.min(F.struct("doc_id", *others)).alias("first")), "firsts")
+    lost = (parts.join(firsts.selectExpr("gram", "same", "struct(first.doc_id, first.place) as first"), ["gram", "same"])
+            .where("struct(doc_id, place) > first")
+            .select("doc_id", F.expr(start).alias("start"), F.expr(end).alias("end")))
+    return firsts.select("gram", "first.*"), lost
 
 
 def repeated_bytes(docs: DataFrame, group_parts: int = GROUP_PARTS) -> DataFrame:
@@ -206,9 +207,9 @@ def repeated_bytes(docs: DataFrame, group_parts: int = GROUP_PARTS) -> DataFrame
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     parts = docs.mapInArrow(_anchors, PARTS)
     again = parts.groupBy("gram").count().where("count > 1").select("gram")
-    parts = settle(parts.join(again, "gram", "left_semi").withColumn("at", F.expr(AT)), "parts")
-    firsts, lost = _later(parts, f"at - ({MOST})", f"at - ({FEWEST}) + {SPAN}")
-    lost = [lost]
+    parts = settle(parts.join(again, "gram", "left_semi"), "parts")
+    firsts, equal = _later(parts, f"({AT}) - ({MOST})", f"({AT}) - ({FEWEST}) + {SPAN}")
+    lost = [equal]
 
     rivals = firsts.groupBy("gram").count().where("count > 1").select("gram")
     wanted = (firsts.join(rivals, "gram", "left_semi")
@@ -237,12 +238,12 @@ def _halved(parts: DataFrame, ranges: list[tuple[int, int]]) -> tuple[DataFrame,
         parts.withColumn("range", F.explode(spans))
         .withColumns({"far": F.expr("least(most, range.b)"), "near": F.expr("greatest(fewest, range.a)")})
         .where("near <= far")
-        .select("doc_id", "at", F.expr(f"xxhash64(gram, range.a, {cut.format('range.a', 'range.b', SPAN)})").alias("gram"),
+        .select("doc_id", F.col("at").alias("place"), F.expr(f"xxhash64(gram, range.a, {cut.format('range.a', 'range.b', SPAN)})").alias("gram"),
                 F.col("far").alias("most"), F.col("near").alias("fewest"),
                 F.expr(cut.format("far", "near", SPAN)).alias("body"))
         .withColumn("same", F.xxhash64("most", "fewest", "body")), "halves")
-    firsts, lost = _later(halves, "at - most", f"at - fewest + {SPAN}")
-    return settle(firsts.select(*BODY_NAMES), "bodies"), lost
+    firsts, lost = _later(halves, "place - most", f"place - fewest + {SPAN}")
+    return firsts.withColumnRenamed("place", "at").select(*BODY_NAMES), lost
 
 
 def _cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
