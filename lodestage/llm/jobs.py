@@ -8,7 +8,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodestage.llm.decontaminate import leaked_items
+from lodestage.llm.likelihood import train_masked_model
+from lodestage.llm.mixing import damped_weights, mix_sources
 from lodestage.llm.neardup import near_duplicates
+from lodestage.llm.neighbours import nearest_neighbours
 from lodestage.llm.quality import train_quality_model
 from lodestage.llm.repeats import without_repeats
 from lodestage.llm.tokens import token_count
@@ -56,3 +60,30 @@ def repeated_text_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     cut = without_repeats(table(spark, tables_dir, "documents"))
     return cut.select("document.doc_id", "n_bytes", "n_removed", "n_spans",
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find every benchmark item that a document contains."""
+    return leaked_items(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the ten nearest embeddings to each whose id is divisible by 100."""
+    vectors = table(spark, tables_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place every document in a mix that favours small sources over their size."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "source", F.octet_length("text").alias("n_bytes"))
+    size = F.col("n_bytes")
+    mixed = mix_sources(docs, damped_weights(docs, size), size)
+    return mixed.select("document.doc_id", "document.source", "slot", "place", "on_target")
+
+
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score how well every document reads, under a model of all documents."""
+    docs = table(spark, tables_dir, "documents")
+    model = train_masked_model(docs)
+    scored = docs.select("doc_id", model.score_column(F.col("text")).alias("scored")).select("doc_id", "scored.*")
+    return scored.withColumn("per_word", F.try_divide("log_likelihood", "n_words"))
