@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from lodestage.llm.wordhash import text_slices, words
 from lodestage.llm.wordstats import bins, word_counts
 
-CLASSES, OWN_CLASS, HIDDEN = 256, 128, 16
+CLASSES, OWN_CLASS, HIDDEN = 128, 96, 16
 #: Places of the words that a word is predicted from.
 WINDOW = (-2, -1, 1, 2)
 #: One word in so many is trained on, in every text, so training grows with the corpus.
@@ -43,20 +43,27 @@ def contexts(classes: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return around
 
 
-def log_chances(weights: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hidden values, and the logarithm of each class's probability, for each context."""
+def _logits(weights: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hidden values and the network's output for each context.  Outputs stay small
+    enough for exp, as hidden values lie between -1 and 1."""
     inputs, outputs, bias = _unpack(weights)
     hidden = np.tanh(sum(table[seen] for table, seen in zip(inputs, around)))
-    logits = hidden @ outputs + bias
-    logits -= logits.max(axis=1, keepdims=True)
-    return hidden, logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+    return hidden, hidden @ outputs + bias
+
+
+def log_chances(weights: np.ndarray, around: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """The logarithm of each target class's probability in its context."""
+    _, logits = _logits(weights, around)
+    chosen = logits[np.arange(len(targets)), targets]
+    return chosen - np.log(np.exp(logits, out=logits).sum(axis=1))
 
 
 def _descend(weights: np.ndarray, around: np.ndarray, targets: np.ndarray) -> None:
     """One step of gradient descent on a batch, in place."""
     inputs, outputs, bias = _unpack(weights)
-    hidden, slope = log_chances(weights, around)
-    slope = np.exp(slope)
+    hidden, slope = _logits(weights, around)
+    np.exp(slope, out=slope)
+    slope /= slope.sum(axis=1, keepdims=True)
     slope[np.arange(len(targets)), targets] -= 1
     slope *= STEP / len(targets)
     back = slope @ outputs.T * (1 - hidden ** 2)
@@ -84,9 +91,7 @@ class MaskedModel:
                 classes = self.classes[at]
                 around, logs = contexts(classes, rows), self.shares[at].astype(np.float64)
                 for k in range(0, len(at), 2048):
-                    chosen = classes[k:k + 2048]
-                    _, chances = log_chances(self.weights, around[:, k:k + 2048])
-                    logs[k:k + 2048] += chances[np.arange(len(chosen)), chosen]
+                    logs[k:k + 2048] += log_chances(self.weights, around[:, k:k + 2048], classes[k:k + 2048])
                 counts.append(found.counts)
                 sums.append(np.bincount(rows, weights=logs, minlength=part.rows))
             return pa.StructArray.from_arrays([pa.array(np.concatenate(counts)), pa.array(np.concatenate(sums))],

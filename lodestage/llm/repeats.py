@@ -21,7 +21,6 @@ that can matter are sorted, next to those that they can match:
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from functools import reduce
 
@@ -260,24 +259,25 @@ def _cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
             removed += max(0, end - cut)
             cut = max(cut, end)
         pieces.append(text[cut:])
-        out.append({"n_bytes": len(text), "n_removed": removed, "n_spans": runs, "kept": b"".join(pieces)})
+        out.append({"n_bytes": len(text), "n_removed": removed, "n_spans": runs, "kept": b"".join(pieces),
+                    "kept_text": "".join(piece.decode("utf-8", "ignore") for piece in pieces)})
     return pa.array(out, pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()),
-                                    ("n_spans", pa.int64()), ("kept", pa.binary())]))
+                                    ("n_spans", pa.int64()), ("kept", pa.binary()), ("kept_text", pa.string())]))
 
 
 def without_repeats(docs: DataFrame, group_parts: int = GROUP_PARTS) -> DataFrame:
     """Take from every text the bytes that repeat a SPAN of earlier text.
 
     Returns one row per row of ``docs``: ``document`` holds its columns, and beside it
-    stand n_bytes, n_removed, n_spans (runs of removed bytes) and ``kept``, the bytes
-    left.  They may begin or end within a character.  Null texts read as empty, texts
+    stand n_bytes, n_removed, n_spans (runs of removed bytes), ``kept``, the bytes left,
+    and ``kept_text``, which leaves out characters of which only a part is left.  Null texts read as empty, texts
     shorter than a span stay whole, and so do rows with a null doc_id, which are not
     compared.  Rows that repeat a document's doc_id and text are not earlier than it.
     """
     lost = (repeated_bytes(docs, group_parts).groupBy("doc_id")
             .agg(F.collect_list(F.expr("shiftleft(start, 32) | end")).alias("ranges")))
     whole = docs.select(F.struct("*").alias("document"))
-    cut = F.arrow_udf(_cut, "n_bytes long, n_removed long, n_spans long, kept binary")
+    cut = F.arrow_udf(_cut, "n_bytes long, n_removed long, n_spans long, kept binary, kept_text string")
     return (whole.join(lost, F.col("document.doc_id") == lost.doc_id, "left")
             .select("document", cut(F.col("document.text"), F.col("ranges")).alias("cut"))
             .select("document", "cut.*"))
