@@ -27,8 +27,6 @@ NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 SCALAR_VARIANT = r"^(STRING|BOOLEAN|TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 # A parsed JSON text is an object exactly when its first non-blank character is '{'.
 OBJECT_TEXT = r"^[ \t\r\n]*\{"
-# Text after a complete object or array, which the parser would otherwise accept.
-TRAILING_TEXT = r"^[ \t\r\n]*[\[{].*[^\]} \t\r\n][ \t\r\n]*\z"
 FRACTIONAL_VARIANT = r"^(FLOAT|DOUBLE|DECIMAL\(.*\))$"
 # A "ride_id" member with a JSON number value, capturing the number as written.
 RIDE_ID_NUMBER = r'"ride_id"[ \t\r\n]*:[ \t\r\n]*(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
@@ -51,6 +49,20 @@ def payload_text(data: Column) -> Column:
     return F.make_valid_utf8(data.cast("string"))
 
 
+def _parse(df: DataFrame, text: str) -> DataFrame:
+    """Add ``_v``, the one JSON value that a text holds; NULL if it holds anything else.
+
+    Spark's parser stops after the first complete value, so the text is parsed as the
+    first of two elements, and the second must follow it.  Of repeated keys the last
+    counts; Spark reads that setting from the session.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    both = df.withColumn("_both", F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(',"end"]'))))
+    at = lambda k, kind: F.try_variant_get(F.col("_both"), f"$[{k}]", kind)
+    alone = (at(1, "string") == "end") & at(2, "variant").isNull()
+    return both.select(*df.columns, F.when(alone, at(0, "variant")).alias("_v"))
+
+
 def _member(v: Column, key: str) -> Column:
     return F.try_variant_get(v, f"$.{key}", "variant")
 
@@ -67,10 +79,10 @@ def with_ride_fields(df: DataFrame, text: str = "value", extra: tuple[str, ...]
     (else NULL), read from the same parse.
     """
     keep = df.columns
-    parsed = df.withColumn("_v", F.try_parse_json(F.col(text)))
+    parsed = _parse(df, text)
     extras = [F.try_variant_get(F.col("_v"), f"$.{k}", "string").alias(k) for k in extra]
     members = parsed.select(
-        *keep, (F.col("_v").isNull() | F.col(text).rlike(f"(?s){TRAILING_TEXT}")).alias("_not_json"),
+        *keep, F.col("_v").isNull().alias("_not_json"),
         F.col(text).rlike(OBJECT_TEXT).alias("_object"),
         *[_member(F.col("_v"), k).alias(f"_{k}") for k in RIDE_FIELDS], *extras)
     keep = keep + list(extra)
@@ -91,7 +103,9 @@ def with_ride_fields(df: DataFrame, text: str = "value", extra: tuple[str, ...]
                       & coordinate_ok("longitude")), F.lit("bad_type")))
     decided = typed.withColumn("reason", reason)
     valid = F.col("reason").isNull()
-    written = F.when(F.col("_ride_id_type").rlike(FRACTIONAL_VARIANT),
+    # The parser reads -0 as 0 too.
+    written = F.when(F.col("_ride_id_type").rlike(FRACTIONAL_VARIANT)
+                     | ((F.col("_ride_id_type") != "STRING") & (F.col("_ride_id_text") == "0")),
                      F.coalesce(_number_as_written(F.col(text), F.col("_ride_id")),
                                 F.col("_ride_id_text"))).otherwise(F.col("_ride_id_text"))
     return decided.select(
@@ -105,7 +119,7 @@ def with_ride_fields(df: DataFrame, text: str = "value", extra: tuple[str, ...]
 def with_string_member(df: DataFrame, key: str, out: str, text: str = "value") -> DataFrame:
     """Add the text of a top-level string member of a JSON object (else NULL)."""
     keep = df.columns
-    parsed = df.withColumn("_v", F.try_parse_json(F.col(text)))
+    parsed = _parse(df, text)
     member = parsed.select(*keep, F.col(text).rlike(OBJECT_TEXT).alias("_object"),
                            _member(F.col("_v"), key).alias("_m"))
     return member.select(*keep, F.when(

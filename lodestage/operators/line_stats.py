@@ -7,6 +7,7 @@ characters at or below U+0020.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -79,7 +80,12 @@ class LineMetrics:
     def get(self) -> dict:
         """Block until the observed pass has run; then lines read, blank lines and
         the length distribution (count, sum, min, max, mean)."""
-        m = dict(self._observation.get)
+        try:
+            m = dict(self._observation.get)
+        except Py4JJavaError as err:  # Spark reports nothing for a plan that it knows to be empty
+            if "AssertionError" not in str(err):
+                raise
+            m = {"n_lines": 0, "blank_lines": 0, "len_sum": 0, "len_min": None, "len_max": None}
         n = m.get("n_lines") or 0
         m["len_mean"] = (m["len_sum"] / n) if n else None
         return m

@@ -2,7 +2,7 @@
 
 A mapper is preferably written with column expressions: it then runs inside
 Spark's generated code, in batch and streaming plans alike.  A function that
-can only be written in Python runs through Arrow batches (``mapInPandas``),
+can only be written in Python runs through Arrow batches (``mapInArrow``),
 never row by row through a Python UDF.
 
 * one-to-one, expressions:  ``map_records(df, lambda r: {"n": r.number_column})``
@@ -15,10 +15,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType, _parse_datatype_string
 
 
 class Fields:
@@ -63,33 +64,27 @@ def flat_map_column(df: DataFrame, fn: Callable[[Column], Column], col: str,
 
 def map_python(df: DataFrame, fn: Callable[[dict], dict], schema: StructType | str) -> DataFrame:
     """Apply an opaque Python record function (dict -> dict), in Arrow batches."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = [fn(r) for r in batch.to_dict("records")]
-            yield pd.DataFrame.from_records(rows, columns=_names(schema))
-
-    return df.mapInPandas(run, schema)
+    return _in_batches(df, lambda record: [fn(record)], schema)
 
 
 def flat_map_python(df: DataFrame, fn: Callable[[Any], Iterable], col: str,
                     keys: Sequence[str], schema: StructType | str) -> DataFrame:
     """Apply an opaque Python generator to ``col``: rows of keys, index, element."""
-    names = _names(schema)
+    names = _struct(schema).fieldNames()
+    return _in_batches(df.select(*keys, col), lambda record: [
+        dict(zip(names, [*(record[k] for k in keys), i, piece])) for i, piece in enumerate(fn(record[col]))], schema)
+
+
+def _in_batches(df: DataFrame, fn: Callable[[dict], Iterable[dict]], schema: StructType | str) -> DataFrame:
+    struct = _struct(schema)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrow = to_arrow_schema(struct)
         for batch in batches:
-            out = []
-            for rec in batch.to_dict("records"):
-                base = [rec[k] for k in keys]
-                for i, piece in enumerate(fn(rec[col])):
-                    out.append(base + [i, piece])
-            yield pd.DataFrame.from_records(out, columns=names)
+            yield pa.RecordBatch.from_pylist([row for record in batch.to_pylist() for row in fn(record)], arrow)
 
-    return df.select(*keys, col).mapInPandas(run, schema)
+    return df.mapInArrow(run, struct)
 
 
-def _names(schema: StructType | str) -> list[str]:
-    if isinstance(schema, StructType):
-        return schema.fieldNames()
-    return [part.strip().split()[0] for part in schema.split(",")]
+def _struct(schema: StructType | str) -> StructType:
+    return schema if isinstance(schema, StructType) else _parse_datatype_string(schema)

@@ -52,7 +52,9 @@ def frequent_items(df: DataFrame, col: str, eps: float = 0.0005) -> DataFrame:
     if not 0 < eps < 1:
         raise ValueError("eps must lie in (0, 1)")
     k = math.ceil(1 / eps)
-    tracked = min(1_000_000, math.ceil(16 / eps))
+    tracked = math.ceil(16 / eps)
+    if tracked > 1_000_000:
+        raise ValueError("eps below 0.000016 needs more items than a sketch can track")
     partial = df.groupBy(_task_group()).agg(
         F.expr(f"approx_top_k_accumulate({col}, {tracked})").alias("sketch"),
         F.count(F.lit(1)).alias("n"))

@@ -104,7 +104,7 @@ def word_counts_unload_export(spark: SparkSession, tables_dir: str) -> DataFrame
                 .select("file_name", "row_no", "failed"), f"{out}/rejects")
     lines = decoded.where(F.col("failed").isNull()).select(count_line("word", "count").alias("value"))
     lines.write.text(f"{out}/lines")
-    return spark.read.text(f"{out}/lines").withColumnRenamed("value", "line")
+    return lines.withColumnRenamed("value", "line")  # a word may hold a line break
 
 
 def ride_points_unload(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -190,7 +190,8 @@ def typed_records_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = fresh_warehouse(spark, "typed-load")
     result = wh.load(typed_records(spark, tables_dir), TYPED_TABLE, mode="truncate",
                      create="if_needed", schema=schema, strict=False)
-    write_stage(result.rejects, f"{result.stage_path}/rejects-table")
+    wh.load(result.rejects, f"{TYPED_TABLE}_rejects",
+            schema=DeclaredSchema.from_struct(result.rejects.schema).relaxed())
     return wh.read(TYPED_TABLE)
 
 

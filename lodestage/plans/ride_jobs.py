@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestage.functions.messages import rows_where, with_string_member
+from lodestage.functions.messages import payload_text, rows_where, with_string_member
 from lodestage.functions.render import (carries_unquoted, double_text, quoted_csv_field,
                                         unquoted_csv_line)
 from lodestage.operators.sketches import quantiles
 from lodestage.operators.words import count_per_element as count_elements
 from lodestage.plans.record_jobs import RIDE_POINTS_TABLE, fresh_warehouse
-from lodestage.session import fresh_dir, spread_small
+from lodestage.session import fresh_dir
 from lodestage.sources.messages import (parse_rides, read_message_stream, read_messages,
                                         with_text)
 from lodestage.sources.schemas import declared_schema, read_declared
@@ -28,7 +28,7 @@ def messages_path(tables_dir: str) -> str:
 
 
 def ride_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread_small(read_messages(spark, messages_path(tables_dir)))
+    return read_messages(spark, messages_path(tables_dir))
 
 
 RIDE_COLUMNS = ("msg_id", "ride_id", "latitude", "longitude")
@@ -79,16 +79,20 @@ def stream_quoted_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
 def count_per_element(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(element, count): exact count of each ride_status value (NULL when the
     payload is not an object holding a string ride_status)."""
-    text = with_text(ride_messages(spark, tables_dir)).select("value")
-    elements = with_string_member(text, "ride_status", "element").select("element")
+    messages = ride_messages(spark, tables_dir)
+    text = messages.select(payload_text(F.col("data")).alias("value"),
+                           F.is_valid_utf8(F.col("data").cast("string")).alias("readable"))
+    elements = with_string_member(text, "ride_status", "element").select(
+        F.when(F.col("readable"), F.col("element")).alias("element"))
     return count_elements(elements, "element")
 
 
 def ride_rejects_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(reason, n_messages, first_publish, last_publish): the quarantine in
     summary, one row per reason over distinct invalid messages."""
-    parsed = parse_rides(ride_messages(spark, tables_dir).dropDuplicates(["msg_id"]))
-    bad = rows_where(parsed.select("publish_time", "reason"), F.col("reason").isNotNull())
+    parsed = parse_rides(ride_messages(spark, tables_dir))
+    bad = rows_where(parsed.select("msg_id", "publish_time", "reason"),
+                     F.col("reason").isNotNull()).dropDuplicates(["msg_id"])
     return bad.groupBy("reason").agg(F.count(F.lit(1)).alias("n_messages"),
                                      F.min("publish_time").alias("first_publish"),
                                      F.max("publish_time").alias("last_publish"))
@@ -99,10 +103,9 @@ def ride_event_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFram
     delay from a ride position's event time (its ``timestamp`` member) to the
     broker's publish time, over valid distinct messages with a readable event
     time; p = 1.0 gives the exact largest delay."""
-    messages = ride_messages(spark, tables_dir).dropDuplicates(["msg_id"])
-    parsed = parse_rides(messages, extra=("timestamp",))
-    valid = rows_where(parsed.select("publish_time", "timestamp", "reason"),
-                       F.col("reason").isNull())
+    parsed = parse_rides(ride_messages(spark, tables_dir), extra=("timestamp",))
+    valid = rows_where(parsed.select("msg_id", "publish_time", "timestamp", "reason"),
+                       F.col("reason").isNull()).dropDuplicates(["msg_id"])
     # Unreadable event times give NULL delays, which the aggregates skip.
     delays = valid.select(
         ((F.unix_micros("publish_time") - F.unix_micros(F.try_to_timestamp("timestamp")))
@@ -118,7 +121,7 @@ def ride_event_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFram
 def _ingest(spark: SparkSession, tables_dir: str, purpose: str, **options) -> RideIngest:
     schema = declared_schema(read_declared(spark, tables_dir), RIDE_POINTS_TABLE)
     return RideIngest(spark, fresh_warehouse(spark, purpose), RIDE_POINTS_TABLE, schema,
-                      fresh_dir(spark, purpose), **options)
+                      fresh_dir(spark, purpose), **{"max_rows_per_file": 100} | options)
 
 
 def ride_stream_ingest(spark: SparkSession, tables_dir: str,
@@ -158,7 +161,7 @@ def stream_shards(spark: SparkSession, tables_dir: str, shards: int = 4) -> Data
     """(shard, n_rows): rows staged through each of ``shards`` parallel writers."""
     ingest = _ingest(spark, tables_dir, "shards", shards=shards, max_rows_per_file=100)
     ingest.run(messages_path(tables_dir), 1.0)
-    staged = spark.read.text(ingest.stage).select(F.col("shard").cast("int").alias("shard"))
+    staged = ingest.read_staged().select(F.col("shard").cast("int").alias("shard"))
     return staged.groupBy("shard").agg(F.count(F.lit(1)).alias("n_rows"))
 
 

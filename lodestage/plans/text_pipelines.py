@@ -22,13 +22,17 @@ from lodestage.sources.textfiles import read_lines, write_lines
 log = logging.getLogger("lodestage")
 
 
+METRICS = ("n_lines bigint, blank_lines bigint, len_sum bigint, len_min bigint, len_max bigint, "
+           "len_mean double")
+
+
 def report_metrics(metrics: LineMetrics, folder: str, spark: SparkSession) -> dict:
     """Log the side metrics once and store them as JSON in ``folder``."""
     m = metrics.get()
     log.info("lines read %s, blank lines %s, line length count %s sum %s min %s max %s mean %s",
              m["n_lines"], m["blank_lines"], m["n_lines"], m["len_sum"], m["len_min"],
              m["len_max"], m["len_mean"])
-    spark.createDataFrame([m]).coalesce(1).write.json(folder)
+    spark.createDataFrame([m], METRICS).coalesce(1).write.json(folder)
     return m
 
 
@@ -99,7 +103,7 @@ def text_sink(spark: SparkSession, tables_dir: str, files: int = 4) -> DataFrame
     under a fresh prefix, in several files, and read back."""
     lines = corpus_lines(spark, tables_dir).where(~F.col("line").rlike("[\r\n]")).select("line")
     out = fresh_dir(spark, "text-sink")
-    write_lines(lines, out, min_files=files)
+    write_lines(lines, out, files=files)
     return read_lines(spark, out)
 
 
@@ -117,5 +121,6 @@ def legacy_word_counts_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = fresh_warehouse(spark, "legacy-counts")
     result = wh.load(counts, LEGACY_COUNTS_TABLE, mode="truncate", create="if_needed",
                      schema=schema, strict=False)
-    write_stage(result.rejects, f"{result.stage_path}/rejects-table")
+    wh.load(result.rejects, f"{LEGACY_COUNTS_TABLE}_rejects",
+            schema=DeclaredSchema.from_struct(result.rejects.schema).relaxed())
     return wh.read(LEGACY_COUNTS_TABLE)

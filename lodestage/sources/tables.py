@@ -30,8 +30,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DataType, StringType, StructField, StructType
 
+from lodestage.functions.fields import decode_value
 from lodestage.operators.mappers import map_records
 from lodestage.sources.schemas import DeclaredColumn, DeclaredSchema
 from lodestage.sources.stage import read_stage, write_stage
@@ -78,6 +79,18 @@ def violations(schema: DeclaredSchema) -> Column:
     return out
 
 
+def _unchanged(source: Column, kind: DataType, column: DeclaredColumn) -> Column:
+    """``source`` in the column's type, or NULL if that would change the value.  Texts
+    are decoded by the rules for unloaded fields."""
+    if column.kind == "text" or kind == column.value_type:
+        return source.try_cast(column.value_type)
+    if isinstance(kind, StringType) and column.kind in ("integer", "bigint", "boolean", "double"):
+        value, ok = decode_value(source, column)
+        return F.when(ok, value)
+    value = source.try_cast(column.value_type)
+    return F.when(value.try_cast(kind) == source, value)
+
+
 class Warehouse:
     """Catalog tables under one storage root, addressed by logical names."""
 
@@ -162,8 +175,8 @@ class Warehouse:
 
     # -- loading ----------------------------------------------------------------
     def conform(self, df: DataFrame, schema: DeclaredSchema, by_position: bool = False) -> DataFrame:
-        """Target columns in declared order, cast to their types, plus each
-        column's value before the cast as ``src__<name>``."""
+        """Target columns in declared order and type, NULL where a value does not
+        fit, plus each column's value before as ``src__<name>``."""
         if by_position:
             if len(df.columns) != len(schema.columns):
                 raise SchemaViolation(
@@ -174,7 +187,8 @@ class Warehouse:
             if missing:
                 raise SchemaViolation(f"columns missing from the rows: {missing}")
             sources = [F.col(f"`{c}`") for c in schema.names]
-        typed = [src.try_cast(c.value_type).alias(c.name) for src, c in zip(sources, schema.columns)]
+        kinds = [df.select(src).schema[0].dataType for src in sources]
+        typed = [_unchanged(src, kind, c).alias(c.name) for src, kind, c in zip(sources, kinds, schema.columns)]
         raw = [src.alias(f"src__{c.name}") for src, c in zip(sources, schema.columns)]
         return df.select(*typed, *raw)
 
@@ -204,9 +218,11 @@ class Warehouse:
         target_schema = schema if schema is not None else self.schema_of(name)
         if schema is not None and self.exists(name):
             existing = self.schema_of(name)
-            if [n for n in existing.names if n in schema.names] != schema.names:
-                raise SchemaViolation(f"table {name} has columns {existing.names}, "
-                                      f"declared {schema.names}")
+            declared = [(c.name, c.data_type.replace(" ", ""), c.nullable) for c in schema.columns]
+            held = [(c.name, c.data_type.replace(" ", ""), c.nullable) for c in existing.columns
+                    if c.name in schema.names]
+            if held != declared:
+                raise SchemaViolation(f"table {name} has columns {held}, declared {declared}")
 
         load_id = uuid.uuid4().hex[:12]
         stage = f"{stage_root or self.root + '/_stage'}/{self._parts(name)[1]}/load-{load_id}"
@@ -224,7 +240,8 @@ class Warehouse:
             # Counted while staging: whether any row is valid decides below
             # whether the valid rows' folder exists to become table data.
             valid_rows = Observation(f"valid_rows_{load_id}")
-            payload = checked.select(*names, F.col("_violation").alias("failed_column__"),
+            originals = [F.when(F.col("_violation").isNotNull(), F.col(f"src__{n}")).alias(f"src__{n}") for n in names]
+            payload = checked.select(*names, *originals, F.col("_violation").alias("failed_column__"),
                                      F.col("_violation").isNull().alias("valid__"))
             payload = payload.observe(valid_rows, F.count_if("valid__").alias("n"))
             write_stage(payload, f"{stage}/rows", stage_format, partition_by=["valid__"])
@@ -232,12 +249,13 @@ class Warehouse:
         if strict:
             staged = read_stage(self.spark, f"{stage}/rows", staged_schema, stage_format)
         else:
-            full = StructType(staged_schema.fields + [StructField("failed_column__", StringType()),
+            sources = [StructField(f"src__{n}", conformed.schema[f"src__{n}"].dataType) for n in names]
+            full = StructType(staged_schema.fields + sources + [StructField("failed_column__", StringType()),
                                                       StructField("valid__", BooleanType())])
             everything = read_stage(self.spark, f"{stage}/rows", full, stage_format)
             staged = everything.where(F.col("valid__")).select(*names)
             rejects = everything.where(~F.col("valid__")).select(
-                *names, F.col("failed_column__").alias("failed_column"))
+                *(F.col(f"src__{n}").alias(n) for n in names), F.col("failed_column__").alias("failed_column"))
 
         if not self.exists(name):
             self.create(name, target_schema)

@@ -2,25 +2,21 @@
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lodestage.session import num_partitions, shared_dir
+from lodestage.session import shared_dir
 
 
-def write_lines(df: DataFrame, path: str, line: str = "line", min_files: int | None = None) -> str:
+def write_lines(df: DataFrame, path: str, line: str = "line", files: int | None = None) -> str:
     """Write one LF-terminated UTF-8 line per row under ``path``.
 
-    The output is a folder of part files, unordered.  ``min_files`` spreads
-    the rows over at least that many files when the input has fewer
-    partitions; otherwise the existing partitioning is kept (no shuffle).
+    The output is a folder of part files, unordered; ``files`` sets how many, and
+    otherwise each partition gives one (no shuffle).
     """
     out = df.select(F.col(line).alias("value"))
-    parts = num_partitions(out)
-    if min_files and (parts is None or parts < min_files):
-        out = out.repartition(min_files)
+    if files:
+        out = out.repartition(files)
     out.write.mode("errorifexists").option("lineSep", "\n").text(path)
     return path
 
@@ -33,14 +29,16 @@ def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
     return spark.read.text(pattern).withColumnRenamed("value", "line")
 
 
-# Largest number of file splits whose offsets are broadcast to the tasks that
-# number the lines (a few hundred bytes each); beyond it the offsets are
-# joined by a shuffle instead.
-MAX_BROADCAST_SPLITS = 2_000_000
+SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+
+
+def plain_path(uri: Column) -> Column:
+    """The path of a file's URI as Spark reports it, decoded, without scheme and host."""
+    return F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), SCHEME, "")
 
 
-def read_numbered_lines(spark: SparkSession, pattern: str, root: str,
-                        recursive: bool = False) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, pattern: str | list[str], root: str,
+                        recursive: bool = False, line_sep: str | None = None) -> DataFrame:
     """(path, line_no, line) for every line of the files matched by ``pattern``.
 
     ``path`` is the file's path below ``root`` (with a leading '/'), and
@@ -51,7 +49,9 @@ def read_numbered_lines(spark: SparkSession, pattern: str, root: str,
     line counts, so no file is ever funneled through one task.  The lines are
     read twice: once to count each split's lines, once to number them.
     """
-    reader = spark.read.option("recursiveFileLookup", "true") if recursive else spark.read
+    reader = spark.read.option("recursiveFileLookup", str(recursive).lower())
+    if line_sep:
+        reader = reader.option("lineSep", line_sep)
     raw = reader.text(pattern).select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("file"),
@@ -63,15 +63,12 @@ def read_numbered_lines(spark: SparkSession, pattern: str, root: str,
                              .rowsBetween(Window.unboundedPreceding, -1))
     offsets = splits.select("file", "block", "first_seq",
                             F.coalesce(before, F.lit(0)).alias("offset"))
-    # The offsets have one row per split.  They are saved to the shared
-    # checkpoint folder (one pass over the lines), counted, and broadcast when
-    # small enough, which keeps the lines where they were read.
+    # One row per split, saved to the shared checkpoint folder so that the lines are
+    # counted once and Spark knows the size when it chooses how to join.
     shared_dir(spark)
     offsets = offsets.checkpoint(eager=True)
-    if offsets.count() <= MAX_BROADCAST_SPLITS:
-        offsets = F.broadcast(offsets)
     numbered = raw.join(offsets, ["file", "block"]).select(
         "file", (F.col("offset") + F.col("seq") - F.col("first_seq") + 1).alias("line_no"), "line")
-    prefix = root.rstrip("/")
-    rel = F.regexp_replace(F.col("file"), r"^(file:)?/*" + re.escape(prefix.lstrip("/")), "")
-    return numbered.select(rel.alias("path"), F.col("line_no").cast("bigint"), "line")
+    below = F.char_length(F.regexp_replace(F.lit(root.rstrip("/")), SCHEME, "")) + 1
+    return numbered.select(F.substr(plain_path(F.col("file")), below).alias("path"),
+                           F.col("line_no").cast("bigint"), "line")

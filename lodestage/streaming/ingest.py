@@ -80,11 +80,13 @@ class RideIngest:
     root: str
     quoted: bool = True
     shards: int | None = None
-    max_rows_per_file: int = 100
+    max_rows_per_file: int = 1_000_000
     side_outputs: frozenset = field(default_factory=frozenset)
     dedup_watermark: str | None = None
     mapper: object = None
     stage: str | None = None
+    # Whether an invalid message stops the stream, before any of its micro-batch loads.
+    strict: bool = False
 
     def __post_init__(self) -> None:
         self.root = self.root.rstrip("/")
@@ -140,6 +142,10 @@ class RideIngest:
             totals, F.count(F.lit(1)).alias("messages"),
             F.count_if(F.col("reason").isNull()).alias("valid")).persist()
         try:
+            if self.strict:
+                first = parsed.where(F.col("reason").isNotNull()).select("msg_id", "reason").first()
+                if first is not None:
+                    raise ValueError(f"message {first.msg_id} is invalid: {first.reason}")
             self.stage_batch(parsed, batch_id)
             self.load_batch(batch_id)
             self.write_rejects(parsed, batch_id)

@@ -1,12 +1,12 @@
 """Continuous loading of staged CSV ride files into a table (a "pipe").
 
-Staged files sit under ``<stage>/run_id=<R>/batch_id=<B>/<file>``, one file per
+Staged files sit under ``<stage>/run_id=<R>/batch_id=<B>/``, one or more for each
 flush of a streaming run.  A file stream source picks new files up in the
 order they were written; each micro-batch:
 
 * decides which files load: a (run, batch) staged twice is a replay, and only
-  its earliest file (ties: smallest file name) loads -- against the ledger of
-  (run, batch) pairs loaded by earlier micro-batches and among the files of
+  the files of its earliest write (ties: smallest file name) load -- the write
+  in the ledger of earlier micro-batches, or else the first among the files of
   this one;
 * splits every line into fields (commas separate, except inside a field
   wrapped in double quotes, where '""' is a quote; a trailing CR is dropped);
@@ -25,12 +25,14 @@ once across restarts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestage.functions.fields import DECIMAL_NUMBER
 from lodestage.sources.schemas import DeclaredColumn, DeclaredSchema
 from lodestage.sources.tables import Warehouse
+from lodestage.sources.textfiles import read_numbered_lines
 
 BATCH_COLUMN = "pipe_batch"
 AUDIT_SCHEMA = DeclaredSchema((
@@ -39,8 +41,11 @@ AUDIT_SCHEMA = DeclaredSchema((
     DeclaredColumn("rows_loaded", "bigint", True), DeclaredColumn("rows_rejected", "bigint", True)))
 # One field with the comma before it; the line gets a leading comma so that
 # every field, the first and empty ones included, is a non-empty match.
-CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
-STAGE_PATH = r"run_id=([^/]*)/batch_id=([0-9]+)/([^/]+)$"
+CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
+STAGE_PATH = r"run_id=([^/]*)/batch_id=([0-9]+)/(?:.*/)?([^/]+)$"
+# Files of one write by Spark share the id in their names; any other file is a write of its own.
+SPARK_WRITE = r"^part-[0-9]+-([0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})"
+FILES_PER_BATCH = 10_000
 
 
 def unwrap(field) -> F.Column:
@@ -85,13 +90,12 @@ class PipeLoad:
                                  "continuous load needs it to replace a replayed micro-batch")
 
     def files(self) -> DataFrame:
-        """Staged files as a stream: one row per file with its text."""
+        """Staged files as a stream: one row per file, without its content."""
         return (self.spark.readStream.format("binaryFile")
                 .schema("path string, modificationTime timestamp, length bigint, content binary")
-                .load(f"{self.stage}/*/*/*")
-                .select(F.make_valid_utf8(F.col("content").cast("string")).alias("text"),
-                        F.col("path").alias("file_path"),
-                        F.col("modificationTime").alias("modified")))
+                .option("recursiveFileLookup", "true").option("maxFilesPerTrigger", FILES_PER_BATCH)
+                .load(self.stage)
+                .select(F.col("path").alias("file_path"), F.col("modificationTime").alias("modified")))
 
     def run(self) -> None:
         q = (self.files().writeStream.foreachBatch(self.process_batch)
@@ -102,39 +106,44 @@ class PipeLoad:
             raise q.exception()
 
     def _ledger_before(self, batch_id: int) -> DataFrame:
-        schema = f"run_id string, batch_id bigint, file_name string, {BATCH_COLUMN} bigint"
+        """(run_id, batch_id, loaded): the write that earlier micro-batches loaded."""
+        schema = f"run_id string, batch_id bigint, write_id string, {BATCH_COLUMN} bigint"
         try:
             ledger = self.spark.read.schema(schema).parquet(self.ledger)
-        except Exception:
-            return self.spark.createDataFrame([], schema)
-        return ledger.where(F.col(BATCH_COLUMN) < batch_id)
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            ledger = self.spark.createDataFrame([], schema)
+        return (ledger.where(F.col(BATCH_COLUMN) < batch_id)
+                .groupBy("run_id", "batch_id").agg(F.min("write_id").alias("loaded")))
 
     def process_batch(self, files: DataFrame, batch_id: int) -> None:
         tag = f"{batch_id:012d}"
-        located = files.select(
-            F.regexp_extract("file_path", STAGE_PATH, 1).alias("run_id"),
-            F.regexp_extract("file_path", STAGE_PATH, 2).cast("bigint").alias("batch_id"),
-            F.regexp_extract("file_path", STAGE_PATH, 3).alias("file_name"),
-            "modified", "text")
-        first = F.row_number().over(Window.partitionBy("run_id", "batch_id")
-                                    .orderBy("modified", "file_name"))
-        earlier = self._ledger_before(batch_id).select("run_id", "batch_id").distinct() \
-            .withColumn("loaded_before", F.lit(True))
-        decided = (located.withColumn("first", first == 1)
-                   .join(earlier, ["run_id", "batch_id"], "left")
-                   .withColumn("skipped", ~F.col("first") | F.col("loaded_before").isNotNull())
-                   .drop("first", "loaded_before")).persist()
+        place = [F.regexp_extract("file_path", STAGE_PATH, k) for k in (1, 2, 3)]
+        located = (files.where(F.col("file_path").rlike(STAGE_PATH))
+                   .select(place[0].alias("run_id"), place[1].cast("bigint").alias("batch_id"),
+                           place[2].alias("file_name"), "file_path", "modified")
+                   .withColumn("write_id", F.coalesce(F.nullif(F.regexp_extract("file_name", SPARK_WRITE, 1), F.lit("")),
+                                                      F.col("file_name"))))
+        first = located.groupBy("run_id", "batch_id").agg(
+            F.min(F.struct("modified", "file_name", "write_id")).alias("first"))
+        decided = (located.join(first, ["run_id", "batch_id"])
+                   .join(self._ledger_before(batch_id), ["run_id", "batch_id"], "left")
+                   .withColumn("skipped", F.col("write_id") != F.coalesce("loaded", "first.write_id"))
+                   .drop("first", "loaded")).persist()
         try:
-            # Drop the one LF that ends the last line (\z: Java's $ would also
-            # match before it and eat an empty last line).
-            body = F.regexp_replace("text", r"\n\z", "")
-            lines = (decided.where(~F.col("skipped"))
-                     .select("run_id", "batch_id", "file_name",
-                             F.posexplode(F.split(body, "\n", -1)).alias("i", "line"))
-                     .where(F.col("line").isNotNull())
-                     .select("run_id", "batch_id", "file_name",
-                             (F.col("i") + 1).cast("int").alias("line_no"), "line",
-                             parse_stage_line(F.col("line")).alias("p"))).persist()
+            # One path per file, FILES_PER_BATCH at most.
+            paths = [row.file_path for row in decided.where(~F.col("skipped")).select("file_path").collect()]
+            if paths:
+                read = read_numbered_lines(self.spark, paths, self.stage, line_sep="\n")
+            else:
+                read = self.spark.createDataFrame([], "path string, line_no bigint, line string")
+            line = F.make_valid_utf8("line")
+            lines = read.select(F.regexp_extract("path", STAGE_PATH, 1).alias("run_id"),
+                                F.regexp_extract("path", STAGE_PATH, 2).cast("bigint").alias("batch_id"),
+                                F.regexp_extract("path", STAGE_PATH, 3).alias("file_name"),
+                                F.col("line_no").cast("int").alias("line_no"), line.alias("line"),
+                                parse_stage_line(line).alias("p")).persist()
             try:
                 good = lines.where("p.ok").select("p.ride_id", "p.long", "p.lat")
                 self.warehouse.overwrite_partition(
@@ -156,7 +165,7 @@ class PipeLoad:
                     self.warehouse.overwrite_partition(
                         loaded.select(*[loaded[c].cast(declared.column(c).value_type).alias(c)
                                         for c in declared.names]), name, BATCH_COLUMN, tag)
-                (decided.where(~F.col("skipped")).select("run_id", "batch_id", "file_name")
+                (decided.where(~F.col("skipped")).select("run_id", "batch_id", "write_id").distinct()
                  .write.mode("overwrite").parquet(f"{self.ledger}/{BATCH_COLUMN}={tag}"))
             finally:
                 lines.unpersist()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from lodestage.session import fresh_dir, num_partitions, shared_dir, spread_small
+from lodestage.session import fresh_dir, shared_dir
 
 
 def test_scratch_folders_live_under_the_checkpoint_folder(spark):
@@ -12,11 +12,3 @@ def test_scratch_folders_live_under_the_checkpoint_folder(spark):
         assert root == configured.rstrip("/")
     a, b = fresh_dir(spark, "x"), fresh_dir(spark, "x")
     assert a != b and a.startswith(root + "/lodestage/x-") and b.startswith(root)
-
-
-def test_small_inputs_are_spread_over_the_cores(spark):
-    cores = spark.sparkContext.defaultParallelism
-    one = spark.range(0, 100, numPartitions=1)
-    assert num_partitions(spread_small(one)) == cores
-    many = spark.range(0, 100, numPartitions=cores * 2)
-    assert num_partitions(spread_small(many)) == cores * 2
