@@ -133,11 +133,12 @@ def verified_links(docs: DataFrame, links: DataFrame, similarity: float = SIMILA
     A hub with many links is split into shares, each with its own copy of the hub.
     """
     hubs = links.groupBy("hub").agg(F.ceil(F.count("*") / HUB_SHARE).alias("shares"))
+    # Written first: where few texts are wanted, Spark then need not shuffle the others.
     wanted = (links.join(hubs, "hub")
               .select("doc_id", "hub", F.pmod(F.xxhash64("doc_id"), "shares").alias("share"))
               .union(hubs.select(F.col("hub").alias("doc_id"), "hub",
                                  F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)))))
-    return (docs.select("doc_id", "text").join(wanted, "doc_id")
+    return (docs.select("doc_id", "text").join(settle(wanted, "wanted"), "doc_id")
             .mapInArrow(_sets, "doc_id long, hub long, share long, shingles binary")
             .repartition("hub", "share")
             .sortWithinPartitions("hub", "share", F.col("doc_id") != F.col("hub"), "doc_id")
