@@ -11,7 +11,7 @@ from lodestage.llm.tables import settle
 def connected_components(links: DataFrame) -> DataFrame:
     """Label every node of ``links`` (a, b) with the smallest node it is linked to.
 
-    Returns (node, root) for every node with a link to another.  Each round hangs
+    Returns (node, root) for every linked node but the roots themselves.  Each round hangs
     the larger neighbours, then the smaller ones, of every node on its smallest
     neighbour, which shortens long chains by a factor each time.  The smallest
     neighbour is found by partial aggregation and joined back, so a node linked to
