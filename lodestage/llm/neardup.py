@@ -10,8 +10,11 @@ similarity of 0.8 or more, directly or through a chain of such pairs.
    than all registers.  Two texts agree in a register with a chance equal to the
    probability Jaccard similarity of their weighted shingles.
 3. Texts that agree in all registers of a band meet in a bucket and are linked to
-   the bucket's smallest text, never to each other.
+   the bucket's smallest text.
 4. A link holds if the shingle sets themselves are similar enough.
+5. Where a bucket still spans several groups, the texts outside its largest group are
+   compared with those of the other groups.  So every two texts that share a bucket end
+   in one group or are known to differ.
 """
 
 from __future__ import annotations
@@ -138,13 +141,29 @@ def verified_links(docs: DataFrame, links: DataFrame, similarity: float = SIMILA
               .select("doc_id", "hub", F.pmod(F.xxhash64("doc_id"), "shares").alias("share"))
               .union(hubs.select(F.col("hub").alias("doc_id"), "hub",
                                  F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)))))
-    return (docs.select("doc_id", "text").join(settle(wanted, "wanted"), "doc_id")
+    wanted = settle(wanted, "wanted")
+    ids = settle(wanted.select("doc_id").distinct(), "wanted-ids")
+    return (docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").join(wanted, "doc_id")
             .mapInArrow(_sets, "doc_id long, hub long, share long, shingles binary")
             .repartition("hub", "share")
             .sortWithinPartitions("hub", "share", F.col("doc_id") != F.col("hub"), "doc_id")
             .mapInArrow(_similar_to_hub(similarity), "a long, b long"))
 
 
+def _across_groups(buckets: DataFrame, roots: DataFrame) -> DataFrame:
+    """Links (hub, doc_id) between texts of different groups that share one of the
+    ``buckets`` (band, doc_id), given the (node, root) of grouped texts."""
+    placed = (buckets.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+              .select("band", "doc_id", F.coalesce("root", "doc_id").alias("root")))
+    split = (placed.groupBy("band", "root").agg(F.count("*").alias("size"))
+             .groupBy("band").agg(F.max(F.struct("size", "root"))["root"].alias("main"), F.count("*").alias("groups"))
+             .where("groups > 1").select("band", "main"))
+    placed = settle(placed.join(split, "band"), "split-buckets")
+    strays = placed.where("root <> main").select("band", F.col("doc_id").alias("hub"), F.col("root").alias("hub_root"))
+    return (strays.join(placed, "band").where("root <> hub_root and (root = main or hub < doc_id)")
+            .select("hub", "doc_id").distinct())
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Group the near duplicates of ``docs`` (doc_id, text): (doc_id, group_id).
 
@@ -174,8 +193,11 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
             .join(roots.selectExpr("node as doc_id", "root as doc_root"), "doc_id", "left")
             .join(roots.selectExpr("node as hub", "root as hub_root"), "hub", "left")
             .where("coalesce(doc_root, doc_id) <> coalesce(hub_root, hub)").select("hub", "doc_id"))
-    more = settle(verified_links(docs, rest, similarity), "links")
+    links = links.union(settle(verified_links(docs, rest, similarity), "links"))
+    shared = buckets.join(hubs.where("hub < last").select("band"), "band")
+    across = settle(_across_groups(shared, connected_components(links)), "across")
+    links = links.union(settle(verified_links(docs, across, similarity), "links"))
     copies = members.where("doc_id <> copy_of").select(F.col("copy_of").alias("a"), F.col("doc_id").alias("b"))
-    roots = connected_components(links.union(more).union(copies))
+    roots = connected_components(links.union(copies))
     return (docs.select("doc_id").distinct().join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .select("doc_id", F.coalesce("root", "doc_id").alias("group_id")))

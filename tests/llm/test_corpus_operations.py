@@ -40,23 +40,39 @@ def changed(rng, text, times):
     return " ".join(words)
 
 
-def test_near_duplicates_match_all_pairs(spark):
-    rng = random.Random(1)
-    bases = [prose(rng, rng.randint(60, 300)) for _ in range(12)]
-    texts = [changed(rng, rng.choice(bases), rng.randint(0, 8)) for _ in range(90)]
-    texts += [None, "", "  \n", "one two", "ONE two", "one three", texts[0].upper()]
-    docs = list(enumerate(texts))
+def groups_by_all_pairs(docs):
     group = {i: i for i, _ in docs}
     sets = {i: grams(t) for i, t in docs}
     for a, b in combinations(group, 2):
         if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]) and group[a] != group[b]:
             low, high = sorted((group[a], group[b]))
             group = {i: low if g == high else g for i, g in group.items()}
+    return group
+
+
+def test_near_duplicates_match_all_pairs(spark):
+    rng = random.Random(1)
+    bases = [prose(rng, rng.randint(60, 300)) for _ in range(12)]
+    texts = [changed(rng, rng.choice(bases), rng.randint(0, 8)) for _ in range(90)]
+    texts += [None, "", "  \n", "one two", "ONE two", "one three", texts[0].upper()]
+    docs = list(enumerate(texts))
+    group = groups_by_all_pairs(docs)
     frame = spark.createDataFrame(docs + docs[:2] + [(None, "x")], TEXT)
     assert dict(map(tuple, near_duplicates(frame).collect())) == group
     assert near_duplicates(frame.limit(0)).count() == 0
 
 
+def test_near_duplicates_meet_among_many_texts_that_are_almost_as_alike(spark):
+    rng = random.Random(4)
+    base = prose(rng, 300)
+    texts = [changed(rng, base, 5) for _ in range(250)]
+    texts += [changed(rng, text, 5) for text in texts[-60:]]
+    docs = list(enumerate(texts))
+    group = groups_by_all_pairs(docs)
+    assert 100 < len(set(group.values())) < 300
+    assert dict(map(tuple, near_duplicates(spark.createDataFrame(docs, TEXT)).collect())) == group
+
+
 def test_signatures_agree_as_often_as_weighted_sets(spark):
     hashes = np.random.default_rng(0).integers(1, 1 << 62, 60).astype(np.uint64)
     a, b = np.arange(0, 40), np.arange(20, 60)
