@@ -12,9 +12,11 @@ similarity of 0.8 or more, directly or through a chain of such pairs.
 3. Texts that agree in all registers of a band meet in a bucket and are linked to
    the bucket's smallest text.
 4. A link holds if the shingle sets themselves are similar enough.
-5. Where a bucket still spans several groups, the texts outside its largest group are
-   compared with those of the other groups.  So every two texts that share a bucket end
-   in one group or are known to differ.
+
+So links grow with the number of texts, however many meet in a bucket.  The price: two
+similar texts stay apart if both are unlike the smallest text in every bucket they
+share, which happens among many texts that are all almost similar enough.  Where that
+matters more than time, ``thorough`` compares what else shares a bucket across groups.
 """
 
 from __future__ import annotations
@@ -164,13 +166,17 @@ def _across_groups(buckets: DataFrame, roots: DataFrame) -> DataFrame:
             .select("hub", "doc_id").distinct())
 
 
-def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, thorough: bool = False) -> DataFrame:
     """Group the near duplicates of ``docs`` (doc_id, text): (doc_id, group_id).
 
     Every document with a doc_id gets one row; group_id is the smallest doc_id of
     its group, its own if it has no near duplicate.  Null and blank texts are copies
     of each other, and texts of fewer than five words are compared whole.  Rows that
     repeat a doc_id count as one document.  Rows with a null doc_id take no part.
+
+    With ``thorough``, every two texts that share a bucket end in one group or have been
+    compared.  Its work grows with the square of the number of texts that share a bucket
+    without being similar.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     prints = settle(docs.mapInArrow(
@@ -194,9 +200,10 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
             .join(roots.selectExpr("node as hub", "root as hub_root"), "hub", "left")
             .where("coalesce(doc_root, doc_id) <> coalesce(hub_root, hub)").select("hub", "doc_id"))
     links = links.union(settle(verified_links(docs, rest, similarity), "links"))
-    shared = buckets.join(hubs.where("hub < last").select("band"), "band")
-    across = settle(_across_groups(shared, connected_components(links)), "across")
-    links = links.union(settle(verified_links(docs, across, similarity), "links"))
+    if thorough:
+        shared = buckets.join(hubs.where("hub < last").select("band"), "band")
+        across = settle(_across_groups(shared, connected_components(links)), "across")
+        links = links.union(settle(verified_links(docs, across, similarity), "links"))
     copies = members.where("doc_id <> copy_of").select(F.col("copy_of").alias("a"), F.col("doc_id").alias("b"))
     roots = connected_components(links.union(copies))
     return (docs.select("doc_id").distinct().join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")

@@ -70,7 +70,7 @@ def test_near_duplicates_meet_among_many_texts_that_are_almost_as_alike(spark):
     docs = list(enumerate(texts))
     group = groups_by_all_pairs(docs)
     assert 100 < len(set(group.values())) < 300
-    assert dict(map(tuple, near_duplicates(spark.createDataFrame(docs, TEXT)).collect())) == group
+    assert dict(map(tuple, near_duplicates(spark.createDataFrame(docs, TEXT), thorough=True).collect())) == group
 
 
 def test_signatures_agree_as_often_as_weighted_sets(spark):
