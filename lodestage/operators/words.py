@@ -67,6 +67,24 @@ def word_file_frequency(lines: DataFrame, line: str = "line", path: str = "path"
         F.sum("count").cast("bigint").alias("count"))
 
 
+def file_keywords(lines: DataFrame, k: int = 10, line: str = "line", path: str = "path") -> DataFrame:
+    """(path, rank, word, count, score): the ``k`` words that most set each file apart.
+
+    The score is a word's count in the file times the log of how many files there are
+    for each that holds the word, rounded to 6 decimals.  Words that score 0, as those in
+    every file do, are left out; ties go to the word first in code point order.  Spark
+    keeps only ``k`` words per file and task before it shuffles them by file.
+    """
+    per_file = count_words_per_file(lines, line, path)
+    holders = per_file.groupBy("word").agg(F.count(F.lit(1)).alias("n_files"))
+    all_files = lines.select(path).distinct().agg(F.count(F.lit(1))).scalar()
+    score = F.round(F.col("count") * F.ln(all_files / F.col("n_files")), 6)
+    best_first = Window.partitionBy(path).orderBy(F.desc("score"), F.asc("word"))
+    return (per_file.join(holders, "word").withColumn("score", score).where("score > 0")
+            .withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
+            .select(path, "rank", "word", "count", "score"))
+
+
 def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` most frequent words: (rank, word, count).
 

@@ -70,6 +70,11 @@ def word_file_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return words.word_file_frequency(corpus_lines(spark, tables_dir))
 
 
+def file_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(path, rank, word, count, score): the ten words that most set each file apart."""
+    return words.file_keywords(corpus_lines(spark, tables_dir))
+
+
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(distinct_words, n_words): estimated distinct words (within 2%), exact occurrences."""
     occ = words.word_occurrences(corpus_lines(spark, tables_dir).select("line"))
@@ -160,6 +165,17 @@ SELECT word, count(DISTINCT path)::BIGINT AS n_files, count(*)::BIGINT AS "count
 FROM ({WORDS_SQL}) GROUP BY word
 """
 
+FILE_KEYWORDS_SQL = rf"""
+WITH per_file AS ({WORD_COUNT_PER_FILE_SQL}),
+holders AS (SELECT word, count(*) AS n_files FROM per_file GROUP BY word),
+files AS (SELECT count(DISTINCT path) AS n FROM corpus_lines),
+scored AS (SELECT path, word, "count", round("count" * ln(n / n_files), 6) AS score
+           FROM per_file JOIN holders USING (word), files)
+SELECT path, (row_number() OVER (PARTITION BY path ORDER BY score DESC, word))::INTEGER AS rank,
+       word, "count", score
+FROM scored WHERE score > 0 QUALIFY rank <= 10
+"""
+
 USER_FLAT_MAP_SQL = r"""
 SELECT path, line_no, (generate_subscripts(p, 1) - 1)::INT AS idx, unnest(p) AS piece
 FROM (SELECT path, line_no, list_filter(string_split(line, ' '), lambda x: x <> '') AS p

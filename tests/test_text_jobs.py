@@ -20,6 +20,7 @@ EXACT = [
     ("line_stats_per_file", T.LINE_STATS_PER_FILE_SQL),
     ("top_words", T.TOP_WORDS_SQL),
     ("word_file_frequency", T.WORD_FILE_FREQUENCY_SQL),
+    ("file_keywords", T.FILE_KEYWORDS_SQL),
     ("user_flat_map", T.USER_FLAT_MAP_SQL),
 ]
 
@@ -54,6 +55,14 @@ def _edge_df(spark):
     return spark.createDataFrame(rows, "path string, line_no bigint, line string")
 
 
+def test_keywords_of_files_with_ties_shared_words_and_none(spark):
+    lines = [("a", "the b b c a"), ("b", "the c"), ("c", "the 12"), ("d", "the"), ("d", None)]
+    found = words.file_keywords(spark.createDataFrame(lines, "path string, line string"), k=2)
+    assert sorted(tuple(r) for r in found.collect()) == [
+        ("a", 1, "b", 2, 2.772589), ("a", 2, "a", 1, 1.386294), ("b", 1, "c", 1, 0.693147)]
+    assert words.file_keywords(spark.createDataFrame([], "path string, line string")).count() == 0
+
+
 def test_edge_case_words_lengths_and_blanks(spark):
     df = _edge_df(spark)
     got = {}
