@@ -85,6 +85,20 @@ def file_keywords(lines: DataFrame, k: int = 10, line: str = "line", path: str =
             .select(path, "rank", "word", "count", "score"))
 
 
+def count_differences(stored: DataFrame, counted: DataFrame) -> DataFrame:
+    """(word, stored_count, text_count): the words whose counts differ.
+
+    ``stored`` and ``counted`` hold (word, count).  Stored rows of one word are summed,
+    those without a word too; ``counted`` has one row per word.  The count of a side that
+    lacks the word is NULL.
+    """
+    totals = stored.groupBy("word").agg(
+        F.sum(F.col("count").cast("decimal(28,0)")).cast("decimal(38,0)").alias("stored_count"))
+    both = totals.join(counted.withColumnRenamed("count", "text_count"), "word", "full")
+    return both.where(~F.col("stored_count").eqNullSafe(F.col("text_count"))).select(
+        "word", "stored_count", "text_count")
+
+
 def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` most frequent words: (rank, word, count).
 

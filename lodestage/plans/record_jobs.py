@@ -15,6 +15,8 @@ from lodestage.functions.fields import decode_fields as decode_expr
 from lodestage.functions.fields import encode_fields as encode_expr
 from lodestage.functions.render import count_line, render_record
 from lodestage.operators.mappers import map_records
+from lodestage.operators.words import count_differences
+from lodestage.plans.text_jobs import WORD_COUNT_SQL, word_count
 from lodestage.sources.sequence import derive_test_records, sequence
 from lodestage.sources.schemas import (DeclaredColumn, DeclaredSchema, declared_columns,
                                        declared_schema, declared_schemas, read_declared)
@@ -107,6 +109,14 @@ def word_counts_unload_export(spark: SparkSession, tables_dir: str) -> DataFrame
     return lines.withColumnRenamed("value", "line")  # a word may hold a line break
 
 
+def word_counts_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(word, stored_count, text_count): words whose count in the unloaded counts table
+    differs from a fresh count of the text lines.  Rows that do not decode are left out."""
+    values, position = decode_expr(F.col("fields"), WORD_COUNT_FIELDS)
+    stored = unloaded_rows(spark, tables_dir, WORD_COUNTS_TABLE).select(*values, position.alias("failed"))
+    return count_differences(stored.where("failed is null"), word_count(spark, tables_dir))
+
+
 def ride_points_unload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(file_name, row_no, ride_id, long, lat): unloaded ride points decoded."""
     schema = declared_schema(read_declared(spark, tables_dir), RIDE_POINTS_TABLE)
@@ -255,6 +265,19 @@ USER_MAP_SQL = r"""
 SELECT number_column, length(text_column)::INT AS text_length FROM typed_records
 """
 
+WORD_COUNTS_RECONCILE_SQL = rf"""
+WITH stored AS (
+  SELECT fields[1] AS word, sum(TRY_CAST(trim(fields[2], ' ') AS BIGINT))::DECIMAL(38,0) AS stored_count
+  FROM unload_rows
+  WHERE source_table = 'analytics.text.word_counts' AND len(fields) = 2
+    AND regexp_full_match(trim(fields[2], ' '), '[+-]?[0-9]+')
+    AND TRY_CAST(trim(fields[2], ' ') AS BIGINT) IS NOT NULL
+  GROUP BY ALL)
+SELECT word, stored_count, "count" AS text_count
+FROM stored FULL JOIN ({WORD_COUNT_SQL}) USING (word)
+WHERE stored_count IS DISTINCT FROM "count"
+"""
+
 WORD_COUNTS_UNLOAD_EXPORT_SQL = r"""
 SELECT coalesce(fields[1], 'null') || ': ' || CAST(CAST(trim(fields[2], ' ') AS BIGINT) AS VARCHAR) AS line
 FROM unload_rows

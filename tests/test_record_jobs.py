@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from lodestage.operators.words import count_differences
 from lodestage.plans import record_jobs as R
 from oracle import assert_same_rows
 
@@ -15,6 +16,7 @@ EXACT = [
     ("render_rows", R.RENDER_ROWS_SQL),
     ("user_map", R.USER_MAP_SQL),
     ("word_counts_unload_export", R.WORD_COUNTS_UNLOAD_EXPORT_SQL),
+    ("word_counts_reconcile", R.WORD_COUNTS_RECONCILE_SQL),
     ("ride_points_unload", R.RIDE_POINTS_UNLOAD_SQL),
     ("csv_stage_roundtrip", "SELECT * FROM typed_records"),
     ("schema_conform", R.SCHEMA_CONFORM_SQL),
@@ -34,6 +36,14 @@ def test_exact_job_matches_sql(spark, request, which, name, sql):
     assert_same_rows(getattr(R, name)(spark, tables_dir), tables_dir, sql)
 
 
+def test_count_differences_of_split_missing_and_null_words(spark):
+    stored = spark.createDataFrame([("a", 1), ("a", 2), ("b", 5), (None, 3), (None, 4), ("", 1), ("A", 2 ** 63 - 1),
+                                    ("A", 1)], "word string, count bigint")
+    counted = spark.createDataFrame([("a", 3), ("b", 4), ("c", 1)], "word string, count bigint")
+    found = {r.word: (r.stored_count, r.text_count) for r in count_differences(stored, counted).collect()}
+    assert found == {"b": (5, 4), None: (7, None), "": (1, None), "A": (2 ** 63, None), "c": (None, 1)}
+
+
 def test_typed_roundtrip_small_range(spark, sf_small):
     got = sorted(r.line for r in R.typed_roundtrip(spark, sf_small, 1, 3).collect())
     assert got == ["test1 1 True", "test2 2 True"]
