@@ -9,14 +9,14 @@ similarity of 0.8 or more, directly or through a chain of such pairs.
    shingle that arrived first, and a shingle stops once its next arrival is later
    than all registers.  Two texts agree in a register with a chance equal to the
    probability Jaccard similarity of their weighted shingles.
-3. Texts that agree in all registers of a band meet in a bucket and are linked to
-   the bucket's smallest text.
-4. A link holds if the shingle sets themselves are similar enough.
-
-So links grow with the number of texts, however many meet in a bucket.  The price: two
-similar texts stay apart if both are unlike the smallest text in every bucket they
-share, which happens among many texts that are all almost similar enough.  Where that
-matters more than time, ``thorough`` compares what else shares a bucket across groups.
+3. Texts that agree in all registers of a band meet in a bucket.  Most are settled by a
+   comparison with the smallest text of a bucket, their hub.
+4. Among the texts of a hub that are still in different groups, every text outside the
+   largest group is compared with all others.
+5. Two texts are linked if the shingle sets themselves are similar enough.
+
+So every two texts that share a bucket end in one group or have been compared.  The last
+comparison takes many texts at once in one task, so no table ever holds their pairs.
 """
 
 from __future__ import annotations
@@ -34,8 +34,8 @@ from lodestage.llm.wordhash import mix, shingles, text_slices, words
 
 SIMILARITY = 0.8
 BANDS, BAND_REGISTERS = 32, 6
-#: Texts of one hub that are compared in one task.
-HUB_SHARE = 2000
+#: Texts of one hub that are compared in one task, and texts they are compared with at once.
+HUB_SHARE, HELD_TEXTS = 2000, 500
 
 
 def signatures(rows: np.ndarray, hashes: np.ndarray, weights: np.ndarray, n_rows: int,
@@ -94,18 +94,18 @@ def _prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each text by its distinct shingles, as sorted 32-bit hashes."""
+    """Replace each text by its distinct shingles, as sorted 32-bit hashes, and put them last."""
     for batch in batches:
-        at = 0
+        at, others = 0, [name for name in batch.schema.names if name != "text"]
         for part in text_slices(batch["text"]):
             rows, hashes, _ = _distinct_shingles(part)
             ends = np.searchsorted(rows, np.arange(part.rows + 1)) * 4
             data = (hashes >> np.uint64(32)).astype(np.uint32)  # in order, as the hashes are
             yield pa.RecordBatch.from_arrays(
-                [*(batch[name].slice(at, part.rows) for name in ("doc_id", "hub", "share")),
+                [*(batch[name].slice(at, part.rows) for name in others),
                  pa.Array.from_buffers(pa.binary(), part.rows,
                                        [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data)])],
-                names=["doc_id", "hub", "share", "shingles"])
+                names=[*others, "shingles"])
             at += part.rows
 
 
@@ -152,31 +152,80 @@ def verified_links(docs: DataFrame, links: DataFrame, similarity: float = SIMILA
             .mapInArrow(_similar_to_hub(similarity), "a long, b long"))
 
 
-def _across_groups(buckets: DataFrame, roots: DataFrame) -> DataFrame:
-    """Links (hub, doc_id) between texts of different groups that share one of the
-    ``buckets`` (band, doc_id), given the (node, root) of grouped texts."""
-    placed = (buckets.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-              .select("band", "doc_id", F.coalesce("root", "doc_id").alias("root")))
-    split = (placed.groupBy("band", "root").agg(F.count("*").alias("size"))
-             .groupBy("band").agg(F.max(F.struct("size", "root"))["root"].alias("main"), F.count("*").alias("groups"))
-             .where("groups > 1").select("band", "main"))
-    placed = settle(placed.join(split, "band"), "split-buckets")
-    strays = placed.where("root <> main").select("band", F.col("doc_id").alias("hub"), F.col("root").alias("hub_root"))
-    return (strays.join(placed, "band").where("root <> hub_root and (root = main or hub < doc_id)")
-            .select("hub", "doc_id").distinct())
+def _similar_across_groups(similarity: float):
+    """Link the groups of similar texts.  Of the rows of each hub, part and share those to
+    hold come first, and each of the others is compared with all of them at once."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        of, sets, groups, linked, terms = None, [], [], set(), None
+        for batch in batches:
+            links = []
+            keys = zip(*(batch[name].to_pylist() for name in ("hub", "part", "share")))
+            for key, held, root, data in zip(keys, batch["held"].to_pylist(), batch["root"].to_pylist(), batch["shingles"]):
+                mine = np.frombuffer(data.as_buffer(), dtype=np.uint32)
+                if key != of:
+                    of, sets, groups, linked, terms = key, [], [], set(), None
+                if held:
+                    sets.append(mine)
+                    groups.append(root)
+                    continue
+                if not sets:
+                    continue
+                if terms is None:
+                    terms, places = np.unique(np.concatenate(sets), return_inverse=True)
+                    sizes, roots = np.array([len(one) for one in sets]), np.array(groups)
+                    firsts = np.cumsum(sizes) - sizes
+                spots = np.minimum(np.searchsorted(terms, mine), len(terms) - 1)
+                has = np.zeros(len(terms), dtype=np.int32)
+                has[spots[terms[spots] == mine]] = 1
+                shared = np.add.reduceat(has[places], firsts)
+                alike = (roots != root) & (shared >= similarity * (sizes + len(mine) - shared))
+                new = {(min(root, other), max(root, other)) for other in roots[alike].tolist()} - linked
+                linked |= new
+                links += new
+            yield pa.RecordBatch.from_arrays([pa.array([a for a, _ in links], pa.int64()),
+                                              pa.array([b for _, b in links], pa.int64())], names=["a", "b"])
+    return compare
+
+
+def links_across_groups(docs: DataFrame, candidates: DataFrame, roots: DataFrame,
+                        similarity: float = SIMILARITY) -> DataFrame:
+    """Links (a, b) between groups of which two texts with the same hub are similar enough.
+
+    ``candidates`` (hub, doc_id) has the texts of each hub, and ``roots`` (node, root) the
+    groups so far.  A hub's texts outside its largest group are held in parts, and each
+    part meets all texts of the hub, share by share.
+    """
+    members = candidates.select("hub", "doc_id").union(candidates.select("hub", F.col("hub").alias("doc_id")).distinct())
+    placed = settle(members.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                    .select("hub", "doc_id", F.coalesce("root", "doc_id").alias("root")), "grouped")
+    split = (placed.groupBy("hub", "root").agg(F.count("*").alias("size"))
+             .groupBy("hub").agg(F.max(F.struct("size", "root")).alias("main"), F.sum("size").alias("size"))
+             .where("size > main.size")
+             .select("hub", F.col("main.root").alias("main"), F.ceil(F.col("size") / HUB_SHARE).alias("shares"),
+                     F.ceil((F.col("size") - F.col("main.size")) / HELD_TEXTS).alias("parts")))
+    placed = placed.join(split, "hub")
+    spread = F.xxhash64("doc_id")
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    held = placed.where("root <> main").select(
+        "doc_id", "root", "hub", F.pmod(spread, "parts").alias("part"), every("shares").alias("share"), F.lit(True).alias("held"))
+    met = placed.select(
+        "doc_id", "root", "hub", every("parts").alias("part"), F.pmod(spread, "shares").alias("share"), F.lit(False).alias("held"))
+    wanted = settle(held.union(met), "wanted")
+    ids = settle(wanted.select("doc_id").distinct(), "wanted-ids")
+    sets = (docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
+            .mapInArrow(_sets, "doc_id long, shingles binary"))
+    return (sets.join(wanted, "doc_id").repartition("hub", "part", "share")
+            .sortWithinPartitions("hub", "part", "share", F.col("held").desc())
+            .mapInArrow(_similar_across_groups(similarity), "a long, b long"))
 
 
-def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, thorough: bool = False) -> DataFrame:
+def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Group the near duplicates of ``docs`` (doc_id, text): (doc_id, group_id).
 
     Every document with a doc_id gets one row; group_id is the smallest doc_id of
     its group, its own if it has no near duplicate.  Null and blank texts are copies
     of each other, and texts of fewer than five words are compared whole.  Rows that
     repeat a doc_id count as one document.  Rows with a null doc_id take no part.
-
-    With ``thorough``, every two texts that share a bucket end in one group or have been
-    compared.  Its work grows with the square of the number of texts that share a bucket
-    without being similar.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     prints = settle(docs.mapInArrow(
@@ -193,17 +242,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, thorough: b
         F.max(F.struct("agreed", (-F.col("hub")).alias("hub"))).alias("best")).select(
         (-F.col("best.hub")).alias("hub"), "doc_id")
     links = settle(verified_links(docs, likeliest, similarity), "links")
-    roots = connected_components(links)
-    # Other links matter only where they would join two groups.
-    rest = (candidates.join(likeliest, ["hub", "doc_id"], "left_anti")
-            .join(roots.selectExpr("node as doc_id", "root as doc_root"), "doc_id", "left")
-            .join(roots.selectExpr("node as hub", "root as hub_root"), "hub", "left")
-            .where("coalesce(doc_root, doc_id) <> coalesce(hub_root, hub)").select("hub", "doc_id"))
-    links = links.union(settle(verified_links(docs, rest, similarity), "links"))
-    if thorough:
-        shared = buckets.join(hubs.where("hub < last").select("band"), "band")
-        across = settle(_across_groups(shared, connected_components(links)), "across")
-        links = links.union(settle(verified_links(docs, across, similarity), "links"))
+    across = links_across_groups(docs, candidates, connected_components(links), similarity)
+    links = links.union(settle(across, "links"))
     copies = members.where("doc_id <> copy_of").select(F.col("copy_of").alias("a"), F.col("doc_id").alias("b"))
     roots = connected_components(links.union(copies))
     return (docs.select("doc_id").distinct().join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
