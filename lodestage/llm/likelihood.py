@@ -1,9 +1,10 @@
 """Masked pseudo-likelihood of texts under a small bidirectional window network.
 
 Every word is predicted from the words on both sides of it, as if it were masked, and
-the logarithms of its conditional probabilities add up to a text's score.  A word's
-probability is that of its class, given by the network, times the word's share of its
-class, counted over the whole corpus.  The most frequent words are classes of their own.
+the logarithms of its conditional probabilities add up to a text's score.  Words form
+groups that occur in like contexts.  The network gives the probability of a word's group,
+then of the word within its group.  The most frequent words have outputs of their own; the
+others of a group share one, which is divided among them by their counts.
 """
 
 from __future__ import annotations
@@ -16,15 +17,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodestage.llm.wordhash import text_slices, words
-from lodestage.llm.wordstats import bins, word_counts
+from lodestage.llm.wordhash import mix, text_slices, words
+from lodestage.llm.wordstats import BIN_BITS, bins
 
-CLASSES, OWN_CLASS, HIDDEN = 128, 96, 16
+#: A power of two of groups, and in each so many words with an output of their own.
+GROUPS, OWN_WORDS, HIDDEN = 64, 64, 16
+OUTPUTS = OWN_WORDS + 1
+CLASSES = GROUPS * OUTPUTS
 #: Places of the words that a word is predicted from.
 WINDOW = (-2, -1, 1, 2)
+#: Numbers that describe the words found on each side of a word.
+PROFILE = 8
 #: One word in so many is trained on, in every text, so training grows with the corpus.
-TRAIN_EVERY, ROUNDS, STEP, BATCH = 16, 2, 0.5, 256
-_SHAPES = ((len(WINDOW), CLASSES + 1, HIDDEN), (HIDDEN, CLASSES), (CLASSES,))
+TRAIN_EVERY, ROUNDS, STEP, BATCH = 16, 2, 0.1, 4096
+_SHAPES = ((len(WINDOW), CLASSES + 1, HIDDEN), (HIDDEN, GROUPS), (GROUPS,), (GROUPS, HIDDEN, OUTPUTS), (GROUPS, OUTPUTS))
 
 
 def _unpack(weights: np.ndarray) -> list[np.ndarray]:
@@ -43,34 +49,121 @@ def contexts(classes: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return around
 
 
-def _logits(weights: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hidden values and the network's output for each context.  Outputs stay small
-    enough for exp, as hidden values lie between -1 and 1."""
-    inputs, outputs, bias = _unpack(weights)
-    hidden = np.tanh(sum(table[seen] for table, seen in zip(inputs, around)))
-    return hidden, hidden @ outputs + bias
+def _hidden(inputs: np.ndarray, around: np.ndarray) -> np.ndarray:
+    """Hidden values for each context.  They lie between -1 and 1, so outputs stay small
+    enough for exp."""
+    return np.tanh(sum(table[seen] for table, seen in zip(inputs, around)))
+
+
+def _by_group(groups: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each group that occurs, and where."""
+    order = np.argsort(groups, kind="stable")
+    ends = np.cumsum(np.bincount(groups, minlength=GROUPS))
+    for group, (start, end) in enumerate(zip(np.append(0, ends), ends)):
+        if start < end:
+            yield group, order[start:end]
 
 
 def log_chances(weights: np.ndarray, around: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """The logarithm of each target class's probability in its context."""
-    _, logits = _logits(weights, around)
-    chosen = logits[np.arange(len(targets)), targets]
-    return chosen - np.log(np.exp(logits, out=logits).sum(axis=1))
-
-
-def _descend(weights: np.ndarray, around: np.ndarray, targets: np.ndarray) -> None:
-    """One step of gradient descent on a batch, in place."""
-    inputs, outputs, bias = _unpack(weights)
-    hidden, slope = _logits(weights, around)
-    np.exp(slope, out=slope)
-    slope /= slope.sum(axis=1, keepdims=True)
-    slope[np.arange(len(targets)), targets] -= 1
-    slope *= STEP / len(targets)
-    back = slope @ outputs.T * (1 - hidden ** 2)
-    outputs -= hidden.T @ slope
-    bias -= slope.sum(axis=0)
-    for table, seen in zip(inputs, around):
-        np.subtract.at(table, seen, back)
+    inputs, outputs, bias, own_outputs, own_bias = _unpack(weights)
+    hidden, (groups, places) = _hidden(inputs, around), np.divmod(targets, OUTPUTS)
+
+    def chances(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        return logits[np.arange(len(chosen)), chosen] - np.log(np.exp(logits).sum(axis=1))
+
+    logs = chances(hidden @ outputs + bias, groups)
+    for group, at in _by_group(groups):
+        logs[at] += chances(hidden[at] @ own_outputs[group] + own_bias[group], places[at])
+    return logs
+
+
+def _descend(weights: np.ndarray, squares: np.ndarray, around: np.ndarray, targets: np.ndarray) -> None:
+    """One step of gradient descent on a batch, in place.  ``squares`` sums the squared
+    slopes of each weight so far, so that weights of rare words take steps as long as others."""
+    inputs, outputs, bias, own_outputs, own_bias = _unpack(weights)
+    slopes = np.zeros_like(weights)
+    to_inputs, to_outputs, to_bias, to_own_outputs, to_own_bias = _unpack(slopes)
+    hidden, (groups, places) = _hidden(inputs, around), np.divmod(targets, OUTPUTS)
+
+    def errors(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        np.exp(logits, out=logits)
+        logits /= logits.sum(axis=1, keepdims=True)
+        logits[np.arange(len(chosen)), chosen] -= 1
+        return logits
+
+    wrong = errors(hidden @ outputs + bias, groups)
+    back = wrong @ outputs.T
+    to_outputs += hidden.T @ wrong
+    to_bias += wrong.sum(axis=0)
+    for group, at in _by_group(groups):
+        seen = hidden[at]
+        wrong = errors(seen @ own_outputs[group] + own_bias[group], places[at])
+        back[at] += wrong @ own_outputs[group].T
+        to_own_outputs[group] = seen.T @ wrong
+        to_own_bias[group] = wrong.sum(axis=0)
+    back = (back * (1 - hidden ** 2)).ravel()
+    for table, seen in zip(to_inputs, around):
+        np.add.at(table.reshape(-1), (seen[:, None] * HIDDEN + np.arange(HIDDEN)).ravel(), back)
+    squares += slopes ** 2
+    weights -= STEP * slopes / np.sqrt(squares + 1e-6)
+
+
+def word_profiles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """For each bin of word hashes, how often its words occur in ``text``, and the sum of
+    random signs of the words before and after them."""
+    names = [f"side{k}" for k in range(2 * PROFILE)]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        times = np.zeros(1 << BIN_BITS, dtype=np.int64)
+        sides = np.zeros((2 * PROFILE, 1 << BIN_BITS), dtype=np.float32)
+        for batch in batches:
+            for part in text_slices(batch["text"]):
+                found = words(part)
+                at, rows = bins(found.hashes), found.rows
+                times += np.bincount(at, minlength=1 << BIN_BITS)
+                near, drawn = np.flatnonzero(rows[1:] == rows[:-1]), mix(found.hashes)
+                for k in range(PROFILE):
+                    signs = (drawn >> np.uint64(k) & np.uint64(1)).astype(np.float32) * 2 - 1
+                    np.add.at(sides[k], at[near + 1], signs[near])
+                    np.add.at(sides[PROFILE + k], at[near], signs[near + 1])
+        some = np.flatnonzero(times)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(times[some]), *(pa.array(side[some]) for side in sides)],
+                                         names=["bin", "times", *names])
+
+    counted = (docs.select("text").mapInArrow(count, "bin long, times long, " + ", ".join(f"{name} float" for name in names))
+               .groupBy("bin").agg(F.sum("times").alias("times"), *(F.sum(name).cast("float").alias(name) for name in names))
+               .toArrow())
+    times, sides = np.zeros(1 << BIN_BITS, dtype=np.int64), np.zeros((1 << BIN_BITS, 2 * PROFILE), dtype=np.float32)
+    at = counted["bin"].to_numpy()  # one row a bin at most came to the driver
+    times[at] = counted["times"].to_numpy()
+    for k, name in enumerate(names):
+        sides[at, k] = counted[name].to_numpy()
+    return times, sides
+
+
+def word_classes(times: np.ndarray, sides: np.ndarray) -> np.ndarray:
+    """The class of each bin: its group, and its place among the outputs of the group.
+
+    The most frequent words are halved again and again along the direction in which their
+    contexts differ most.  Every other word joins the group with the nearest contexts.
+    """
+    usual = sides.sum(axis=0) / max(1, times.sum())
+    vectors = (sides - times[:, None] * usual) / (times[:, None] + 2)  # a few sightings say little
+    parts = [np.argsort(-times, kind="stable")[:GROUPS * OWN_WORDS]]
+    while len(parts) < GROUPS:
+        halves = []
+        for part in parts:
+            apart = vectors[part] - vectors[part].mean(axis=0)
+            order = part[np.argsort(apart @ np.linalg.eigh(apart.T @ apart)[1][:, -1], kind="stable")]
+            halves += [order[:len(order) // 2], order[len(order) // 2:]]
+        parts = halves
+    centres = np.array([np.average(vectors[part], axis=0, weights=times[part] + 1) for part in parts])
+    groups = np.argmax(vectors @ centres.T - (centres ** 2).sum(axis=1) / 2, axis=1)
+    classes = groups * OUTPUTS + OWN_WORDS
+    for group, part in enumerate(parts):
+        classes[part] = group * OUTPUTS + np.arange(OWN_WORDS)
+    return classes
 
 
 @dataclass(frozen=True)
@@ -106,15 +199,19 @@ def train_masked_model(docs: DataFrame, rounds: int = ROUNDS) -> MaskedModel:
     In each round every task trains its own copy on its texts, and the copies are averaged
     by the words they saw.  Words that the corpus lacks count as if seen once.
     """
-    times = word_counts(docs)[0] + 1
-    classes = OWN_CLASS + np.arange(len(times)) % (CLASSES - OWN_CLASS)
-    classes[np.argsort(-times, kind="stable")[:OWN_CLASS]] = np.arange(OWN_CLASS)
-    shares = np.log(times / np.bincount(classes, weights=times)[classes]).astype(np.float32)
+    times, sides = word_profiles(docs)
+    classes, times = word_classes(times, sides), times + 1
+    totals = np.bincount(classes, weights=times, minlength=CLASSES)
+    shares = np.log(times / totals[classes]).astype(np.float32)
     size = sum(int(np.prod(shape)) for shape in _SHAPES)
     weights = np.random.default_rng(0).normal(0, 0.1, size).astype(np.float32)
+    # Before training, chances are the words' frequencies.
+    totals = np.maximum(totals, 0.5).reshape(GROUPS, OUTPUTS)
+    _unpack(weights)[2][:] = np.log(totals.sum(axis=1) / totals.sum())
+    _unpack(weights)[4][:] = np.log(totals / totals.sum(axis=1, keepdims=True))
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, seen = weights.copy(), 0
+        own, squares, seen = weights.copy(), np.zeros_like(weights), 0
         for batch in batches:
             for part in text_slices(batch["text"]):
                 found = words(part)
@@ -122,7 +219,7 @@ def train_masked_model(docs: DataFrame, rounds: int = ROUNDS) -> MaskedModel:
                 around = contexts(targets, found.rows)[:, seen % TRAIN_EVERY::TRAIN_EVERY]
                 targets = targets[seen % TRAIN_EVERY::TRAIN_EVERY]
                 for k in range(0, len(targets), BATCH):
-                    _descend(own, around[:, k:k + BATCH], targets[k:k + BATCH])
+                    _descend(own, squares, around[:, k:k + BATCH], targets[k:k + BATCH])
                 seen += len(found.hashes)
         if seen:
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(size)), pa.array(own.astype(np.float64) * seen),

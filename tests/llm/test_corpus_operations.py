@@ -13,7 +13,7 @@ from lodestage.llm import jobs
 from lodestage.llm.components import connected_components
 from lodestage.llm.decontaminate import leaked_items
 from lodestage.llm.licences import file_licences
-from lodestage.llm.likelihood import CLASSES, WINDOW, _unpack, contexts, log_chances, train_masked_model
+from lodestage.llm.likelihood import CLASSES, OUTPUTS, WINDOW, _unpack, contexts, log_chances, train_masked_model
 from lodestage.llm.mixing import damped_weights, mix_sources, pfair_schedule
 from lodestage.llm.neardup import near_duplicates, signatures
 from lodestage.llm.neighbours import nearest_neighbours
@@ -168,9 +168,23 @@ def test_likelihood_prefers_the_order_it_learnt(spark):
     assert one.log_likelihood > two.log_likelihood + 100 and [(b.n_words, b.log_likelihood) for b in blank] == [(0, 0), (0, 0)]
     around = contexts(np.array([3, 4, 5]), np.array([0, 0, 1]))
     assert around.T.tolist() == [[CLASSES, CLASSES, 4, CLASSES], [CLASSES, 3, CLASSES, CLASSES], [CLASSES] * 4]
-    inputs, outputs, bias = _unpack(model.weights)
-    logits = np.tanh(sum(inputs[k, around[k, 1]] for k in range(len(WINDOW)))) @ outputs + bias
-    assert log_chances(model.weights, around[:, 1:2], np.array([7]))[0] == pytest.approx(logits[7] - np.log(np.exp(logits).sum()), abs=1e-4)
+    inputs, outputs, bias, own_outputs, own_bias = _unpack(model.weights)
+    hidden = np.tanh(sum(inputs[k, around[k, 1]] for k in range(len(WINDOW))))
+    groups, own = hidden @ outputs + bias, hidden @ own_outputs[2] + own_bias[2]
+    want = groups[2] - np.log(np.exp(groups).sum()) + own[7] - np.log(np.exp(own).sum())
+    assert log_chances(model.weights, around[:, 1:2], np.array([2 * OUTPUTS + 7]))[0] == pytest.approx(want, abs=1e-4)
+    every = log_chances(model.weights, np.repeat(around[:, 1:2], CLASSES, axis=1), np.arange(CLASSES))
+    assert np.exp(every).sum() == pytest.approx(1, abs=1e-3)
+
+
+def test_likelihood_knows_the_contexts_of_rare_words(spark):
+    rng = random.Random(5)
+    text = lambda a, b: " ".join(f"{a} n{rng.randrange(6000)} {b} v{rng.randrange(6000)}" for _ in range(100))
+    docs = [(k, text("the", "to")) for k in range(800)]
+    model = train_masked_model(spark.createDataFrame(docs, TEXT))
+    tests = spark.createDataFrame([(1, text("the", "to")), (2, text("to", "the"))], TEXT)
+    right, swapped = [r[0].log_likelihood for r in tests.orderBy("doc_id").select(model.score_column(F.col("text"))).collect()]
+    assert right > swapped + 100
 
 
 def test_licences_from_texts_and_folders(spark):
