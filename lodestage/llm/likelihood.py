@@ -28,8 +28,7 @@ CLASSES = GROUPS * OUTPUTS
 WINDOW = (-2, -1, 1, 2)
 #: Numbers that describe the words found on each side of a word.
 PROFILE = 8
-#: One word in so many is trained on, in every text, so training grows with the corpus.
-TRAIN_EVERY, ROUNDS, STEP, BATCH = 16, 2, 0.1, 4096
+ROUNDS, STEP, BATCH = 2, 0.1, 4096
 _SHAPES = ((len(WINDOW), CLASSES + 1, HIDDEN), (HIDDEN, GROUPS), (GROUPS,), (GROUPS, HIDDEN, OUTPUTS), (GROUPS, OUTPUTS))
 
 
@@ -194,7 +193,7 @@ class MaskedModel:
 
 
 def train_masked_model(docs: DataFrame, rounds: int = ROUNDS) -> MaskedModel:
-    """Count the words of all ``docs`` (text), then train the network on all of them.
+    """Count the words of all ``docs`` (text), then train the network on every word of them.
 
     In each round every task trains its own copy on its texts, and the copies are averaged
     by the words they saw.  Words that the corpus lacks count as if seen once.
@@ -216,8 +215,7 @@ def train_masked_model(docs: DataFrame, rounds: int = ROUNDS) -> MaskedModel:
             for part in text_slices(batch["text"]):
                 found = words(part)
                 targets = classes[bins(found.hashes)]
-                around = contexts(targets, found.rows)[:, seen % TRAIN_EVERY::TRAIN_EVERY]
-                targets = targets[seen % TRAIN_EVERY::TRAIN_EVERY]
+                around = contexts(targets, found.rows)
                 for k in range(0, len(targets), BATCH):
                     _descend(own, squares, around[:, k:k + BATCH], targets[k:k + BATCH])
                 seen += len(found.hashes)

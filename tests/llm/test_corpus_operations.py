@@ -187,6 +187,17 @@ def test_likelihood_knows_the_contexts_of_rare_words(spark):
     assert right > swapped + 100
 
 
+def test_likelihood_learns_from_every_place_of_a_text(spark):
+    rng = random.Random(6)
+    text = lambda first: " ".join(["start", *(WORDS[(k + first) % 15] for k in range(15))])
+    model = train_masked_model(spark.createDataFrame([(k, text(rng.randrange(15))) for k in range(6000)], TEXT).coalesce(1))
+    kept = text(3).split()
+    mixed = kept[:1] + rng.sample(kept[1:], 15)
+    tests = spark.createDataFrame([(1, " ".join(kept)), (2, " ".join(mixed))], TEXT)
+    one, two = [r[0].log_likelihood for r in tests.orderBy("doc_id").select(model.score_column(F.col("text"))).collect()]
+    assert one > two + 15
+
+
 def test_licences_from_texts_and_folders(spark):
     mit, apache = "x = 1\n# Released under the MIT License.\ny", "Licensed under the Apache License, Version 2.0.\n"
     files = [("a/LICENSE", apache), ("a/b/c/code.py", "plain words"), ("a/b/own.py", mit), ("a/b/LICENSE.txt", "nothing known"),
