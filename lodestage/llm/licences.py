@@ -126,8 +126,10 @@ def file_licences(files: DataFrame, notices: Mapping[str, Sequence[str]] = NOTIC
     have no folder.
     """
     match = licence_notices(files, notices, similarity)
+    # Relative paths start at the folder ".", so that their tree has a root too.
+    rooted = F.regexp_replace("path", r"^(\./+)*(?!/)", "./")
     own = settle(files.select("path", match(F.col("text")).alias("own"))
-                 .select("path", "own.*", F.regexp_extract("path", r"^(.*)/[^/]*$", 1).alias("folder")), "licences")
+                 .select("path", "own.*", F.regexp_extract(rooted, r"^(.*)/[^/]*$", 1).alias("folder")), "licences")
     stated = (own.where(F.col("licence").isNotNull() & F.regexp_extract("path", r"([^/]*)$", 1).rlike(LICENCE_FILE))
               .groupBy("folder").agg(F.min(F.struct((-F.col("score")).alias("order"), "path", "licence", "score")).alias("given")))
     # Each folder looks upwards once, however many files it holds.

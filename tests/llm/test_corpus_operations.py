@@ -208,6 +208,13 @@ def test_licences_from_texts_and_folders(spark):
                      "a/d/COPYING": ("MIT", "a/d/COPYING"), "a/d/e.py": ("MIT", "a/d/COPYING"), None: (None, None), "top": (None, None)}
 
 
+def test_a_licence_at_the_root_holds_for_all_folders_of_its_tree(spark):
+    files = [("LICENSE", "Released under the MIT License."), ("src/a.py", "plain words"), ("src/b/c.py", ""), ("./d/e.py", ""),
+             ("/other/f.py", "")]
+    found = {r.path: r.found_in for r in file_licences(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert found == {path: None if path[0] == "/" else "LICENSE" for path, _ in files}
+
+
 @pytest.mark.parametrize("rows", [slice(None), slice(0)])
 def test_pipeline_stages_take_odd_documents(spark, odd_dir, rows):
     docs = jobs.table(spark, odd_dir, "documents").limit(150)
