@@ -1,7 +1,8 @@
 """Licences of files, from their texts or from the nearest folder that has one.
 
 Each line and each paragraph of a file is compared with licence notices by the cosine
-of their TF-IDF vectors, weighted by how many files hold a word.  A file without a
+of their TF-IDF vectors, weighted by how many files hold a word.  Punctuation, and with it
+the marks of comments, is no part of words, and a line without words ends a paragraph.  A file without a
 notice of its own takes the licence of the licence file in the nearest folder above it.
 """
 
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodestage.llm.tables import settle
-from lodestage.llm.wordhash import TextSlice, text_slices, words
+from lodestage.llm.wordhash import BARE_WORD_KINDS, TextSlice, text_slices, words
 from lodestage.llm.wordstats import BIN_BITS, bins, word_counts
 
 SIMILARITY = 0.7
@@ -27,6 +28,8 @@ NOTICES: dict[str, list[str]] = {
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
         "compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+        "compliance with the License. You may obtain a copy of the License at",
         "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
     ],
     "BSD-3-Clause": [
@@ -61,11 +64,13 @@ def _vectors(texts: TextSlice, weights: np.ndarray, paragraphs: bool) -> tuple[n
     """TF-IDF vectors of the lines or paragraphs of a slice: for each distinct word of a
     passage the passage's number, the word's bin and its value at a length of 1; and the
     text of each passage."""
-    found = words(texts)
+    found = words(texts, kinds=BARE_WORD_KINDS)
     breaks = texts.data == ord("\n")
+    breaks[:-1] |= (texts.data[:-1] == ord("\r")) & ~breaks[1:]
+    passage = np.append(0, np.cumsum(breaks))[found.starts]
     if paragraphs:
-        breaks[1:] &= breaks[:-1].copy()
-    passage = np.append(0, np.cumsum(breaks))[found.starts] + found.rows
+        passage = np.cumsum(np.diff(passage, prepend=0) > 1)
+    passage = passage + found.rows
     passage = np.unique(passage, return_inverse=True)[1] if len(passage) else passage
     keys, counts = np.unique(passage << BIN_BITS | bins(found.hashes), return_counts=True)
     passages, at = keys >> BIN_BITS, keys & ((1 << BIN_BITS) - 1)
@@ -81,7 +86,7 @@ def licence_notices(files: DataFrame, notices: Mapping[str, Sequence[str]] = NOT
     """A function from a text column to a struct of ``licence`` and ``score``: the notice
     most like any passage of the text, both null if none is similar enough."""
     n_files = files.count()
-    weights = np.log((n_files + 1) / (word_counts(files)[1] + 1)) + 1
+    weights = np.log((n_files + 1) / (word_counts(files, BARE_WORD_KINDS)[1] + 1)) + 1
     names = [name for name, texts in notices.items() for _ in texts]
     one = next(text_slices(pa.array([text for texts in notices.values() for text in texts]), 1 << 30))
     which, at, values, _ = _vectors(one, weights, True)

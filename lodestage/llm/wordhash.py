@@ -26,6 +26,8 @@ WORD_KINDS[list(b" \t\n\r\x0b\x0c")] = 0
 #: Splits words from the ASCII punctuation that touches them.
 WORD_AND_MARK_KINDS = WORD_KINDS.copy()
 WORD_AND_MARK_KINDS[list(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~")] = 2
+#: Takes ASCII punctuation for white space.
+BARE_WORD_KINDS = np.where(WORD_AND_MARK_KINDS == 1, 1, 0).astype(np.uint8)
 
 
 def mix(values: np.ndarray) -> np.ndarray:

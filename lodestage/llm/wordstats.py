@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodestage.llm.wordhash import text_slices, words
+from lodestage.llm.wordhash import WORD_KINDS, text_slices, words
 
 BIN_BITS = 18
 
@@ -18,14 +18,14 @@ def bins(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - BIN_BITS)).astype(np.int64)
 
 
-def word_counts(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def word_counts(docs: DataFrame, kinds: np.ndarray = WORD_KINDS) -> tuple[np.ndarray, np.ndarray]:
     """For each bin of word hashes, how often its words occur in ``text`` and in how many
-    texts.  Every text of ``docs`` counts."""
+    texts.  Every text of ``docs`` counts.  A word is a run of bytes of one of ``kinds``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         times = np.zeros((2, 1 << BIN_BITS), dtype=np.int64)
         for batch in batches:
             for part in text_slices(batch["text"]):
-                found = words(part)
+                found = words(part, kinds=kinds)
                 at = bins(found.hashes)
                 times[0] += np.bincount(at, minlength=1 << BIN_BITS)
                 texts = np.unique(found.rows << BIN_BITS | at) & ((1 << BIN_BITS) - 1)

@@ -215,6 +215,31 @@ def test_a_licence_at_the_root_holds_for_all_folders_of_its_tree(spark):
     assert found == {path: None if path[0] == "/" else "LICENSE" for path, _ in files}
 
 
+APACHE_HEADER = """Copyright 2020 The Authors
+
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License."""
+
+
+def test_licence_headers_in_comments(spark):
+    marked = lambda mark: "\n".join((mark + line).rstrip() for line in APACHE_HEADER.split("\n"))
+    texts = ["/*\n" + marked(" * ") + "\n */\nint x;", marked("# ") + "\n\nx = 1", marked("// ") + "\nint y;"]
+    texts += [text.replace("\n", "\r\n") for text in [*texts, APACHE_HEADER]] + [APACHE_HEADER.replace("\n", "\r")]
+    files = [(f"{k}/a", text) for k, text in enumerate(texts)] + [(f"x/{k}", prose(random.Random(k), 50)) for k in range(50)]
+    found = {r.path: (r.licence, r.score) for r in file_licences(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert all(found[f"{k}/a"][0] == "Apache-2.0" and found[f"{k}/a"][1] > 0.95 for k in range(len(texts)))
+    assert all(found[f"x/{k}"][0] is None for k in range(50))
+
+
 @pytest.mark.parametrize("rows", [slice(None), slice(0)])
 def test_pipeline_stages_take_odd_documents(spark, odd_dir, rows):
     docs = jobs.table(spark, odd_dir, "documents").limit(150)
