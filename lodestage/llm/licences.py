@@ -32,17 +32,59 @@ NOTICES: dict[str, list[str]] = {
         "compliance with the License. You may obtain a copy of the License at",
         "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
     ],
-    "BSD-3-Clause": [
-        "Licensed under the BSD 3-Clause License.",
+    "0BSD": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted.",
+    ],
+    "AGPL-3.0": [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU Affero General Public "
+        "License as published by the Free Software Foundation; either version 3 of the License, or (at your "
+        "option) any later version.",
+        "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    ],
+    "BSD-2-Clause": [
+        "Licensed under the BSD 2-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met:",
+        "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+        "following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of "
+        "conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
     ],
+    "BSD-3-Clause": [
+        "Licensed under the BSD 3-Clause License.",
+        "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+        "following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of "
+        "conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. "
+        "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission.",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission.",
+    ],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0.", "Boost Software License - Version 1.0 - August 17th, 2003"],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.",
                   "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "CC-BY-NC-4.0": [
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ],
+    "CC-BY-SA-4.0": [
+        "Licensed under CC BY-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    ],
+    "CC0-1.0": ["Licensed under CC0 1.0.", "Creative Commons Legal Code CC0 1.0 Universal"],
+    "EPL-2.0": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 "
+        "which is available at https://www.eclipse.org/legal/epl-2.0/",
+        "Eclipse Public License - v 2.0",
+    ],
+    "GPL-2.0": [
+        "This work is licensed under the GNU General Public License, version 2.",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
+        "License as published by the Free Software Foundation; either version 2 of the License, or (at your "
+        "option) any later version.",
+        "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    ],
     "GPL-3.0": [
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
@@ -50,6 +92,25 @@ NOTICES: dict[str, list[str]] = {
         "option) any later version.",
         "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
     ],
+    "ISC": [
+        "Licensed under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ],
+    "LGPL-2.1": [
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+        "License as published by the Free Software Foundation; either version 2.1 of the License, or (at your "
+        "option) any later version.",
+        "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    ],
+    "LGPL-3.0": [
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+        "License as published by the Free Software Foundation; either version 3 of the License, or (at your "
+        "option) any later version.",
+        "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    ],
     "MIT": [
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
@@ -57,7 +118,19 @@ NOTICES: dict[str, list[str]] = {
         "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
         "Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
     ],
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+        "Mozilla Public License Version 2.0",
+    ],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    "Zlib": [
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to "
+        "alter it and redistribute it freely, subject to the following restrictions:",
+    ],
 }
+#: Licences that hold all of another one and more: a passage of theirs outweighs the other's.
+EXTENDED = {"BSD-2-Clause": "BSD-3-Clause"}
 
 
 def _vectors(texts: TextSlice, weights: np.ndarray, paragraphs: bool) -> tuple[np.ndarray, ...]:
@@ -100,6 +173,7 @@ def licence_notices(files: DataFrame, notices: Mapping[str, Sequence[str]] = NOT
         found: list[tuple[str | None, float | None]] = []
         for part in text_slices(texts):
             best, name = np.zeros(part.rows), np.zeros(part.rows, dtype=np.int64)
+            more: dict[tuple[int, str], tuple[float, int]] = {}
             for paragraphs in (False, True):
                 passages, bin_, value, rows = _vectors(part, weights, paragraphs)
                 some = np.flatnonzero(known[bin_])
@@ -112,6 +186,11 @@ def licence_notices(files: DataFrame, notices: Mapping[str, Sequence[str]] = NOT
                 for row, scores in zip(rows[ids], alike):
                     if scores.max() > best[row] + 1e-9:
                         best[row], name[row] = scores.max(), scores.argmax()
+                    if scores.max() >= similarity and names[scores.argmax()] in EXTENDED.values():
+                        key = int(row), names[scores.argmax()]
+                        more[key] = max(more.get(key, (0.0, 0)), (scores.max(), int(scores.argmax())))
+            for row in {row for row, _ in more}:
+                best[row], name[row] = more.get((row, EXTENDED.get(names[name[row]], "")), (best[row], name[row]))
             found += [(names[k], float(min(score, 1))) if score >= similarity else (None, None)
                       for k, score in zip(name, best)]
         return pa.StructArray.from_arrays([pa.array([a for a, _ in found], pa.string()),

@@ -240,6 +240,26 @@ def test_licence_headers_in_comments(spark):
     assert all(found[f"x/{k}"][0] is None for k in range(50))
 
 
+def test_licences_that_differ_little(spark):
+    gnu = ("This {} is free software{} you can redistribute it and/or\nmodify it under the terms of the GNU {}General Public\n"
+           "License as published by the Free Software Foundation{} either\nversion {} of the License, or (at your option) any later version.")
+    bsd = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the "
+           "following conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice, this\n   list of "
+           "conditions and the following disclaimer.\n{0}2. Redistributions in binary form must reproduce the above copyright notice,\n"
+           "   this list of conditions and the following disclaimer in the documentation\n   and/or other materials provided with the distribution.\n")
+    third = ("{0}3. Neither the name of the copyright holder nor the names of its\n   contributors may be used to endorse or promote products "
+             "derived from\n   this software without specific prior written permission.\n")
+    isc = "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted"
+    texts = [("GPL-2.0", gnu.format("program", ";", "", ";", 2)), ("GPL-3.0", gnu.format("program", ":", "", ",", 3)),
+             ("LGPL-2.1", gnu.format("library", ";", "Lesser ", ";", 2.1)), ("LGPL-3.0", gnu.format("library", ":", "Lesser ", ",", 3)),
+             ("AGPL-3.0", gnu.format("program", ":", "Affero ", ",", 3)), ("0BSD", isc + "."),
+             ("ISC", isc + ", provided that the above\ncopyright notice and this permission notice appear in all copies.")]
+    texts += [(name, text.format(gap)) for gap in ("", "\n") for name, text in (("BSD-2-Clause", bsd), ("BSD-3-Clause", bsd + third))]
+    files = [(f"{k}/a", text) for k, (_, text) in enumerate(texts)] + [(f"x/{k}", prose(random.Random(k), 50)) for k in range(50)]
+    found = {r.path: r.licence for r in file_licences(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert [found[f"{k}/a"] for k in range(len(texts))] == [name for name, _ in texts]
+
+
 @pytest.mark.parametrize("rows", [slice(None), slice(0)])
 def test_pipeline_stages_take_odd_documents(spark, odd_dir, rows):
     docs = jobs.table(spark, odd_dir, "documents").limit(150)
