@@ -4,15 +4,19 @@ Each source is cut into blocks of equal bytes, and one block is read per slot.
 a target weight w, block i of a source is released at slot floor(i / w) and due by
 slot ceil((i + 1) / w), and of all released blocks the one due first comes next.  That
 keeps every source within one block of its share at any slot (Pfair scheduling).
-The schedule repeats after a fixed period, so it is made once for a period and joined.
+Slots are dealt out one by one until the first source runs out.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+import itertools
+import math
+from collections.abc import Iterator, Mapping, Sequence
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -20,35 +24,29 @@ from pyspark.sql.window import Window
 from lodestage.llm.tables import settle
 
 BLOCK_BYTES = 1 << 16
-PERIOD = 1000
+#: Blocks grow with a corpus that has more, so that the driver can hold their slots.
+MOST_BLOCKS = 1 << 20
 GROUP_ROWS = 10_000
 
 
-def pfair_schedule(weights: Mapping[str | None, float], period: int = PERIOD) -> list[str | None]:
-    """The source to read in each slot of a period.  Weights are rounded to whole slots,
-    at least one each, and count in proportion to their sum."""
-    names = sorted(weights, key=lambda name: (name is None, name or ""))
-    if not names or min(weights.values()) <= 0 or len(names) > period:
-        raise ValueError("each weight must be above 0, and a period needs a slot for each source")
-    total = sum(weights.values())
-    exact = {name: weights[name] / total * period for name in names}
-    slots = {name: max(1, int(exact[name])) for name in names}
-    by_need = sorted(names, key=lambda name: slots[name] - exact[name])
-    while (gap := period - sum(slots.values())) != 0:
-        for name in by_need[:gap] if gap > 0 else [n for n in reversed(by_need) if slots[n] > 1][:-gap]:
-            slots[name] += 1 if gap > 0 else -1
-    share = {name: Fraction(slots[name], period) for name in names}
-    waiting = [(0, k, 0) for k in range(len(names))]  # release, source, block
+def pfair_schedule(weights: Sequence[float]) -> Iterator[int]:
+    """The number of the source to read in each slot, without end.  Weights count in
+    proportion to their sum, exactly."""
+    if not weights or min(weights) <= 0:
+        raise ValueError("each weight must be above 0")
+    exact = [Fraction(weight) for weight in weights]
+    scale = math.lcm(*(weight.denominator for weight in exact))
+    parts = [int(weight * scale) for weight in exact]
+    total = sum(parts)
+    waiting = [(0, k, 0) for k in range(len(parts))]  # release, source, block
     due: list[tuple[int, int, int]] = []
-    order = []
-    for slot in range(period):
+    for slot in itertools.count():
         while waiting and waiting[0][0] <= slot:
             _, k, block = heapq.heappop(waiting)
-            heapq.heappush(due, (-int(-(block + 1) // share[names[k]]), k, block))
+            heapq.heappush(due, (-(-(block + 1) * total // parts[k]), k, block))
         _, k, block = heapq.heappop(due)
-        order.append(names[k])
-        heapq.heappush(waiting, (int((block + 1) // share[names[k]]), k, block + 1))
-    return order
+        yield k
+        heapq.heappush(waiting, ((block + 1) * total // parts[k], k, block + 1))
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str | None, float], size: Column | None = None,
@@ -58,7 +56,7 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float], size: Colu
     Returns one row per row of ``docs``: ``document`` holds its columns, and beside it
     stand ``slot`` and ``place``, which order the mix, and ``on_target``, true up to the
     slot at which the first source runs out.  Nothing is dropped or repeated: sources
-    that are left go on in their own slots.  ``size`` is a document's size, by default
+    that are left go on at their own pace.  ``size`` is a document's size, by default
     its text's bytes; a document belongs to the block in which it starts.
 
     Sources without a weight, the null source among them, are read as one, under the
@@ -67,21 +65,17 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float], size: Colu
     """
     weights = dict(weights)
     weights.setdefault(None, min(weights.values(), default=1.0))
-    schedule = pfair_schedule(weights)
     names = sorted(weights, key=lambda name: (name is None, name or ""))
-    turns = {name: [slot for slot, read in enumerate(schedule) if read == name] for name in names}
+    size = F.octet_length("text") if size is None else size
     spark = docs.sparkSession
-    # At most PERIOD rows, whatever the corpus.
-    slots = F.broadcast(spark.createDataFrame(
-        [(k, turn, len(turns[name]), slot) for k, name in enumerate(names) for turn, slot in enumerate(turns[name])],
-        "stream int, turn long, turns long, slot_in_period long"))
-    streams = F.create_map(*(F.lit(x) for k, name in enumerate(names) if name is not None for x in (name, k)))
-    stream = F.coalesce(streams[F.col("source")], F.lit(len(names) - 1)) if len(names) > 1 else F.lit(0)
+    streams = F.broadcast(spark.createDataFrame([(name, k) for k, name in enumerate(names) if name is not None],
+                                                "weighted string, stream int"))
+    known = (docs.select(F.struct("*").alias("document"), F.xxhash64(*docs.columns).alias("spread"),
+                         F.coalesce(size, F.lit(0)).cast("long").alias("size"), F.col("source").alias("weighted"))
+             .join(streams, "weighted", "left"))
 
     groups = 1 + docs.count() // GROUP_ROWS
-    size = F.octet_length("text") if size is None else size
-    spread = docs.select(F.struct("*").alias("document"), stream.alias("stream"),
-                         F.coalesce(size, F.lit(0)).cast("long").alias("size"), F.xxhash64(*docs.columns).alias("spread"))
+    spread = known.select("document", F.coalesce("stream", F.lit(len(names) - 1)).alias("stream"), "size", "spread")
     spread = spread.withColumn("group", F.pmod("spread", F.lit(groups)))
     sums = settle(spread.groupBy("stream", "group").agg(F.sum("size").alias("bytes")), "source-sizes")
     earlier = Window.orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
@@ -90,27 +84,36 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float], size: Colu
     within = (Window.partitionBy("stream", "group").orderBy("spread")
               .rowsBetween(Window.unboundedPreceding, -1))
 
-    def in_slots(rows: DataFrame) -> DataFrame:
-        """Find the slot of the block that holds byte ``place`` of each source."""
-        block = F.floor(F.col("place") / block_bytes)
-        return (rows.join(F.broadcast(slots.select("stream", "turns").distinct()), "stream")
-                .withColumn("turn", block % F.col("turns")).withColumn("period", F.floor(block / F.col("turns")))
-                .join(slots.drop("turns"), ["stream", "turn"])
-                .withColumn("slot", F.col("period") * len(schedule) + F.col("slot_in_period")))
-
-    ends = in_slots(sums.groupBy("stream").agg(F.sum("bytes").alias("place"))).agg(F.min("slot")).first()[0]
+    # One row a source.  Sources without any bytes need no slots.
+    totals = {row.stream: row.bytes for row in sums.groupBy("stream").agg(F.sum("bytes").alias("bytes")).collect() if row.bytes}
+    block_bytes = max(block_bytes, sum(totals.values()) // MOST_BLOCKS)
+    present = sorted(totals)
+    read = [0] * len(present)
+    order: list[tuple[int, int]] = []
+    for k in pfair_schedule([weights[names[stream]] for stream in present]) if present else ():
+        if read[k] == totals[present[k]] // block_bytes:  # the source ends in this block
+            break
+        order.append((present[k], read[k]))
+        read[k] += 1
+    ends = len(order)
+    at = np.array(order, dtype=np.int64).reshape(-1, 2)
+    slots = F.broadcast(spark.createDataFrame(pa.table({"stream": at[:, 0].astype(np.int32), "block": at[:, 1], "planned": np.arange(ends)})))
+    whole = sum(weights[names[stream]] for stream in present)
+    paces = F.broadcast(spark.createDataFrame([(stream, whole / weights[names[stream]]) for stream in present],
+                                              "stream int, pace double"))
     placed = (spread.withColumn("before", F.coalesce(F.sum("size").over(within), F.lit(0)))
-              .join(offsets, ["stream", "group"]).withColumn("place", F.col("offset") + F.col("before")))
-    return in_slots(placed).select("document", "slot", "place", (F.col("slot") < F.lit(ends)).alias("on_target"))
+              .join(offsets, ["stream", "group"]).withColumn("place", F.col("offset") + F.col("before"))
+              .withColumn("block", F.floor(F.col("place") / block_bytes))
+              .join(slots, ["stream", "block"], "left").join(paces, "stream", "left"))
+    # Blocks that the schedule doesn't reach come when they are due.
+    later = F.greatest(F.lit(ends), F.ceil((F.col("block") + 1) * F.col("pace")) - 1)
+    slot = F.coalesce("planned", F.when(F.col("pace").isNull(), 0).otherwise(later)).cast("long")
+    return placed.select("document", slot.alias("slot"), "place", (slot < ends).alias("on_target"))
 
 
-def damped_weights(docs: DataFrame, size: Column | None = None, power: float = 0.7,
-                   most: int = PERIOD // 2) -> dict[str | None, float]:
+def damped_weights(docs: DataFrame, size: Column | None = None, power: float = 0.7) -> dict[str | None, float]:
     """Target weights in proportion to a power of each source's size, so that small
-    sources get more than their share.  Past the ``most`` largest, sources count as one."""
+    sources get more than their share.  Documents without a source count as one."""
     size = F.octet_length("text") if size is None else size
-    sizes = (docs.groupBy("source").agg(F.sum(size).alias("size")).where("size > 0"))
-    largest = sizes.where("source is not null").orderBy(F.desc("size"), "source").limit(most).collect()
-    rest = (sizes.agg(F.sum("size")).first()[0] or 0) - sum(row["size"] for row in largest)
-    weights: dict[str | None, float] = {row.source: float(row["size"]) ** power for row in largest}
-    return weights | ({None: float(rest) ** power} if rest else {})
+    sizes = docs.groupBy("source").agg(F.sum(size).alias("size")).where("size > 0").collect()
+    return {row.source: float(row["size"]) ** power for row in sizes}

@@ -2,7 +2,7 @@
 
 import os
 import random
-from itertools import combinations
+from itertools import combinations, islice
 
 import numpy as np
 import pytest
@@ -119,12 +119,25 @@ def test_neighbours_match_brute_force(spark):
     assert [r.vec_id for r in sorted(found, key=lambda r: r.rank) if r.query_id == 7][:2] == [5, 6]
 
 
-def test_schedule_stays_within_a_block():
-    for weights in ({"a": 5, "b": 3, None: 2}, {k: 1 / (k + 1) for k in map(int, range(30))}, {"x": 1e9, "y": 1}):
-        order = pfair_schedule({str(k) if k is not None else None: w for k, w in weights.items()})
-        for name in set(order):
-            seen = np.cumsum([read == name for read in order])
-            assert abs(seen - order.count(name) / len(order) * np.arange(1, len(order) + 1)).max() < 1
+def test_schedule_stays_within_a_block_of_the_given_weights():
+    for weights in ([5, 3, 2], [1 / (k + 1) for k in range(30)], [1e9, 1], [9.5] + [1] * 19, [1.0] * 700):
+        order = np.fromiter(islice(pfair_schedule(weights), 50_000), int)
+        for k in range(len(weights)):
+            share = weights[k] / sum(weights) * np.arange(1, len(order) + 1)
+            assert abs(np.cumsum(order == k) - share).max() < 1 + 1e-6
+
+
+def test_mix_gives_many_sources_their_own_weights(spark):
+    docs = [(k, "x" * 100, f"s{k % 600}") for k in range(6000)] + [(k, "x" * 100, "large") for k in range(6000, 9000)]
+    frame = spark.createDataFrame(docs, TEXT + ", source string")
+    weights = damped_weights(frame)
+    assert len(weights) == 601
+    rows = mix_sources(frame, weights, block_bytes=100).where("on_target").collect()
+    order = [r.document.source for r in sorted(rows, key=lambda r: (r.slot, r.place))]
+    assert len(order) > 5000 and [r.slot for r in sorted(rows, key=lambda r: r.slot)] == list(range(len(order)))
+    for name in ("large", "s0", "s599"):
+        share = weights[name] / sum(weights.values()) * np.arange(1, len(order) + 1)
+        assert abs(np.cumsum([source == name for source in order]) - share).max() < 1 + 1e-6
 
 
 def test_mix_keeps_every_document_and_its_share(spark):
