@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodestage.llm.alignment import tokenizer_alignment
 from lodestage.llm.decontaminate import leaked_items
 from lodestage.llm.likelihood import train_masked_model
 from lodestage.llm.mixing import damped_weights, mix_sources
@@ -15,6 +16,8 @@ from lodestage.llm.neardup import near_duplicates
 from lodestage.llm.neighbours import nearest_neighbours
 from lodestage.llm.quality import train_quality_model
 from lodestage.llm.repeats import without_repeats
+from lodestage.llm.resampling import importance_sample
+from lodestage.llm.simhash import similar_fingerprints
 from lodestage.llm.tokens import token_count
 
 TOKEN_LIMIT = 2048
@@ -87,3 +90,22 @@ def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = train_masked_model(docs)
     scored = docs.select("doc_id", model.score_column(F.col("text")).alias("scored")).select("doc_id", "scored.*")
     return scored.withColumn("per_word", F.try_divide("log_likelihood", "n_words"))
+
+
+def benchmark_like_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw the tenth of all documents whose words are most like those of the benchmark."""
+    return importance_sample(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint every document and group those whose fingerprints are close."""
+    return similar_fingerprints(table(spark, tables_dir, "documents"))
+
+
+def tokenizer_agreement(spark: SparkSession, tables_dir: str, byte_level_file: str | None = None,
+                        piece_file: str | None = None) -> DataFrame:
+    """Align the tokens that two public tokenizers give every document."""
+    folder = os.environ.get("TOKENIZER_DIR", "")
+    return tokenizer_alignment(table(spark, tables_dir, "documents"),
+                               byte_level_file or os.path.join(folder, "byte_bpe_50k.json"),
+                               piece_file or os.path.join(folder, "piece_bpe_32k.model"))
