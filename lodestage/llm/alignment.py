@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from lodestage.llm.tables import settle
 
 SPACE_MARK = "▁"
-KNOWN_WORDS = 1 << 19
+KNOWN_WORDS = 1 << 17
 #: Before a single space between two words.
 WORD_EDGE = re.compile(r"(?<=\S)(?= \S)")
 _ALIGNED = ("text_key string, times long, n_a long, n_b long, n_groups long, groups_sha256 string, "
@@ -36,7 +36,8 @@ _ALIGNED = ("text_key string, times long, n_a long, n_b long, n_groups long, gro
 
 
 class Aligned(NamedTuple):
-    """The tokens of a piece of text: how many, its groups as text, and the linked ids."""
+    """The tokens of a piece of text: how many, its groups as text, each ended by ``;``, and
+    the linked ids."""
 
     n_a: int
     n_b: int
@@ -65,11 +66,11 @@ class Aligner:
         self.first.no_padding()
         self.second = SentencePieceProcessor(model_proto=piece_model)
         letters = _byte_letters()
-        vocabulary = self.first.get_vocab(with_added_tokens=False)
-        self.first_bytes = {id_: bytes(letters[letter] for letter in token) for token, id_ in vocabulary.items()}
         pieces = [self.second.id_to_piece(id_) for id_ in range(self.second.vocab_size())]
-        self.second_bytes = [bytes([int(piece[3:-1], 16)]) if self.second.is_byte(id_)
-                             else piece.replace(SPACE_MARK, " ").encode() for id_, piece in enumerate(pieces)]
+        vocabulary = self.first.get_vocab(with_added_tokens=False)
+        self.first_ids = _Ids({id_: bytes(letters[letter] for letter in token) for token, id_ in vocabulary.items()}, "|")
+        self.second_ids = _Ids({id_: bytes([int(piece[3:-1], 16)]) if self.second.is_byte(id_)
+                                else piece.replace(SPACE_MARK, " ").encode() for id_, piece in enumerate(pieces)}, ";")
         self.by_word = (json.loads(byte_level)["pre_tokenizer"].get("use_regex", False)
                         and not any(re.search(f"[^{SPACE_MARK}]{SPACE_MARK}", piece) for piece in pieces))
         self.known: dict[str, Aligned | None] = {}
@@ -78,35 +79,60 @@ class Aligner:
         """Align a text behind a space; None if the tokens of either don't spell it."""
         words = WORD_EDGE.split(" " + text) if self.by_word else [" " + text]
         known = self.known
+        if len(known) > KNOWN_WORDS:  # bounds memory; dropped words are aligned anew
+            known.clear()
         fresh = [word for word in dict.fromkeys(words) if word not in known]
-        if fresh:
-            if len(known) > KNOWN_WORDS:  # bounds memory; dropped words are aligned anew
-                known.clear()
-                fresh = list(dict.fromkeys(words))
-            known.update(zip(fresh, self._align(fresh)))
+        # Only the ends of a text may hold more space, which could join that of a neighbour.
+        apart = [word for word in fresh if word[1:2].isspace() or word[-1].isspace()]
+        for some in [fresh if not apart else [word for word in fresh if word not in apart], *([word] for word in apart)]:
+            known.update(zip(some, self._align(some)))
         found = [known[word] for word in words]
         if None in found:
             return None
         n_a, n_b, groups, a, b = zip(*found)
-        return Aligned(sum(n_a), sum(n_b), ";".join(groups), b"".join(a), b"".join(b))
-
-    def _align(self, pieces: list[str]) -> Iterator[Aligned | None]:
-        """Align pieces of text, each of which begins with a space."""
-        first = self.first.encode_batch_fast(pieces, add_special_tokens=False)
-        second = self.second.encode([piece[1:] for piece in pieces], num_threads=1)
-        for piece, encoding, b in zip(pieces, first, second):
-            a, whole = encoding.ids, piece.encode()
-            a_bytes, b_bytes = [self.first_bytes[id_] for id_ in a], [self.second_bytes[id_] for id_ in b]
-            if b"".join(a_bytes) != whole or b"".join(b_bytes) != whole:
-                yield None
-                continue
-            _, at_a, at_b = np.intersect1d(np.cumsum([*map(len, a_bytes)]), np.cumsum([*map(len, b_bytes)]),
-                                           assume_unique=True, return_indices=True)
-            ends = list(zip((at_a + 1).tolist(), (at_b + 1).tolist()))
-            groups = (",".join(map(str, a[i:k])) + "|" + ",".join(map(str, b[j:l]))
-                      for (i, j), (k, l) in zip([(0, 0), *ends], ends))
-            yield Aligned(len(a), len(b), ";".join(groups), np.array(a, dtype=np.int32)[at_a].tobytes(),
-                          np.array(b, dtype=np.int32)[at_b].tobytes())
+        return Aligned(sum(n_a), sum(n_b), "".join(groups), b"".join(a), b"".join(b))
+
+    def _align(self, words: list[str]) -> list[Aligned | None]:
+        """Align words, each of which begins with a space, as one text."""
+        if not words:
+            return []
+        joined = "".join(words)
+        whole = joined.encode()
+        a = self.first.encode_batch_fast([joined], add_special_tokens=False)[0].ids
+        b = self.second.encode(joined[1:])
+        if self.first_ids.spell(a) != whole or self.second_ids.spell(b) != whole:
+            return [None] if len(words) == 1 else [found for word in words for found in self._align([word])]
+        a, b = np.array(a, dtype=np.int32), np.array(b, dtype=np.int32)
+        ends_a, ends_b = np.cumsum(self.first_ids.sizes[a]), np.cumsum(self.second_ids.sizes[b])
+        ends, at_a, at_b = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)
+        first_a, first_b = np.append(0, at_a + 1), np.append(0, at_b + 1)  # of each group
+
+        # The ids as text, group by group: those of a, then those of b.
+        group_a, group_b = np.searchsorted(ends, ends_a), np.searchsorted(ends, ends_b)
+        names = np.empty(len(a) + len(b), dtype=object)
+        names[np.arange(len(a)) + first_b[group_a]] = self.first_ids.names[(ends[group_a] == ends_a).astype(int), a]
+        names[np.arange(len(b)) + first_a[group_b + 1]] = self.second_ids.names[(ends[group_b] == ends_b).astype(int), b]
+        names = names.tolist()
+
+        linked_a, linked_b = a[at_a].tobytes(), b[at_b].tobytes()
+        groups = np.searchsorted(ends, np.cumsum([len(word.encode()) for word in words])) + 1
+        cuts = [0, *groups.tolist()]
+        upto_a, upto_b = first_a[cuts].tolist(), first_b[cuts].tolist()
+        return [Aligned(j - i, l - k, "".join(names[i + k:j + l]), linked_a[4 * g:4 * h], linked_b[4 * g:4 * h])
+                for g, h, i, j, k, l in zip(cuts, cuts[1:], upto_a, upto_a[1:], upto_b, upto_b[1:])]
+
+
+class _Ids:
+    """A vocabulary by id: the bytes of each token, and the id as text followed by a comma
+    or, in the second row, by the mark that ends a group's ids."""
+
+    def __init__(self, tokens: dict[int, bytes], mark: str):
+        self.tokens = [tokens.get(id_, b"") for id_ in range(max(tokens) + 1)]
+        self.sizes = np.array([len(token) for token in self.tokens])
+        self.names = np.array([[f"{id_}{end}" for id_ in range(len(self.tokens))] for end in (",", mark)], dtype=object)
+
+    def spell(self, ids: list[int]) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, ids))
 
 
 def _align_texts(byte_level: str, piece_model: bytes):
@@ -114,20 +140,21 @@ def _align_texts(byte_level: str, piece_model: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         aligner = Aligner(byte_level, piece_model)
         for batch in batches:
-            keys, times, found = [], [], []
+            keys, times, digests, found = [], [], [], []
             for key, count, text in zip(batch["text_key"].to_pylist(), batch["times"].to_pylist(), batch["text"]):
                 aligned = aligner.text(text.as_py())
                 if aligned is not None:
                     keys.append(key)
                     times.append(count)
-                    found.append(aligned)
+                    digests.append(sha256(aligned.groups[:-1].encode()).hexdigest())
+                    found.append((aligned.n_a, aligned.n_b, aligned.a, aligned.b))
             if not found:
                 continue
-            n_a, n_b, groups, a, b = zip(*found)
+            n_a, n_b, a, b = zip(*found)
             ends = pa.array(np.cumsum([0, *(len(ids) // 4 for ids in a)]).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys), pa.array(times), pa.array(n_a), pa.array(n_b), pa.array(np.diff(ends), pa.int64()),
-                 pa.array([sha256(text.encode()).hexdigest() for text in groups]),
+                 pa.array(digests),
                  *(pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(ids), dtype=np.int32)))
                    for ids in (a, b))],
                 names=["text_key", "times", "n_a", "n_b", "n_groups", "groups_sha256", "a", "b"])
