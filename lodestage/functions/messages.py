@@ -31,6 +31,8 @@ FRACTIONAL_VARIANT = r"^(FLOAT|DOUBLE|DECIMAL\(.*\))$"
 # A "ride_id" member with a JSON number value, capturing the number as written.
 RIDE_ID_NUMBER = r'"ride_id"[ \t\r\n]*:[ \t\r\n]*(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
 
+ISO_TIMESTAMP = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})\z"
+
 
 def _number_as_written(text: Column, parsed: Column) -> Column:
     """The ride_id number exactly as the payload writes it ('1.50', '1E7').
@@ -44,6 +46,13 @@ def _number_as_written(text: Column, parsed: Column) -> Column:
     return F.get(F.filter(candidates, lambda t: t.try_cast("double") == value), 0)
 
 
+def event_time(timestamp: str, publish_time: str) -> Column:
+    """When a device saw what it reports: its ISO-8601 timestamp text, or the publish time
+    where that isn't a full date and time with an offset."""
+    full = F.col(timestamp).rlike(ISO_TIMESTAMP)
+    return F.coalesce(F.when(full, F.try_to_timestamp(timestamp)), F.col(publish_time))
+
+
 def payload_text(data: Column) -> Column:
     """Payload bytes as text; invalid bytes become U+FFFD, empty stays ''."""
     return F.make_valid_utf8(data.cast("string"))

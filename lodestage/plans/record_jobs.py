@@ -34,11 +34,11 @@ def typed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_input(spark, tables_dir, "typed_records")
 
 
-def fresh_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
+def fresh_warehouse(spark: SparkSession, purpose: str, kind: type[Warehouse] = Warehouse) -> Warehouse:
     """A warehouse with its own storage folder and table namespace."""
     root = fresh_dir(spark, purpose)
     tag = purpose.replace("-", "_")
-    return Warehouse(spark, root, prefix=f"{tag}_{root.rsplit('-', 1)[1]}_")
+    return kind(spark, root, prefix=f"{tag}_{root.rsplit('-', 1)[1]}_")
 
 
 def unloaded_rows(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:

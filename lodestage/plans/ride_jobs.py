@@ -14,13 +14,17 @@ from lodestage.functions.messages import payload_text, rows_where, with_string_m
 from lodestage.functions.render import (carries_unquoted, double_text, quoted_csv_field,
                                         unquoted_csv_line)
 from lodestage.operators.sketches import quantiles
+from lodestage.operators.tracks import track_summary
 from lodestage.operators.words import count_per_element as count_elements
 from lodestage.plans.record_jobs import RIDE_POINTS_TABLE, fresh_warehouse
 from lodestage.session import fresh_dir
 from lodestage.sources.messages import (parse_rides, read_message_stream, read_messages,
                                         with_text)
 from lodestage.sources.schemas import declared_schema, read_declared
+from lodestage.sources.snapshots import SnapshotWarehouse
+from lodestage.streaming.handoff import ManifestLoad, RideStaging
 from lodestage.streaming.ingest import RideIngest
+from lodestage.streaming.ride_state import HourlyActivity, LatestPositions, timed_rides
 
 
 def messages_path(tables_dir: str) -> str:
@@ -216,6 +220,42 @@ def stream_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/rows")
 
 
+def ride_stage_pipe_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(ride_id, long, lat): the ride points table after one job has staged every message
+    and another has loaded what was staged."""
+    schema = declared_schema(read_declared(spark, tables_dir), RIDE_POINTS_TABLE)
+    stage = fresh_dir(spark, "handoff-stage")
+    load = ManifestLoad(spark, fresh_warehouse(spark, "handoff"), RIDE_POINTS_TABLE, schema, stage,
+                        fresh_dir(spark, "handoff-load"))
+    RideStaging(spark, stage, fresh_dir(spark, "handoff-staging"), max_rows_per_file=100).run(
+        read_message_stream(spark, messages_path(tables_dir)))
+    load.run()
+    return load.table_rows()
+
+
+def ride_latest_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(ride_id, event_time, long, lat): where each ride was last seen."""
+    latest = LatestPositions(fresh_warehouse(spark, "positions", SnapshotWarehouse), "analytics.mobility.latest_positions",
+                             fresh_dir(spark, "positions"))
+    latest.run(read_message_stream(spark, messages_path(tables_dir)))
+    return latest.read()
+
+
+def ride_activity_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(hour, n_points, n_rides, pickups, dropoffs) by UTC hour of event time."""
+    activity = HourlyActivity(fresh_warehouse(spark, "activity", SnapshotWarehouse), "analytics.mobility.ride_activity",
+                              fresh_dir(spark, "activity"))
+    activity.run(read_message_stream(spark, messages_path(tables_dir)))
+    return activity.read()
+
+
+def ride_trip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(ride_id, n_points, started_at, ended_at, distance_km) of each ride, from its
+    positions on the globe."""
+    rides = timed_rides(ride_messages(spark, tables_dir))
+    return track_summary(rides.where("lat between -90 and 90 and long between -180 and 180"), "ride_id")
+
+
 # DuckDB statement for the ride-status count: payloads that are not valid UTF-8
 # or not JSON objects holding a string ride_status count under NULL.
 COUNT_PER_ELEMENT_SQL = r"""

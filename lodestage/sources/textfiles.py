@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lodestage.session import shared_dir
+from lodestage.session import fresh_dir
 
 
 def write_lines(df: DataFrame, path: str, line: str = "line", files: int | None = None) -> str:
@@ -46,8 +46,11 @@ def read_numbered_lines(spark: SparkSession, pattern: str | list[str], root: str
     below the folders matched by ``pattern`` is read.  A large file is read in
     several splits; each split's lines are numbered locally, and the split's
     offset within its file comes from a running sum over the (few) split
-    line counts, so no file is ever funneled through one task.  The lines are
-    read twice: once to count each split's lines, once to number them.
+    line counts, so no file is ever funneled through one task.
+
+    The files are read once, into the shared folder, and the stored lines are numbered.
+    Where a file is split depends on the cluster's size, which may change between
+    two reads.
     """
     reader = spark.read.option("recursiveFileLookup", str(recursive).lower())
     if line_sep:
@@ -57,16 +60,15 @@ def read_numbered_lines(spark: SparkSession, pattern: str | list[str], root: str
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("seq"))
+    stored = fresh_dir(spark, "text-lines")
+    raw.write.parquet(stored)
+    raw = spark.read.schema(raw.schema).parquet(stored)
     splits = raw.groupBy("file", "block").agg(F.min("seq").alias("first_seq"),
                                               F.count(F.lit(1)).alias("n"))
     before = F.sum("n").over(Window.partitionBy("file").orderBy("block")
                              .rowsBetween(Window.unboundedPreceding, -1))
     offsets = splits.select("file", "block", "first_seq",
                             F.coalesce(before, F.lit(0)).alias("offset"))
-    # One row per split, saved to the shared checkpoint folder so that the lines are
-    # counted once and Spark knows the size when it chooses how to join.
-    shared_dir(spark)
-    offsets = offsets.checkpoint(eager=True)
     numbered = raw.join(offsets, ["file", "block"]).select(
         "file", (F.col("offset") + F.col("seq") - F.col("first_seq") + 1).alias("line_no"), "line")
     below = F.char_length(F.regexp_replace(F.lit(root.rstrip("/")), SCHEME, "")) + 1

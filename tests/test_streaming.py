@@ -67,6 +67,18 @@ def test_numbered_lines_across_endings_and_splits(spark):
     assert Counter((r.path, r.line_no, r.line) for r in got) == want
 
 
+def test_numbered_lines_stay_when_the_cluster_changes_size(spark):
+    root = fresh_dir(spark, "resized")
+    (spark.range(0, 200_000, 1, 1).selectExpr("cast(id as string) as value").write.text(root))
+    lines = read_numbered_lines(spark, root, root)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        row = lines.agg(F.count("*"), F.count_if(F.col("line").cast("bigint") + 1 == F.col("line_no"))).first()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert tuple(row) == (200_000, 200_000)
+
+
 def test_pipe_loads_each_staged_batch_once(spark):
     schema = DeclaredSchema.from_descriptor(
         '{"schema":[{"dataType":{"type":"text"},"name":"ride_id","nullable":true},'
