@@ -20,6 +20,7 @@ from lodestage.plans.text_jobs import WORD_COUNT_SQL, word_count
 from lodestage.sources.sequence import derive_test_records, sequence
 from lodestage.sources.schemas import (DeclaredColumn, DeclaredSchema, declared_columns,
                                        declared_schema, declared_schemas, read_declared)
+from lodestage.sources.restore import restore_tables
 from lodestage.sources.stage import csv_round_trip, read_stage, write_stage
 from lodestage.sources.tables import Warehouse
 from lodestage.session import fresh_dir, read_input
@@ -173,6 +174,19 @@ def declared_tables_create(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cols
 
 
+def unloaded_tables_restore(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(table_name, rows_loaded, rows_rejected) for every declared or unloaded table, after
+    rebuilding the declared ones from their unloaded rows."""
+    schemas = declared_schemas(read_declared(spark, tables_dir))
+    warehouse, stage = fresh_warehouse(spark, "restore"), fresh_dir(spark, "restore-stage")
+    rejects = restore_tables(warehouse, read_input(spark, tables_dir, "unload_rows"), schemas, stage)
+    counts = rejects.groupBy(F.col("source_table").alias("table_name")).agg(
+        F.lit(0).cast("long").alias("loaded"), F.count("*").alias("rejected"))
+    for name in schemas:
+        counts = counts.union(warehouse.read(name).agg(F.lit(name), F.count("*"), F.lit(0).cast("long")))
+    return counts.groupBy("table_name").agg(F.sum("loaded").alias("rows_loaded"), F.sum("rejected").alias("rows_rejected"))
+
+
 def csv_stage_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed records written to a CSV stage and read back with their types."""
     return csv_round_trip(typed_records(spark, tables_dir), fresh_dir(spark, "csv-stage"))
@@ -225,8 +239,9 @@ def typed_roundtrip(spark: SparkSession, tables_dir: str, start: int = 1,
     text_schema = StructType([StructField(n, StringType()) for n in schema.names])
     fields = read_stage(spark, unload_dir, text_schema, "csv")
     values, position = decode_expr(F.array(*[F.col(n) for n in schema.names]), schema)
-    decoded = fields.select(*values, position.alias("failed")).where(F.col("failed").isNull())
-    return decoded.select(render_record("text_column", "number_column", "boolean_column")
+    # The table held valid records, so a row that doesn't decode was damaged on the way.
+    whole = F.assert_true(position.isNull(), f"{TYPED_TABLE} was unloaded with a row that doesn't decode").isNull()
+    return fields.where(whole).select(*values).select(render_record("text_column", "number_column", "boolean_column")
                           .alias("line"))
 
 
@@ -389,3 +404,13 @@ SELECT source_table, file_name, row_no, position::INT AS position FROM failing
 UNION ALL
 SELECT source_table, file_name, row_no, 0 AS position FROM r WHERE len(fields) <> n
 """
+
+UNLOADED_TABLES_RESTORE_SQL = rf"""
+WITH rejected AS (SELECT source_table, count(*) AS n FROM ({DECODE_REJECTS_SQL}) GROUP BY ALL),
+unloaded AS (SELECT source_table, count(*) AS n FROM unload_rows GROUP BY ALL)
+SELECT coalesce(d.table_name, u.source_table) AS table_name,
+       CASE WHEN d.table_name IS NULL THEN 0 ELSE coalesce(u.n, 0) - coalesce(r.n, 0) END::BIGINT AS rows_loaded,
+       CASE WHEN d.table_name IS NULL THEN u.n ELSE coalesce(r.n, 0) END::BIGINT AS rows_rejected
+FROM declared_schemas d FULL JOIN unloaded u ON d.table_name = u.source_table
+LEFT JOIN rejected r ON r.source_table = u.source_table
+"""

@@ -4,6 +4,7 @@ round trip, and writing text files."""
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,8 @@ from lodestage.plans.text_jobs import corpus_lines
 from lodestage.session import fresh_dir
 from lodestage.sources.schemas import DeclaredColumn, DeclaredSchema, declared_schema, read_declared
 from lodestage.sources.stage import read_stage, write_stage
-from lodestage.sources.textfiles import read_lines, write_lines
+from lodestage.sources.tables import Warehouse
+from lodestage.sources.textfiles import read_lines, read_matched_lines, write_lines
 
 log = logging.getLogger("lodestage")
 
@@ -68,36 +70,55 @@ READ_BACK = DeclaredSchema((DeclaredColumn("word", "string", True),
                             DeclaredColumn("count", "bigint", False)))
 
 
-def word_count_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(line): count words, replace the stored counts table with them, read the
+STORED_COUNTS = DeclaredSchema((DeclaredColumn("word", "string", True), DeclaredColumn("count", "string", True)))
+
+
+def store_and_export_counts(lines: DataFrame, warehouse: Warehouse, table: str, schema: DeclaredSchema,
+                            output: str | None = None) -> DataFrame:
+    """(line): count the words of ``lines``, replace the rows of ``table`` with them, read the
     table back through a CSV stage, and export 'word: count' text files.
 
     Steps: counts with side metrics in one pass; the table is created from its
     declared schema if missing; the load stages the rows as Parquet files,
     validated while staging, and the table switches to them; the unload
     writes the table to a CSV stage and decodes it; the export writes text
-    files, which are what this job returns.
+    files, which are what this job returns.  They go to a new folder below ``output``, or
+    beside the stage.  A stored row that doesn't decode stops the job.
     """
-    declared = read_declared(spark, tables_dir)
-    schema = declared_schema(declared, WORD_COUNTS_TABLE)
-    counts, metrics = count_words_with_metrics(corpus_lines(spark, tables_dir).select("line"))
+    spark = warehouse.spark
+    counts, metrics = count_words_with_metrics(lines)
     as_text = counts.select(F.col("word"), F.col("count").cast("string").alias("count"))
-    wh = fresh_warehouse(spark, "word-count-roundtrip")
-    result = wh.load(as_text, WORD_COUNTS_TABLE, mode="truncate", create="if_needed",
-                     schema=schema)
+    result = warehouse.load(as_text, table, mode="truncate", create="if_needed", schema=schema)
     report_metrics(metrics, f"{result.stage_path}/metrics", spark)
 
     unload = f"{result.stage_path}/unload"
-    table = wh.read(WORD_COUNTS_TABLE)
-    write_stage(table, unload, "csv")
-    fields = read_stage(spark, unload, table.schema, "csv")
+    stored = warehouse.read(table)
+    write_stage(stored, unload, "csv")
+    fields = read_stage(spark, unload, stored.schema, "csv")
     values, failed = decode_fields(F.array("word", "count"), READ_BACK)
-    decoded = fields.select(*values, failed.alias("failed")).where(F.col("failed").isNull())
-    export = f"{result.stage_path}/export"
-    write_lines(decoded.select(count_line("word", "count").alias("line")), export)
+    decoded = fields.where(F.assert_true(failed.isNull(), f"{table} holds a row that is no word count").isNull())
+    export = f"{output.rstrip('/')}/export-{uuid.uuid4().hex[:12]}" if output else f"{result.stage_path}/export"
+    write_lines(decoded.select(*values).select(count_line("word", "count").alias("line")), export)
     return read_lines(spark, export)
 
 
+def word_count_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(line): the words of all text lines, by way of the stored counts table."""
+    schema = declared_schema(read_declared(spark, tables_dir), WORD_COUNTS_TABLE)
+    return store_and_export_counts(corpus_lines(spark, tables_dir).select("line"),
+                                   fresh_warehouse(spark, "word-count-roundtrip"), WORD_COUNTS_TABLE, schema)
+
+
+def text_files_word_counts(warehouse: Warehouse, pattern: str, table: str, output: str) -> DataFrame:
+    """(line): count the words of the text files that ``pattern`` matches, store the counts in
+    ``table`` and export them as 'word: count' lines below ``output``.
+
+    Files in matched folders don't count, and a pattern that matches no file is an error.
+    Every run replaces the table's rows and exports to a folder of its own.
+    """
+    return store_and_export_counts(read_matched_lines(warehouse.spark, pattern), warehouse, table, STORED_COUNTS, output)
+
+
 def text_sink(spark: SparkSession, tables_dir: str, files: int = 4) -> DataFrame:
     """(line): lines without CR or LF written as LF-terminated UTF-8 text files
     under a fresh prefix, in several files, and read back."""

@@ -25,6 +25,7 @@ load, for a retry or an audit.
 
 from __future__ import annotations
 
+import json
 import uuid
 from dataclasses import dataclass
 
@@ -42,6 +43,9 @@ from lodestage.sources.stage import read_stage, write_stage
 # NOT NULL in their DDL without enforcing or reporting it, so the loader keeps
 # the declaration itself and checks it on every load.
 NOT_NULL_PROPERTY = "lodestage.not_null"
+# Table property with the declared types of texts of limited length, as JSON by column:
+# Spark turns these columns into plain strings when a table gets a new location.
+LIMITED_TEXTS_PROPERTY = "lodestage.limited_texts"
 
 
 class TableMissing(Exception):
@@ -59,6 +63,11 @@ class LoadResult:
     rejects: DataFrame | None = None
 
 
+def _literal(text: str) -> str:
+    """A text as a SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def violations(schema: DeclaredSchema) -> Column:
     """Name of the first declared column a (conformed) row breaks, else NULL.
 
@@ -134,9 +143,11 @@ class Warehouse:
             columns += f", `{partition_column}` string"
             partitioning = f" PARTITIONED BY (`{partition_column}`)"
         not_null = ",".join(c.name for c in schema.columns if not c.nullable)
+        limited = json.dumps({c.name: c.data_type for c in schema.columns if c.length is not None})
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table_id(name)} ({columns}) "
                        f"USING parquet{partitioning} LOCATION '{self._new_data_dir(name)}' "
-                       f"TBLPROPERTIES ('{NOT_NULL_PROPERTY}' = '{not_null}')")
+                       f"TBLPROPERTIES ('{NOT_NULL_PROPERTY}' = {_literal(not_null)}, "
+                       f"'{LIMITED_TEXTS_PROPERTY}' = {_literal(limited)})")
         return True
 
     def overwrite_partition(self, rows: DataFrame, name: str, column: str, value: str) -> None:
@@ -162,12 +173,13 @@ class Warehouse:
         props = {r.key: r.value for r in
                  self.spark.sql(f"SHOW TBLPROPERTIES {self.table_id(name)}").collect()}
         not_null = set(filter(None, props.get(NOT_NULL_PROPERTY, "").split(",")))
+        limited = json.loads(props.get(LIMITED_TEXTS_PROPERTY, "{}"))
         seen, cols = set(), []
         for r in ddl:
             if r.col_name in seen:
                 continue
             seen.add(r.col_name)
-            cols.append(DeclaredColumn(r.col_name, r.data_type, r.col_name not in not_null))
+            cols.append(DeclaredColumn(r.col_name, limited.get(r.col_name, r.data_type), r.col_name not in not_null))
         return DeclaredSchema(tuple(cols))
 
     def read(self, name: str) -> DataFrame:
@@ -294,6 +306,10 @@ class Warehouse:
         staged.write.mode("errorifexists").parquet(new_dir)
         self._switch_location(name, new_dir)
 
+    def replace_rows(self, rows: DataFrame, name: str) -> None:
+        """Replace a table's rows with ones that fit it already, in the order of its columns."""
+        self._publish(rows, name, "truncate")
+
     # -- unloading --------------------------------------------------------------
     def unload(self, name: str, stage_path: str, fmt: str = "csv", mapper=None) -> DataFrame:
         """Unload the whole table to files in ``stage_path`` and read them back

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +39,19 @@ def plain_path(uri: Column) -> Column:
     return F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), SCHEME, "")
 
 
+def read_matched_lines(spark: SparkSession, pattern: str) -> DataFrame:
+    """(line): every line of the files that ``pattern`` itself matches.
+
+    Spark also reads the files inside folders that a pattern matches; those are left out.
+    """
+    depth = lambda path: re.sub(SCHEME, "", path).count("/")
+    lines, wanted = spark.read.text(pattern), depth(pattern)
+    if not any(depth(path) == wanted for path in lines.inputFiles()):
+        raise FileNotFoundError(f"no file matches {pattern}")
+    here = F.regexp_count(plain_path(F.col("_metadata.file_path")), F.lit("/")) == wanted
+    return lines.where(here).select(F.col("value").alias("line"))
+
+
 def read_numbered_lines(spark: SparkSession, pattern: str | list[str], root: str,
                         recursive: bool = False, line_sep: str | None = None) -> DataFrame:
     """(path, line_no, line) for every line of the files matched by ``pattern``.

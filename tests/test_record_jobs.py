@@ -19,6 +19,7 @@ EXACT = [
     ("word_counts_reconcile", R.WORD_COUNTS_RECONCILE_SQL),
     ("ride_points_unload", R.RIDE_POINTS_UNLOAD_SQL),
     ("csv_stage_roundtrip", "SELECT * FROM typed_records"),
+    ("unloaded_tables_restore", R.UNLOADED_TABLES_RESTORE_SQL),
     ("schema_conform", R.SCHEMA_CONFORM_SQL),
     ("typed_records_load", R.VALID_TYPED_SQL),
     ("typed_roundtrip", R.RENDER_RANGE_SQL),

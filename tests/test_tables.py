@@ -7,9 +7,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from lodestage.plans.record_jobs import fresh_warehouse
 from lodestage.session import fresh_dir
 from lodestage.sources.queries import STAGED_LINES_QUERY, query_scan
-from lodestage.sources.schemas import DeclaredSchema
+from lodestage.sources.schemas import DeclaredColumn, DeclaredSchema
 from lodestage.sources.tables import SchemaViolation, TableMissing, Warehouse
 
 TYPED = DeclaredSchema.from_descriptor(
@@ -167,3 +168,13 @@ def test_jdbc_load_validates_before_touching_the_database(spark):
     with pytest.raises(Exception, match="number_column"):
         jdbc_staged_load(bad, "jdbc:unreachable://nowhere", "typed_records", TYPED,
                          fresh_dir(spark, "jdbc-stage"), {"user": "nobody"})
+
+
+def test_a_replaced_table_keeps_its_text_lengths(spark):
+    warehouse = fresh_warehouse(spark, "lengths")
+    schema = DeclaredSchema((DeclaredColumn("it's", "varchar(3)", False), DeclaredColumn("n", "bigint", True)))
+    rows = spark.createDataFrame([("abc", 1), ("abcd", 2)], "`it's` string, n long")
+    for _ in range(2):
+        result = warehouse.load(rows, "a.b.t", mode="truncate", schema=schema, strict=False)
+        assert warehouse.schema_of("a.b.t") == schema
+        assert [r.n for r in warehouse.read("a.b.t").collect()] == [1] and result.rejects.count() == 1
