@@ -17,6 +17,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import sha256
 from typing import NamedTuple
 
@@ -28,7 +29,10 @@ from pyspark.sql import functions as F
 from lodestage.llm.tables import settle
 
 SPACE_MARK = "▁"
-KNOWN_WORDS = 1 << 17
+#: Words that a task remembers: up to twice as many, of which the older are dropped first.
+KNOWN_WORDS = 100_000
+#: Words of one text that are aligned at once, and texts whose results are held at once.
+BLOCK_WORDS, HELD_TEXTS = 1 << 14, 1000
 #: Before a single space between two words.
 WORD_EDGE = re.compile(r"(?<=\S)(?= \S)")
 _ALIGNED = ("text_key string, times long, n_a long, n_b long, n_groups long, groups_sha256 string, "
@@ -36,14 +40,13 @@ _ALIGNED = ("text_key string, times long, n_a long, n_b long, n_groups long, gro
 
 
 class Aligned(NamedTuple):
-    """The tokens of a piece of text: how many, its groups as text, each ended by ``;``, and
-    the linked ids."""
+    """The tokens of a word or text: how many, its groups (as text, each ended by ``;``, or
+    the digest of a text's), and the ids of every link, a before b."""
 
     n_a: int
     n_b: int
     groups: str
-    a: bytes
-    b: bytes
+    links: bytes
 
 
 def _byte_letters() -> dict[str, int]:
@@ -74,23 +77,38 @@ class Aligner:
         self.by_word = (json.loads(byte_level)["pre_tokenizer"].get("use_regex", False)
                         and not any(re.search(f"[^{SPACE_MARK}]{SPACE_MARK}", piece) for piece in pieces))
         self.known: dict[str, Aligned | None] = {}
+        self.older: dict[str, Aligned | None] = {}
 
     def text(self, text: str) -> Aligned | None:
         """Align a text behind a space; None if the tokens of either don't spell it."""
         words = WORD_EDGE.split(" " + text) if self.by_word else [" " + text]
-        known = self.known
-        if len(known) > KNOWN_WORDS:  # bounds memory; dropped words are aligned anew
-            known.clear()
-        fresh = [word for word in dict.fromkeys(words) if word not in known]
         # Only the ends of a text may hold more space, which could join that of a neighbour.
-        apart = [word for word in fresh if word[1:2].isspace() or word[-1].isspace()]
-        for some in [fresh if not apart else [word for word in fresh if word not in apart], *([word] for word in apart)]:
-            known.update(zip(some, self._align(some)))
-        found = [known[word] for word in words]
-        if None in found:
-            return None
-        n_a, n_b, groups, a, b = zip(*found)
-        return Aligned(sum(n_a), sum(n_b), "".join(groups), b"".join(a), b"".join(b))
+        ends = {word for word in (words[0], words[-1]) if word[1:2].isspace() or word[-1].isspace()}
+        digest, total_a, total_b, links = sha256(), 0, 0, []
+        for at in range(0, len(words), BLOCK_WORDS):
+            found = self._look_up(words[at:at + BLOCK_WORDS], ends)
+            if None in found:
+                return None
+            n_a, n_b, groups, linked = zip(*found)
+            digest.update("".join(groups)[:-1].encode() if at + BLOCK_WORDS >= len(words) else "".join(groups).encode())
+            total_a, total_b = total_a + sum(n_a), total_b + sum(n_b)
+            links += linked
+        return Aligned(total_a, total_b, digest.hexdigest(), b"".join(links))
+
+    def _look_up(self, words: list[str], ends: set[str]) -> list[Aligned | None]:
+        if len(self.known) > KNOWN_WORDS:
+            self.known, self.older = {}, self.known
+        known, older, fresh = self.known, self.older, []
+        for word in dict.fromkeys(words):
+            if word not in known:
+                if word in older:
+                    known[word] = older[word]
+                elif word in ends:
+                    known.update(zip([word], self._align([word])))
+                else:
+                    fresh.append(word)
+        known.update(zip(fresh, self._align(fresh)))
+        return [known[word] for word in words]
 
     def _align(self, words: list[str]) -> list[Aligned | None]:
         """Align words, each of which begins with a space, as one text."""
@@ -114,11 +132,11 @@ class Aligner:
         names[np.arange(len(b)) + first_a[group_b + 1]] = self.second_ids.names[(ends[group_b] == ends_b).astype(int), b]
         names = names.tolist()
 
-        linked_a, linked_b = a[at_a].tobytes(), b[at_b].tobytes()
+        links = np.stack([a[at_a], b[at_b]], axis=1).tobytes()
         groups = np.searchsorted(ends, np.cumsum([len(word.encode()) for word in words])) + 1
         cuts = [0, *groups.tolist()]
         upto_a, upto_b = first_a[cuts].tolist(), first_b[cuts].tolist()
-        return [Aligned(j - i, l - k, "".join(names[i + k:j + l]), linked_a[4 * g:4 * h], linked_b[4 * g:4 * h])
+        return [Aligned(j - i, l - k, "".join(names[i + k:j + l]), links[8 * g:8 * h])
                 for g, h, i, j, k, l in zip(cuts, cuts[1:], upto_a, upto_a[1:], upto_b, upto_b[1:])]
 
 
@@ -135,29 +153,29 @@ class _Ids:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
+@lru_cache(maxsize=1)
+def _aligner(byte_level: str, piece_model: bytes) -> Aligner:
+    """The aligner of a Python worker, which keeps it from task to task."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return Aligner(byte_level, piece_model)
+
+
 def _align_texts(byte_level: str, piece_model: bytes):
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        aligner = Aligner(byte_level, piece_model)
-        for batch in batches:
-            keys, times, digests, found = [], [], [], []
-            for key, count, text in zip(batch["text_key"].to_pylist(), batch["times"].to_pylist(), batch["text"]):
-                aligned = aligner.text(text.as_py())
-                if aligned is not None:
-                    keys.append(key)
-                    times.append(count)
-                    digests.append(sha256(aligned.groups[:-1].encode()).hexdigest())
-                    found.append((aligned.n_a, aligned.n_b, aligned.a, aligned.b))
-            if not found:
-                continue
-            n_a, n_b, a, b = zip(*found)
-            ends = pa.array(np.cumsum([0, *(len(ids) // 4 for ids in a)]).astype(np.int32))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys), pa.array(times), pa.array(n_a), pa.array(n_b), pa.array(np.diff(ends), pa.int64()),
-                 pa.array(digests),
-                 *(pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(ids), dtype=np.int32)))
-                   for ids in (a, b))],
-                names=["text_key", "times", "n_a", "n_b", "n_groups", "groups_sha256", "a", "b"])
+        aligner = _aligner(byte_level, piece_model)
+        for whole in batches:
+            for at in range(0, whole.num_rows, HELD_TEXTS):
+                batch = whole.slice(at, HELD_TEXTS)
+                found = [aligner.text(text.as_py()) for text in batch["text"]]
+                kept = batch.filter(pa.array([aligned is not None for aligned in found]))
+                n_a, n_b, digests, links = zip(*filter(None, found)) if kept.num_rows else [()] * 4
+                ends = np.cumsum([0, *(len(ids) // 8 for ids in links)])
+                ids = np.frombuffer(b"".join(links), dtype=np.int32).reshape(-1, 2)
+                yield pa.RecordBatch.from_arrays(
+                    [kept["text_key"], kept["times"], pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()),
+                     pa.array(np.diff(ends)), pa.array(digests, pa.string()),
+                     *(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(column.copy())) for column in ids.T)],
+                    names=["text_key", "times", "n_a", "n_b", "n_groups", "groups_sha256", "a", "b"])
     return align
 
 
