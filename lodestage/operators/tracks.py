@@ -38,3 +38,30 @@ def track_summary(positions: DataFrame, key: str, slice_seconds: int = SLICE_SEC
             .agg(F.sum("n").alias("n_points"), F.min("first.event_time").alias("started_at"),
                  F.max("last.event_time").alias("ended_at"),
                  (F.coalesce(F.sum("km"), F.lit(0.0)) + F.coalesce(F.sum("gap"), F.lit(0.0))).alias("distance_km")))
+
+
+def busiest_moments(spans: DataFrame, start: str, end: str, slice_seconds: int = 60) -> DataFrame:
+    """(hour, peak, peak_at): how many ``spans`` of time run at once at the busiest instant of
+    each UTC hour in which one starts or ends, and the earliest such instant.
+
+    Both ends of a span belong to it.  Starts and ends are first summed for each instant.  They
+    are then counted within short slices of time, on top of the spans that run when the slice
+    begins.  Only one row for each slice is ever put in order as a whole.
+    """
+    hour, at = 3_600_000_000, F.col("at")
+    first, last = F.unix_micros(start), F.unix_micros(end)
+    changes = spans.select(F.explode(F.array(
+        F.struct(first.alias("at"), F.lit(1).alias("change")), F.struct((last + 1).alias("at"), F.lit(-1).alias("change")),
+        *[F.struct((edge - F.pmod(edge, F.lit(hour))).alias("at"), F.lit(0).alias("change")) for edge in (first, last)])).alias("c"))
+    shown = changes.where("c.change = 0").select(F.col("c.at").alias("hour")).distinct()
+    moments = (changes.groupBy("c.at").agg(F.sum("c.change").alias("change"))
+               .withColumn("slice", F.floor(at / (slice_seconds * 1_000_000))))
+    earlier = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    running = moments.groupBy("slice").agg(F.sum("change").alias("change")).select(
+        "slice", F.coalesce(F.sum("change").over(earlier), F.lit(0)).alias("running"))
+    counted = moments.join(running, "slice").select(
+        "at", (F.col("running") + F.sum("change").over(Window.partitionBy("slice").orderBy("at"))).alias("peak"))
+    peaks = (counted.groupBy((at - F.pmod(at, F.lit(hour))).alias("hour"))
+             .agg(F.max(F.struct("peak", (-at).alias("before"))).alias("top")))
+    return peaks.join(shown, "hour").select(F.timestamp_micros("hour").alias("hour"), F.col("top.peak").alias("peak"),
+                                            F.timestamp_micros(-F.col("top.before")).alias("peak_at"))

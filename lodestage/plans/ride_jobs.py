@@ -14,7 +14,7 @@ from lodestage.functions.messages import payload_text, rows_where, with_string_m
 from lodestage.functions.render import (carries_unquoted, double_text, quoted_csv_field,
                                         unquoted_csv_line)
 from lodestage.operators.sketches import quantiles
-from lodestage.operators.tracks import track_summary
+from lodestage.operators.tracks import busiest_moments, track_summary
 from lodestage.operators.words import count_per_element as count_elements
 from lodestage.plans.record_jobs import RIDE_POINTS_TABLE, fresh_warehouse
 from lodestage.session import fresh_dir
@@ -256,6 +256,12 @@ def ride_trip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return track_summary(rides.where("lat between -90 and 90 and long between -180 and 180"), "ride_id")
 
 
+def rides_under_way(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(hour, peak_rides, peak_at): the most rides under way at once in each hour."""
+    peaks = busiest_moments(ride_trip_summary(spark, tables_dir), "started_at", "ended_at")
+    return peaks.withColumnRenamed("peak", "peak_rides")
+
+
 # DuckDB statement for the ride-status count: payloads that are not valid UTF-8
 # or not JSON objects holding a string ride_status count under NULL.
 COUNT_PER_ELEMENT_SQL = r"""

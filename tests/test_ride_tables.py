@@ -131,6 +131,19 @@ def test_trips_match_a_walk_along_each_ride(spark, case):
         assert r.distance_km == pytest.approx(sum(map(distance, track, track[1:])), rel=1e-9, abs=1e-9)
 
 
+def test_peaks_match_a_count_at_every_instant(spark, case):
+    tables_dir, _ = case
+    spans = [tuple(r) for r in ride_jobs.ride_trip_summary(spark, tables_dir).select(micros("started_at"), micros("ended_at")).collect()]
+    hour_of = lambda t: t - t % 3_600_000_000
+    want = {}
+    for hour in {hour_of(t) for span in spans for t in span}:
+        moments = {hour} | {start for start, _ in spans if hour_of(start) == hour}
+        peak, at = max((sum(a <= t <= b for a, b in spans), -t) for t in moments)
+        want[hour] = (peak, -at)
+    got = ride_jobs.rides_under_way(spark, tables_dir).select(micros("hour"), "peak_rides", micros("peak_at")).collect()
+    assert len(got) == len(want) and {r.hour: (r.peak_rides, r.peak_at) for r in got} == want
+
+
 def test_event_times_need_a_full_date_and_offset(spark):
     # Made-up timestamps, readable ones first.
     texts = ["2026-03-02T10:00:00Z", "2026-03-02T10:00:00.5+02:00", "2026-03-02T10:00:00", "2026-02-30T10:00:00Z",
