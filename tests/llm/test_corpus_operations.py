@@ -281,3 +281,15 @@ def test_pipeline_stages_take_odd_documents(spark, odd_dir, rows):
     for _, stage in corpus_pipeline.STAGES:
         columns, docs = docs.columns, corpus_pipeline.settle(stage(spark, docs, odd_dir), "stage")
         assert docs.columns[:len(columns)] == columns and (docs.count() > 0) == (rows == slice(None))
+
+
+def test_pipeline_stages_take_columns_named_like_their_own(spark, odd_dir):
+    docs = jobs.table(spark, odd_dir, "documents").limit(60)
+    extra = ["slot", "place", "on_target", "kept_text", "document", "group_id", "score"]
+    docs = docs.withColumns({name: F.lit("own") for name in extra})
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        columns, docs = docs.columns, corpus_pipeline.settle(stage(spark, docs, odd_dir), "stage")
+        assert docs.columns == columns and docs.where("kept_text <> 'own' or slot <> 'own'").isEmpty()
+    mixed = corpus_pipeline.settle(corpus_pipeline.mix(spark, docs, odd_dir), "stage")
+    assert sorted(mixed.columns) == sorted(columns) and mixed.count() == docs.count()
+    assert dict(mixed.dtypes)["slot"] == "bigint" and {r.document for r in mixed.collect()} == {"own"}
