@@ -37,9 +37,10 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut text that repeats earlier text.  Documents of which nothing is left stay, empty."""
-    cut = without_repeats(docs).select("document.*", "kept_text")
-    text = F.when(F.col("text").isNotNull(), F.col("kept_text"))
-    return cut.withColumns({"text": text, "n_chars": F.char_length(text).cast("long")}).select(*docs.columns)
+    cut, document = without_repeats(docs), F.col("document")
+    text = F.when(document["text"].isNotNull(), F.col("kept_text"))
+    new = {"text": text, "n_chars": F.char_length(text).cast("long")}
+    return cut.select(*[new.get(name, document[name]).alias(name) for name in docs.columns])
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -49,8 +50,11 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Order documents so that sources keep their target shares, small ones above their
-    size.  Files written from the result hold the mix in order of slot and place."""
-    mixed = mix_sources(docs, damped_weights(docs)).select("document.*", "slot", "place", "on_target")
+    size.  Files written from the result hold the mix in order of slot and place.  These and
+    on_target take the place of columns of the same name."""
+    added = ["slot", "place", "on_target"]
+    kept = [F.col("document")[name].alias(name) for name in docs.columns if name.lower() not in added]
+    mixed = mix_sources(docs, damped_weights(docs)).select(*kept, *added)
     return mixed.repartitionByRange("slot").sortWithinPartitions("slot", "place")
 
 
