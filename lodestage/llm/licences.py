@@ -8,6 +8,7 @@ notice of its own takes the licence of the licence file in the nearest folder ab
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 import numpy as np
@@ -20,7 +21,6 @@ from lodestage.llm.wordhash import BARE_WORD_KINDS, TextSlice, text_slices, word
 from lodestage.llm.wordstats import BIN_BITS, bins, word_counts
 
 SIMILARITY = 0.7
-LICENCE_FILE = r"(?i)^(un)?licen[sc]e|^copying|^notice"
 
 #: Notices by SPDX identifier, as files and licence texts word them.
 NOTICES: dict[str, list[str]] = {
@@ -62,22 +62,17 @@ NOTICES: dict[str, list[str]] = {
         "products derived from this software without specific prior written permission.",
     ],
     "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0.", "Boost Software License - Version 1.0 - August 17th, 2003"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.",
-                  "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-NC-4.0": [
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-    ],
-    "CC-BY-SA-4.0": [
-        "Licensed under CC BY-SA 4.0.",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-    ],
     "CC0-1.0": ["Licensed under CC0 1.0.", "Creative Commons Legal Code CC0 1.0 Universal"],
     "EPL-2.0": [
         "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 "
         "which is available at https://www.eclipse.org/legal/epl-2.0/",
         "Eclipse Public License - v 2.0",
     ],
+    "EPL-1.0": [
+        "All rights reserved. This program and the accompanying materials are made available under the terms of the Eclipse "
+        "Public License v1.0 which accompanies this distribution, and is available at http://www.eclipse.org/legal/epl-v10.html",
+        "Eclipse Public License - v 1.0",
+    ],
     "GPL-2.0": [
         "This work is licensed under the GNU General Public License, version 2.",
         "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
@@ -123,12 +118,39 @@ NOTICES: dict[str, list[str]] = {
         "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
         "Mozilla Public License Version 2.0",
     ],
+    "MPL-1.1": [
+        "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\"); you may not use this "
+        "file except in compliance with the License. You may obtain a copy of the License at http://www.mozilla.org/MPL/",
+        "Mozilla Public License Version 1.1",
+    ],
+    "Apache-2.0 OR MIT": [
+        "Licensed under either Apache-2.0 or MIT.",
+        "Licensed under either of Apache-2.0 or MIT at your option.",
+        "Licensed under either of Apache License, Version 2.0 or MIT license at your option.",
+        "Licensed under either of Apache License, Version 2.0 (LICENSE-APACHE or http://www.apache.org/licenses/LICENSE-2.0) "
+        "MIT license (LICENSE-MIT or http://opensource.org/licenses/MIT) at your option.",
+        "Dual-licensed under Apache-2.0 or MIT.",
+    ],
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
     "Zlib": [
         "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to "
         "alter it and redistribute it freely, subject to the following restrictions:",
     ],
 }
+for _code, _terms in {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+                      "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+                      "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}.items():
+    for _version, _scope in {"1.0": "Generic", "2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}.items():
+        NOTICES[f"CC-{_code}-{_version}"] = [
+            f"Licensed under CC {_code} {_version}.",
+            f"This work is licensed under a Creative Commons {_terms} {_version} {_scope} License."]
+for _name, _texts in NOTICES.items():
+    _texts.append(f"SPDX-License-Identifier: {_name}")
+
+#: Names of licence files: alone, with the name or version of a licence, and as plain or marked-up text.
+LICENCE_FILE = (r"(?i)^((un)?licen[sc]e|copying|notice)([-_.](lesser|v?[0-9.]+|"
+                + "|".join(sorted({part.lower() for name in NOTICES for part in re.findall("[A-Za-z]+", name)}))
+                + r"))*(\.(txt|md|rst))?$")
 #: Licences that hold all of another one and more: a passage of theirs outweighs the other's.
 EXTENDED = {"BSD-2-Clause": "BSD-3-Clause"}
 
@@ -154,10 +176,22 @@ def _vectors(texts: TextSlice, weights: np.ndarray, paragraphs: bool) -> tuple[n
     return passages, at, values / lengths[passages], rows
 
 
+def _words_of_rows(texts: TextSlice) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the bin of each word."""
+    found = words(texts, kinds=BARE_WORD_KINDS)
+    return found.rows, bins(found.hashes)
+
+
+def _names_itself(name: str, notice: str) -> bool:
+    """Whether a notice states its licence's name or version, and not only its terms."""
+    return re.search(rf"\b({re.escape(re.split('[- ]', name)[0])}|version|v\.?) ?[0-9]*\b", notice, re.IGNORECASE) is not None
+
+
 def licence_notices(files: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICES,
                     similarity: float = SIMILARITY):
     """A function from a text column to a struct of ``licence`` and ``score``: the notice
-    most like any passage of the text, both null if none is similar enough."""
+    most like any passage of the text, both null if none is similar enough.  Where a notice
+    states words of its licence's name, its version among them, a passage must have them too."""
     n_files = files.count()
     weights = np.log((n_files + 1) / (word_counts(files, BARE_WORD_KINDS)[1] + 1)) + 1
     names = [name for name, texts in notices.items() for _ in texts]
@@ -168,6 +202,13 @@ def licence_notices(files: DataFrame, notices: Mapping[str, Sequence[str]] = NOT
     known[terms] = np.arange(1, len(terms) + 1)
     table = np.zeros((len(terms) + 1, len(names)))
     table[known[at], which] = values
+    titles = next(text_slices(pa.array([name if _names_itself(name, text) else "" for name, texts in notices.items()
+                                        for text in texts]), 1 << 30))
+    title, word = _words_of_rows(titles)
+    must = np.zeros(table.shape, dtype=bool)
+    must[known[word], title] = True
+    must &= table > 0
+    n_must = must.sum(axis=0)
 
     def match(texts: pa.Array) -> pa.Array:
         found: list[tuple[str | None, float | None]] = []
@@ -183,6 +224,9 @@ def licence_notices(files: DataFrame, notices: Mapping[str, Sequence[str]] = NOT
                 ids, place = np.unique(passages[some], return_inverse=True)
                 alike = np.zeros((len(ids), len(names)))
                 np.add.at(alike, place, table[known[bin_[some]]] * value[some, None])
+                stated = np.zeros(alike.shape, dtype=np.int64)
+                np.add.at(stated, place, must[known[bin_[some]]])
+                alike[stated < n_must] = 0
                 for row, scores in zip(rows[ids], alike):
                     if scores.max() > best[row] + 1e-9:
                         best[row], name[row] = scores.max(), scores.argmax()

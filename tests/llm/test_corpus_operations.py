@@ -273,6 +273,30 @@ def test_licences_that_differ_little(spark):
     assert [found[f"{k}/a"] for k in range(len(texts))] == [name for name, _ in texts]
 
 
+def test_licences_by_version_tag_and_choice(spark):
+    texts = [("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."), ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
+             ("CC-BY-3.0", "# Licensed under CC BY 3.0."), ("CC-BY-2.5", "Licensed under CC BY 2.5."),
+             ("CC-BY-3.0", "This work is licensed under a Creative Commons Attribution 3.0 Unported License."),
+             ("EPL-1.0", "Eclipse Public License - v 1.0"), ("EPL-2.0", "Eclipse Public License - v 2.0"),
+             ("MIT", "// SPDX-License-Identifier: MIT\nint x;"), ("GPL-2.0", "/* SPDX-License-Identifier: GPL-2.0 */"),
+             ("BSD-3-Clause", "# SPDX-License-Identifier: BSD-3-Clause"), (None, "# SPDX-License-Identifier: Foo-7.5"),
+             ("Apache-2.0 OR MIT", "Licensed under either Apache-2.0 or MIT"),
+             ("Apache-2.0 OR MIT", "// SPDX-License-Identifier: MIT OR Apache-2.0"),
+             (None, "Licensed under the Apache License, Version 1.1."), (None, "Mozilla Public License Version 3.7")]
+    files = [(f"{k}/a", text) for k, (_, text) in enumerate(texts)] + [(f"x/{k}", prose(random.Random(k), 50)) for k in range(50)]
+    found = {r.path: r.licence for r in file_licences(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert [found[f"{k}/a"] for k in range(len(texts))] == [name for name, _ in texts]
+
+
+def test_only_licence_files_speak_for_their_folder(spark):
+    mit = "Released under the MIT License."
+    speak = ["LICENSE", "licence.md", "LICENSE-MIT", "LICENSE.Apache-2.0.txt", "COPYING.LESSER", "UNLICENSE", "LICENSE-2.0"]
+    silent = ["license_check.py", "licenses.json", "LICENSE.py", "notices.c", "copying_files.txt"]
+    files = [row for name in speak + silent for row in ((f"{name}_/{name}", mit), (f"{name}_/b/code.py", "plain words"))]
+    found = {r.path: r.licence for r in file_licences(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert {name: found[f"{name}_/b/code.py"] for name in speak + silent} == dict.fromkeys(speak, "MIT") | dict.fromkeys(silent)
+
+
 @pytest.mark.parametrize("rows", [slice(None), slice(0)])
 def test_pipeline_stages_take_odd_documents(spark, odd_dir, rows):
     docs = jobs.table(spark, odd_dir, "documents").limit(150)
