@@ -28,7 +28,10 @@ CLASSES = GROUPS * OUTPUTS
 WINDOW = (-2, -1, 1, 2)
 #: Numbers that describe the words found on each side of a word.
 PROFILE = 8
-ROUNDS, STEP, BATCH = 2, 0.1, 4096
+ROUNDS, STEP, BATCH = 2, 0.1, 16384
+#: Rows of a matrix that are multiplied at once.  Larger products would wake further threads
+#: in every task, which wait for each other most of the time: the tasks fill the cores already.
+PRODUCT_ROWS = 250
 _SHAPES = ((len(WINDOW), CLASSES + 1, HIDDEN), (HIDDEN, GROUPS), (GROUPS,), (GROUPS, HIDDEN, OUTPUTS), (GROUPS, OUTPUTS))
 
 
@@ -54,6 +57,21 @@ def _hidden(inputs: np.ndarray, around: np.ndarray) -> np.ndarray:
     return np.tanh(sum(table[seen] for table, seen in zip(inputs, around)))
 
 
+def _product(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """``rows @ matrix`` in one thread."""
+    if len(rows) <= PRODUCT_ROWS:
+        return rows @ matrix
+    out = np.empty((len(rows), matrix.shape[1]), dtype=rows.dtype)
+    for k in range(0, len(rows), PRODUCT_ROWS):
+        np.matmul(rows[k:k + PRODUCT_ROWS], matrix, out=out[k:k + PRODUCT_ROWS])
+    return out
+
+
+def _summed_product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``left.T @ right`` in one thread."""
+    return sum(left[k:k + PRODUCT_ROWS].T @ right[k:k + PRODUCT_ROWS] for k in range(0, len(left), PRODUCT_ROWS))
+
+
 def _by_group(groups: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each group that occurs, and where."""
     order = np.argsort(groups, kind="stable")
@@ -69,11 +87,11 @@ def log_chances(weights: np.ndarray, around: np.ndarray, targets: np.ndarray) ->
     hidden, (groups, places) = _hidden(inputs, around), np.divmod(targets, OUTPUTS)
 
     def chances(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-        return logits[np.arange(len(chosen)), chosen] - np.log(np.exp(logits).sum(axis=1))
+        return logits[np.arange(len(chosen)), chosen] - np.log(np.einsum("ij->i", np.exp(logits)))
 
-    logs = chances(hidden @ outputs + bias, groups)
+    logs = chances(_product(hidden, outputs) + bias, groups)
     for group, at in _by_group(groups):
-        logs[at] += chances(hidden[at] @ own_outputs[group] + own_bias[group], places[at])
+        logs[at] += chances(_product(hidden[at], own_outputs[group]) + own_bias[group], places[at])
     return logs
 
 
@@ -87,19 +105,19 @@ def _descend(weights: np.ndarray, squares: np.ndarray, around: np.ndarray, targe
 
     def errors(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
         np.exp(logits, out=logits)
-        logits /= logits.sum(axis=1, keepdims=True)
+        logits /= np.einsum("ij->i", logits)[:, None]
         logits[np.arange(len(chosen)), chosen] -= 1
         return logits
 
-    wrong = errors(hidden @ outputs + bias, groups)
-    back = wrong @ outputs.T
-    to_outputs += hidden.T @ wrong
+    wrong = errors(_product(hidden, outputs) + bias, groups)
+    back = _product(wrong, outputs.T)
+    to_outputs += _summed_product(hidden, wrong)
     to_bias += wrong.sum(axis=0)
     for group, at in _by_group(groups):
         seen = hidden[at]
-        wrong = errors(seen @ own_outputs[group] + own_bias[group], places[at])
-        back[at] += wrong @ own_outputs[group].T
-        to_own_outputs[group] = seen.T @ wrong
+        wrong = errors(_product(seen, own_outputs[group]) + own_bias[group], places[at])
+        back[at] += _product(wrong, own_outputs[group].T)
+        to_own_outputs[group] = _summed_product(seen, wrong)
         to_own_bias[group] = wrong.sum(axis=0)
     back = (back * (1 - hidden ** 2)).ravel()
     for table, seen in zip(to_inputs, around):
@@ -182,8 +200,8 @@ class MaskedModel:
                 at, rows = bins(found.hashes), found.rows
                 classes = self.classes[at]
                 around, logs = contexts(classes, rows), self.shares[at].astype(np.float64)
-                for k in range(0, len(at), 2048):
-                    logs[k:k + 2048] += log_chances(self.weights, around[:, k:k + 2048], classes[k:k + 2048])
+                for k in range(0, len(at), BATCH):
+                    logs[k:k + BATCH] += log_chances(self.weights, around[:, k:k + BATCH], classes[k:k + BATCH])
                 counts.append(found.counts)
                 sums.append(np.bincount(rows, weights=logs, minlength=part.rows))
             return pa.StructArray.from_arrays([pa.array(np.concatenate(counts)), pa.array(np.concatenate(sums))],
