@@ -85,6 +85,28 @@ def file_keywords(lines: DataFrame, k: int = 10, line: str = "line", path: str =
             .select(path, "rank", "word", "count", "score"))
 
 
+def collocations(lines: DataFrame, min_count: int = 5, line: str = "line") -> DataFrame:
+    """(word, next_word, count, score): neighbouring words of a line that occur together at
+    least ``min_count`` times and more often than chance.
+
+    The score is the log of how many times more often (pointwise mutual information).  Only
+    distinct pairs are shuffled again after they are counted.
+    """
+    found = lines.select(words(line).alias("found")).where(F.size("found") > 1)
+    pairs = found.select(F.explode(F.arrays_zip(
+        F.slice("found", 1, F.size("found") - 1).alias("word"), F.slice("found", 2, F.size("found") - 1).alias("next_word")))
+        .alias("pair")).select("pair.word", "pair.next_word")
+    counts = count_per_element(pairs, "word", "next_word")
+    begins = counts.groupBy("word").agg(F.sum("count").alias("begins"))
+    ends = counts.groupBy("next_word").agg(F.sum("count").alias("ends"))
+    total = counts.agg(F.sum("count")).scalar()
+    ratio = F.col("count").cast("double") * total / (F.col("begins").cast("double") * F.col("ends"))
+    whole = lambda column: F.col(column).cast("decimal(19,0)")
+    return (counts.where(F.col("count") >= min_count).join(begins, "word").join(ends, "next_word")
+            .where(whole("count") * total.cast("decimal(19,0)") > whole("begins") * whole("ends"))
+            .select("word", "next_word", "count", F.ln(ratio).alias("score")))
+
+
 def count_differences(stored: DataFrame, counted: DataFrame) -> DataFrame:
     """(word, stored_count, text_count): the words whose counts differ.
 

@@ -75,6 +75,11 @@ def file_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     return words.file_keywords(corpus_lines(spark, tables_dir))
 
 
+def word_collocations(spark: SparkSession, tables_dir: str, min_count: int = 5) -> DataFrame:
+    """(word, next_word, count, score): the names and set phrases of the text files."""
+    return words.collocations(corpus_lines(spark, tables_dir), min_count)
+
+
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(distinct_words, n_words): estimated distinct words (within 2%), exact occurrences."""
     occ = words.word_occurrences(corpus_lines(spark, tables_dir).select("line"))
@@ -189,3 +194,13 @@ SELECT line FROM corpus_lines WHERE NOT regexp_matches(line, '[\r\n]')
 LEGACY_WORD_COUNTS_SQL = rf"""
 SELECT word, "count"::DECIMAL(38,0) AS "count" FROM ({WORD_COUNT_SQL}) WHERE length(word) <= 64
 """
+
+WORD_COLLOCATIONS_SQL = r"""
+WITH found AS (SELECT regexp_extract_all(line, '\p{L}+') AS w FROM corpus_lines),
+pairs AS (SELECT unnest(list_zip(w[:-2], w[2:])) AS p FROM found WHERE len(w) > 1),
+counts AS (SELECT p[1] AS word, p[2] AS next_word, count(*)::BIGINT AS n FROM pairs GROUP BY ALL),
+sums AS (SELECT *, sum(n) OVER (PARTITION BY word) AS a, sum(n) OVER (PARTITION BY next_word) AS b,
+                sum(n) OVER () AS total FROM counts)
+SELECT word, next_word, n AS "count", ln(n::DOUBLE * total / (a::DOUBLE * b)) AS score
+FROM sums WHERE n >= 5 AND n * total > a * b
+"""

@@ -21,6 +21,7 @@ EXACT = [
     ("top_words", T.TOP_WORDS_SQL),
     ("word_file_frequency", T.WORD_FILE_FREQUENCY_SQL),
     ("file_keywords", T.FILE_KEYWORDS_SQL),
+    ("word_collocations", T.WORD_COLLOCATIONS_SQL),
     ("user_flat_map", T.USER_FLAT_MAP_SQL),
 ]
 
