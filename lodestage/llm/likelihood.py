@@ -99,7 +99,9 @@ def _descend(weights: np.ndarray, squares: np.ndarray, around: np.ndarray, targe
     """One step of gradient descent on a batch, in place.  ``squares`` sums the squared
     slopes of each weight so far, so that weights of rare words take steps as long as others."""
     inputs, outputs, bias, own_outputs, own_bias = _unpack(weights)
-    slopes = np.zeros_like(weights)
+    # Not zeros_like: arrays that came with a task keep a type object of their own, which
+    # makes np.add.at ten times slower.
+    slopes = np.zeros(weights.shape, dtype=np.float32)
     to_inputs, to_outputs, to_bias, to_own_outputs, to_own_bias = _unpack(slopes)
     hidden, (groups, places) = _hidden(inputs, around), np.divmod(targets, OUTPUTS)
 
