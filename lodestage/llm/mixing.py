@@ -4,7 +4,9 @@ Each source is cut into blocks of equal bytes, and one block is read per slot.
 a target weight w, block i of a source is released at slot floor(i / w) and due by
 slot ceil((i + 1) / w), and of all released blocks the one due first comes next.  That
 keeps every source within one block of its share at any slot (Pfair scheduling).
-Slots are dealt out one by one until the first source runs out.
+Slots are dealt out until the first source runs out.  The driver goes through them once,
+but keeps only how far each source has come at the start of every range of slots; tasks
+lay out the ranges from there.
 """
 
 from __future__ import annotations
@@ -16,31 +18,36 @@ from collections.abc import Iterator, Mapping, Sequence
 from fractions import Fraction
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lodestage.llm.tables import settle
 
 BLOCK_BYTES = 1 << 16
-#: Blocks grow with a corpus that has more, so that the driver can hold their slots.
-MOST_BLOCKS = 1 << 20
+#: Slots that a task lays out at a time.
+RANGE_SLOTS = 1 << 20
+#: A plan of no more slots, about 20 MB, is broadcast to the documents.
+BROADCAST_SLOTS = 1 << 20
 GROUP_ROWS = 10_000
 
 
-def pfair_schedule(weights: Sequence[float]) -> Iterator[int]:
+def pfair_schedule(weights: Sequence[float], start: int = 0, read: Sequence[int] | None = None) -> Iterator[int]:
     """The number of the source to read in each slot, without end.  Weights count in
-    proportion to their sum, exactly."""
+    proportion to their sum, exactly.  To go on from slot ``start`` of a schedule, give
+    the number of blocks ``read`` of each source before it."""
     if not weights or min(weights) <= 0:
         raise ValueError("each weight must be above 0")
     exact = [Fraction(weight) for weight in weights]
     scale = math.lcm(*(weight.denominator for weight in exact))
     parts = [int(weight * scale) for weight in exact]
     total = sum(parts)
-    waiting = [(0, k, 0) for k in range(len(parts))]  # release, source, block
+    waiting = [(block * total // parts[k], k, block)  # release, source, block
+               for k, block in enumerate(read or [0] * len(parts))]
+    heapq.heapify(waiting)
     due: list[tuple[int, int, int]] = []
-    for slot in itertools.count():
+    for slot in itertools.count(start):
         while waiting and waiting[0][0] <= slot:
             _, k, block = heapq.heappop(waiting)
             heapq.heappush(due, (-(-(block + 1) * total // parts[k]), k, block))
@@ -49,6 +56,36 @@ def pfair_schedule(weights: Sequence[float]) -> Iterator[int]:
         heapq.heappush(waiting, ((block + 1) * total // parts[k], k, block + 1))
 
 
+def schedule_ranges(weights: Sequence[float], blocks: Sequence[int], length: int) -> tuple[list[tuple[int, list[int]]], int]:
+    """Where each range of ``length`` slots starts, with the blocks read of each source by
+    then, and the slot at which a source has no more whole ``blocks``."""
+    starts, read = [], [0] * len(blocks)
+    for slot, k in enumerate(pfair_schedule(weights)):
+        if slot % length == 0:
+            starts.append((slot, read.copy()))
+        if read[k] == blocks[k]:
+            return starts, slot
+        read[k] += 1
+
+
+def planned_slots(spark: SparkSession, weights: Sequence[float], blocks: Sequence[int],
+                  length: int = RANGE_SLOTS) -> tuple[DataFrame, int]:
+    """The slot ``planned`` for each ``block`` of each source, numbered ``k``, until the first
+    source has no more whole ``blocks``, and the number of these slots."""
+    starts, ends = schedule_ranges(weights, blocks, length) if blocks else ([], 0)
+
+    def lay_out(ranges: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for first, read in itertools.chain.from_iterable(zip(part["first"], part["read"]) for part in ranges):
+            count = min(length, ends - first)
+            sources = itertools.islice(pfair_schedule(weights, int(first), [int(n) for n in read]), count)
+            plan = pd.DataFrame({"k": np.fromiter(sources, np.int32, count)})
+            plan["block"] = plan.groupby("k").cumcount() + np.asarray(read)[plan["k"]]
+            yield plan.assign(planned=np.arange(first, first + count))
+
+    ranges = spark.createDataFrame(starts, "first long, read array<long>").repartition(max(1, len(starts)), "first")
+    return ranges.mapInPandas(lay_out, "k int, block long, planned long"), ends
+
+
 def mix_sources(docs: DataFrame, weights: Mapping[str | None, float], size: Column | None = None,
                 block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Give every document its place in a mix of sources with the target ``weights``.
@@ -86,20 +123,13 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float], size: Colu
 
     # One row a source.  Sources without any bytes need no slots.
     totals = {row.stream: row.bytes for row in sums.groupBy("stream").agg(F.sum("bytes").alias("bytes")).collect() if row.bytes}
-    block_bytes = max(block_bytes, sum(totals.values()) // MOST_BLOCKS)
     present = sorted(totals)
-    read = [0] * len(present)
-    order: list[tuple[int, int]] = []
-    for k in pfair_schedule([weights[names[stream]] for stream in present]) if present else ():
-        if read[k] == totals[present[k]] // block_bytes:  # the source ends in this block
-            break
-        order.append((present[k], read[k]))
-        read[k] += 1
-    ends = len(order)
-    at = np.array(order, dtype=np.int64).reshape(-1, 2)
-    slots = F.broadcast(spark.createDataFrame(pa.table({"stream": at[:, 0].astype(np.int32), "block": at[:, 1], "planned": np.arange(ends)})))
-    whole = sum(weights[names[stream]] for stream in present)
-    paces = F.broadcast(spark.createDataFrame([(stream, whole / weights[names[stream]]) for stream in present],
+    shares = [weights[names[stream]] for stream in present]
+    plan, ends = planned_slots(spark, shares, [totals[stream] // block_bytes for stream in present])
+    numbers = F.broadcast(spark.createDataFrame(list(enumerate(present)), "k int, stream int"))
+    slots = plan.join(numbers, "k").drop("k").hint("broadcast" if ends <= BROADCAST_SLOTS else "merge")
+    whole = sum(shares)
+    paces = F.broadcast(spark.createDataFrame([(stream, whole / share) for stream, share in zip(present, shares)],
                                               "stream int, pace double"))
     placed = (spread.withColumn("before", F.coalesce(F.sum("size").over(within), F.lit(0)))
               .join(offsets, ["stream", "group"]).withColumn("place", F.col("offset") + F.col("before"))

@@ -14,7 +14,7 @@ from lodestage.llm.components import connected_components
 from lodestage.llm.decontaminate import leaked_items
 from lodestage.llm.licences import file_licences
 from lodestage.llm.likelihood import CLASSES, OUTPUTS, WINDOW, _unpack, contexts, log_chances, train_masked_model
-from lodestage.llm.mixing import damped_weights, mix_sources, pfair_schedule
+from lodestage.llm.mixing import damped_weights, mix_sources, pfair_schedule, planned_slots
 from lodestage.llm.neardup import near_duplicates, signatures
 from lodestage.llm.neighbours import nearest_neighbours
 from lodestage.llm.quality import train_quality_model
@@ -140,6 +140,24 @@ def test_mix_gives_many_sources_their_own_weights(spark):
         assert abs(np.cumsum([source == name for source in order]) - share).max() < 1 + 1e-6
 
 
+def test_ranges_of_slots_continue_one_schedule(spark):
+    weights, blocks = [0.37, 5.0, 1e-3, 2.2, 1.1], [9000, 10_000, 9000, 9000, 9000]
+    plan, ends = planned_slots(spark, weights, blocks, length=700)
+    rows = sorted(plan.collect(), key=lambda r: r.planned)
+    assert [r.k for r in rows] == list(islice(pfair_schedule(weights), ends)) and ends > 15_000
+    assert [r.block for r in rows if r.k == 1] == list(range(10_000))
+    assert [r.planned for r in rows] == list(range(ends))
+
+
+def test_mix_is_the_same_when_its_plan_is_too_large_to_broadcast(spark, monkeypatch):
+    docs = spark.createDataFrame([(k, "x" * (k % 90), "abc"[k % 7 % 3]) for k in range(3000)], TEXT + ", source string")
+    mixed = lambda: sorted((r.document.doc_id, r.slot, r.place, r.on_target)
+                           for r in mix_sources(docs, {"a": 2, "b": 1, "c": 1}, block_bytes=500).collect())
+    small = mixed()
+    monkeypatch.setattr("lodestage.llm.mixing.BROADCAST_SLOTS", 0)
+    assert mixed() == small and len(small) == 3000
+
+
 def test_mix_keeps_every_document_and_its_share(spark):
     docs = [(k, "x" * 50, "abc"[k % 7 % 3]) for k in range(3000)] + [(None, None, None), (1, "", "other")]
     frame = spark.createDataFrame(docs, TEXT + ", source string").withColumn("slot", F.lit("kept"))
