@@ -17,6 +17,7 @@ from lodestage.functions.render import count_line, render_record
 from lodestage.operators.mappers import map_records
 from lodestage.operators.words import count_differences
 from lodestage.plans.text_jobs import WORD_COUNT_SQL, word_count
+from lodestage.sources.merge import merge_records
 from lodestage.sources.sequence import derive_test_records, sequence
 from lodestage.sources.schemas import (DeclaredColumn, DeclaredSchema, declared_columns,
                                        declared_schema, declared_schemas, read_declared)
@@ -219,6 +220,18 @@ def typed_records_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.read(TYPED_TABLE)
 
 
+def typed_records_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed table, restored from its unloaded rows, after new records replaced the
+    rows with the same number.  Records that break the declared schema are set aside."""
+    schema = declared_schema(read_declared(spark, tables_dir), TYPED_TABLE)
+    wh = fresh_warehouse(spark, "typed-merge")
+    wh.load(decode_fields(spark, tables_dir).select(*schema.names), TYPED_TABLE, schema=schema)
+    merged = merge_records(wh, typed_records(spark, tables_dir), TYPED_TABLE, "number_column", schema)
+    wh.load(merged.rejects, f"{TYPED_TABLE}_rejects",
+            schema=DeclaredSchema.from_struct(merged.rejects.schema).relaxed())
+    return wh.read(TYPED_TABLE)
+
+
 def typed_roundtrip(spark: SparkSession, tables_dir: str, start: int = 1,
                     stop: int | None = None) -> DataFrame:
     """Records ('test<n>', n, true) for start <= n < stop, loaded under the declared
@@ -331,6 +344,14 @@ VALID_TYPED_SQL = r"""
 SELECT * FROM typed_records WHERE number_column IS NOT NULL AND boolean_column IS NOT NULL
 """
 
+TYPED_RECORDS_MERGE_SQL = rf"""
+WITH changes AS ({VALID_TYPED_SQL})
+SELECT text_column, number_column, boolean_column FROM changes
+UNION ALL
+SELECT text_column, number_column, boolean_column FROM ({DECODE_FIELDS_SQL})
+WHERE number_column NOT IN (SELECT number_column FROM changes)
+"""
+
 SCHEMA_CONFORM_SQL = r"""
 SELECT text_column, CAST(number_column AS DECIMAL(18,0)) AS number_column, boolean_column
 FROM typed_records

@@ -22,6 +22,7 @@ EXACT = [
     ("unloaded_tables_restore", R.UNLOADED_TABLES_RESTORE_SQL),
     ("schema_conform", R.SCHEMA_CONFORM_SQL),
     ("typed_records_load", R.VALID_TYPED_SQL),
+    ("typed_records_merge", R.TYPED_RECORDS_MERGE_SQL),
     ("typed_roundtrip", R.RENDER_RANGE_SQL),
     ("sequence_source", R.SEQUENCE_SOURCE_SQL),
     ("derive_records", R.DERIVE_RECORDS_SQL),
