@@ -54,7 +54,7 @@ def contexts(classes: np.ndarray, rows: np.ndarray) -> np.ndarray:
 def _hidden(inputs: np.ndarray, around: np.ndarray) -> np.ndarray:
     """Hidden values for each context.  They lie between -1 and 1, so outputs stay small
     enough for exp."""
-    return np.tanh(sum(table[seen] for table, seen in zip(inputs, around)))
+    return np.tanh(sum(table.take(seen, axis=0) for table, seen in zip(inputs, around)))
 
 
 def _product(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
@@ -72,19 +72,24 @@ def _summed_product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return sum(left[k:k + PRODUCT_ROWS].T @ right[k:k + PRODUCT_ROWS] for k in range(0, len(left), PRODUCT_ROWS))
 
 
-def _by_group(groups: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each group that occurs, and where."""
-    order = np.argsort(groups, kind="stable")
+def _group_order(targets: np.ndarray) -> np.ndarray:
+    """An order of the words in which those of a group stand together."""
+    return np.argsort((targets // OUTPUTS).astype(np.int16), kind="stable")
+
+
+def _by_group(groups: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Each group that occurs in sorted ``groups``, and where."""
     ends = np.cumsum(np.bincount(groups, minlength=GROUPS))
     for group, (start, end) in enumerate(zip(np.append(0, ends), ends)):
         if start < end:
-            yield group, order[start:end]
+            yield group, slice(start, end)
 
 
 def log_chances(weights: np.ndarray, around: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """The logarithm of each target class's probability in its context."""
     inputs, outputs, bias, own_outputs, own_bias = _unpack(weights)
-    hidden, (groups, places) = _hidden(inputs, around), np.divmod(targets, OUTPUTS)
+    order = _group_order(targets)
+    hidden, (groups, places) = _hidden(inputs, around[:, order]), np.divmod(targets[order], OUTPUTS)
 
     def chances(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
         return logits[np.arange(len(chosen)), chosen] - np.log(np.einsum("ij->i", np.exp(logits)))
@@ -92,7 +97,9 @@ def log_chances(weights: np.ndarray, around: np.ndarray, targets: np.ndarray) ->
     logs = chances(_product(hidden, outputs) + bias, groups)
     for group, at in _by_group(groups):
         logs[at] += chances(_product(hidden[at], own_outputs[group]) + own_bias[group], places[at])
-    return logs
+    result = np.empty_like(logs)
+    result[order] = logs
+    return result
 
 
 def _descend(weights: np.ndarray, squares: np.ndarray, around: np.ndarray, targets: np.ndarray) -> None:
@@ -103,7 +110,9 @@ def _descend(weights: np.ndarray, squares: np.ndarray, around: np.ndarray, targe
     # makes np.add.at ten times slower.
     slopes = np.zeros(weights.shape, dtype=np.float32)
     to_inputs, to_outputs, to_bias, to_own_outputs, to_own_bias = _unpack(slopes)
-    hidden, (groups, places) = _hidden(inputs, around), np.divmod(targets, OUTPUTS)
+    order = _group_order(targets)
+    around = around[:, order]
+    hidden, (groups, places) = _hidden(inputs, around), np.divmod(targets[order], OUTPUTS)
 
     def errors(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
         np.exp(logits, out=logits)
