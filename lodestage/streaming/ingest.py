@@ -52,7 +52,13 @@ STAGED_SCHEMA = "ride_id string, latitude double, longitude double"
 STAGE_READ_OPTIONS = {"quote": '"', "escape": '"', "multiLine": "true", "mode": "FAILFAST",
                       "lineSep": "\n",
                       "header": "false", "ignoreLeadingWhiteSpace": "false",
-                      "ignoreTrailingWhiteSpace": "false", "nullValue": "\u0000"}
+                      "ignoreTrailingWhiteSpace": "false", "nullValue": "\u0000",
+                      # For each file the parser sets aside room for this many characters
+                      # and columns; the defaults cost more than reading a small file.
+                      "inputBufferSize": "16384", "maxColumns": "16"}
+# Tasks move their own files into place; otherwise the driver moves all of them, one by one.
+# A stage folder is read only after its write has ended, so it may fill up gradually.
+STAGE_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
 
 def stable_run_id(spark: SparkSession, checkpoint: str) -> str:
@@ -182,7 +188,7 @@ class RideIngest:
             w = writer_df.write.partitionBy("shard")
         else:
             w = writer_df.select("value").write
-        (w.mode("overwrite").option("maxRecordsPerFile", self.max_rows_per_file)
+        (w.mode("overwrite").options(**STAGE_WRITE_OPTIONS).option("maxRecordsPerFile", self.max_rows_per_file)
          .text(self.stage_dir(batch_id)))
 
     def read_staged(self, batch_id: int | None = None) -> DataFrame:
