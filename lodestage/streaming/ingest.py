@@ -7,7 +7,8 @@ micro-batch then, in ``foreachBatch``:
 1. parses the payloads once and keeps the batch cached while it is used;
 2. stages the valid rows as CSV lines under ``stage/run_id=R/batch_id=B/``,
    capped at ``max_rows_per_file`` rows per file, optionally through a fixed
-   number of shards (``shard=k`` sub-folders, one writer each);
+   number of shards (``shard=k`` sub-folders, each with at most one file that
+   is not full, however many tasks write it);
 3. loads the staged files into the target table's partition for (R, B),
    binding ``latitude`` -> ``lat`` and ``longitude`` -> ``long`` by name;
 4. writes invalid messages, with their reason, to the rejects table (the
@@ -30,7 +31,7 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -59,6 +60,7 @@ STAGE_READ_OPTIONS = {"quote": '"', "escape": '"', "multiLine": "true", "mode":
 # Tasks move their own files into place; otherwise the driver moves all of them, one by one.
 # A stage folder is read only after its write has ended, so it may fill up gradually.
 STAGE_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+MAX_WRITERS = 1000
 
 
 def stable_run_id(spark: SparkSession, checkpoint: str) -> str:
@@ -75,6 +77,24 @@ def stable_run_id(spark: SparkSession, checkpoint: str) -> str:
     return run_id
 
 
+def deal_to_writers(lines: DataFrame, shards: int, rows_per_file: int, n_lines: int) -> DataFrame:
+    """(shard, value) of ``lines`` (msg_id, value), partitioned so that many tasks write each
+    shard and still all its files but one are full.
+
+    The lines of a shard are dealt to writers.  Each keeps as many as fill its files to
+    the last row; what is left over from all of them goes to one more writer.
+    """
+    writers = max(1, min(MAX_WRITERS, n_lines // (10 * rows_per_file)) // shards)
+    dealt = (lines.withColumn("shard", F.pmod(F.xxhash64("msg_id"), F.lit(shards)))
+             .withColumn("writer", F.pmod(F.hash("msg_id"), F.lit(writers))))
+    of_writer = Window.partitionBy("shard", "writer")
+    counted = (dealt.withColumn("place", F.row_number().over(of_writer.orderBy("msg_id")))
+               .withColumn("n", F.count(F.lit(1)).over(of_writer)))
+    left_over = F.col("place") > F.col("n") - F.col("n") % rows_per_file
+    return (counted.withColumn("writer", F.when(left_over, -1).otherwise(F.col("writer")))
+            .repartition(shards * writers, "shard", "writer").select("shard", "value"))
+
+
 @dataclass
 class RideIngest:
     """Stage and load a ride message stream into a catalog table."""
@@ -178,16 +198,11 @@ class RideIngest:
 
     def stage_batch(self, parsed: DataFrame, batch_id: int) -> None:
         lines = self.staged_lines(parsed)
-        writer_df = lines
-        w = None
         if self.shards:
-            # Range partitioning on the shard number gives each shard its own
-            # writer task (hash partitioning could put two shards in one task).
-            writer_df = lines.withColumn("shard", F.pmod(F.xxhash64("msg_id"), F.lit(self.shards)))
-            writer_df = writer_df.repartitionByRange(self.shards, "shard").select("shard", "value")
-            w = writer_df.write.partitionBy("shard")
+            n_valid = parsed.where(F.col("reason").isNull()).count()
+            w = deal_to_writers(lines, self.shards, self.max_rows_per_file, n_valid).write.partitionBy("shard")
         else:
-            w = writer_df.select("value").write
+            w = lines.select("value").write
         (w.mode("overwrite").options(**STAGE_WRITE_OPTIONS).option("maxRecordsPerFile", self.max_rows_per_file)
          .text(self.stage_dir(batch_id)))
 
