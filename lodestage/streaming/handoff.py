@@ -24,7 +24,7 @@ from lodestage.functions.render import double_text, quoted_csv_field
 from lodestage.sources.messages import parse_rides
 from lodestage.sources.schemas import DeclaredSchema
 from lodestage.sources.tables import Warehouse
-from lodestage.streaming.ingest import STAGE_READ_OPTIONS, STAGED_SCHEMA, stable_run_id
+from lodestage.streaming.ingest import STAGE_READ_OPTIONS, STAGE_WRITE_OPTIONS, STAGED_SCHEMA, stable_run_id
 
 MANIFEST_SCHEMA = "run_id string, batch_id bigint, write_id string, file string"
 LOAD_COLUMN = "load_batch"
@@ -63,7 +63,7 @@ class RideStaging:
         """Write the micro-batch to a new folder and return its path within the stage."""
         folder = f"run_id={self.run_id}/batch_id={batch_id}/write_id={uuid.uuid4().hex}"
         line = F.concat_ws(",", quoted_csv_field("ride_id"), double_text("latitude"), double_text("longitude"))
-        (rides.select(line.alias("value")).write.option("maxRecordsPerFile", self.max_rows_per_file)
+        (rides.select(line.alias("value")).write.options(**STAGE_WRITE_OPTIONS).option("maxRecordsPerFile", self.max_rows_per_file)
          .text(f"{self.stage}/files/{folder}"))
         return folder
 
@@ -115,10 +115,15 @@ class ManifestLoad:
         first = new.groupBy(*staged).agg(F.min("write_id").alias("write_id"))
         chosen = new.join(first, [*staged, "write_id"]).persist()
         try:
-            # The names of the files of manifests_per_batch writes at most.
-            files = [f"{self.stage}/files/{row.file}" for row in chosen.select("file").collect()]
-            rows = self.spark.read.schema(STAGED_SCHEMA).options(**STAGE_READ_OPTIONS).csv(files) if files \
-                else self.spark.createDataFrame([], STAGED_SCHEMA)
+            # One folder per write, manifests_per_batch at most; its files may be very many.
+            folder, name = F.regexp_extract("file", "^(.*)/", 1), F.substring_index("file", "/", -1)
+            folders = [f"{self.stage}/files/{row.folder}" for row in chosen.select(folder.alias("folder")).distinct().collect()]
+            if folders:
+                found = self.spark.read.schema(STAGED_SCHEMA).options(**STAGE_READ_OPTIONS).csv(folders)
+                rows = found.withColumn("name", F.col("_metadata.file_name")).join(
+                    chosen.select(name.alias("name")), "name", "left_semi")
+            else:
+                rows = self.spark.createDataFrame([], STAGED_SCHEMA)
             by_name = {"ride_id": F.when(~F.col("ride_id").isin("", "\\N"), F.col("ride_id")),
                        "lat": F.col("latitude"), "long": F.col("longitude")}
             self.warehouse.overwrite_partition(rows.select(*[by_name[name].alias(name) for name in self.schema.names]),

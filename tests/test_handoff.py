@@ -95,6 +95,18 @@ def test_a_load_that_stops_is_repeated_without_a_trace(spark, jobs, monkeypatch)
     assert ids(load()) == Counter("abcd")
 
 
+def test_only_files_in_a_manifest_load(spark, jobs):
+    landing, stream, staging, load = jobs
+    landed(spark, f"{landing}/1", ["a", "b", "c"])
+    job = staging()
+    job.run(stream())
+    folder = spark.read.json(f"{job.stage}/manifests/*").first().file.rsplit("/", 1)[0]
+    # A made-up file that no manifest names.
+    spark.createDataFrame([('"x",1.0,2.0',)], "value string").write.mode("append").text(f"{job.stage}/files/{folder}")
+    load().run()
+    assert ids(load()) == Counter("abc")
+
+
 @pytest.mark.parametrize("tables", ["sf_small", "odd_dir"])
 def test_staged_and_loaded_points_equal_the_messages(spark, request, tables):
     tables_dir = request.getfixturevalue(tables)
