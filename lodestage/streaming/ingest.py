@@ -58,7 +58,8 @@ STAGE_READ_OPTIONS = {"quote": '"', "escape": '"', "multiLine": "true", "mode":
                       # and columns; the defaults cost more than reading a small file.
                       "inputBufferSize": "16384", "maxColumns": "16"}
 # Tasks move their own files into place; otherwise the driver moves all of them, one by one.
-# A stage folder is read only after its write has ended, so it may fill up gradually.
+# The folder may fill up gradually, since the loads of this ingest and of manifests read it
+# only after its write has ended.
 STAGE_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 MAX_WRITERS = 1000
 
