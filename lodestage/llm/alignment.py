@@ -19,7 +19,6 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,21 +31,17 @@ SPACE_MARK = "▁"
 #: Words that a task remembers: up to twice as many, of which the older are dropped first.
 KNOWN_WORDS = 100_000
 #: Words of one text that are aligned at once, and texts whose results are held at once.
-BLOCK_WORDS, HELD_TEXTS = 1 << 14, 1000
-#: Before a single space between two words.
-WORD_EDGE = re.compile(r"(?<=\S)(?= \S)")
+BLOCK_WORDS, HELD_TEXTS = 1 << 14, 250
+#: A single space between two words.
+WORD_EDGE = re.compile(r" (?<=\S )(?=\S)")
 _ALIGNED = ("text_key string, times long, n_a long, n_b long, n_groups long, groups_sha256 string, "
             "a array<int>, b array<int>")
 
 
-class Aligned(NamedTuple):
-    """The tokens of a word or text: how many, its groups (as text, each ended by ``;``, or
-    the digest of a text's), and the ids of every link, a before b."""
-
-    n_a: int
-    n_b: int
-    groups: str
-    links: bytes
+#: The tokens of a word or text: how many of a and of b, its groups (as text, each ended by
+#: ``;``, or the digest of a text's), and the ids of every link, a before b.  Plain tuples, as
+#: the garbage collector soon leaves those alone, however many words are remembered.
+Aligned = tuple[int, int, str, bytes]
 
 
 def _byte_letters() -> dict[str, int]:
@@ -81,9 +76,9 @@ class Aligner:
 
     def text(self, text: str) -> Aligned | None:
         """Align a text behind a space; None if the tokens of either don't spell it."""
-        words = WORD_EDGE.split(" " + text) if self.by_word else [" " + text]
+        words = WORD_EDGE.split(text) if self.by_word else [text]  # each stands behind a space
         # Only the ends of a text may hold more space, which could join that of a neighbour.
-        ends = {word for word in (words[0], words[-1]) if word[1:2].isspace() or word[-1].isspace()}
+        ends = {word for word in (words[0], words[-1]) if word[0].isspace() or word[-1].isspace()}
         digest, total_a, total_b, links = sha256(), 0, 0, []
         for at in range(0, len(words), BLOCK_WORDS):
             found = self._look_up(words[at:at + BLOCK_WORDS], ends)
@@ -93,7 +88,7 @@ class Aligner:
             digest.update("".join(groups)[:-1].encode() if at + BLOCK_WORDS >= len(words) else "".join(groups).encode())
             total_a, total_b = total_a + sum(n_a), total_b + sum(n_b)
             links += linked
-        return Aligned(total_a, total_b, digest.hexdigest(), b"".join(links))
+        return total_a, total_b, digest.hexdigest(), b"".join(links)
 
     def _look_up(self, words: list[str], ends: set[str]) -> list[Aligned | None]:
         if len(self.known) > KNOWN_WORDS:
@@ -108,16 +103,16 @@ class Aligner:
                 else:
                     fresh.append(word)
         known.update(zip(fresh, self._align(fresh)))
-        return [known[word] for word in words]
+        return list(map(known.__getitem__, words))
 
     def _align(self, words: list[str]) -> list[Aligned | None]:
-        """Align words, each of which begins with a space, as one text."""
+        """Align words, each behind a space, as one text."""
         if not words:
             return []
-        joined = "".join(words)
-        whole = joined.encode()
-        a = self.first.encode_batch_fast([joined], add_special_tokens=False)[0].ids
-        b = self.second.encode(joined[1:])
+        joined = " ".join(words)
+        whole = b" " + joined.encode()
+        a = self.first.encode_batch_fast([" " + joined], add_special_tokens=False)[0].ids
+        b = self.second.encode(joined)
         if self.first_ids.spell(a) != whole or self.second_ids.spell(b) != whole:
             return [None] if len(words) == 1 else [found for word in words for found in self._align([word])]
         a, b = np.array(a, dtype=np.int32), np.array(b, dtype=np.int32)
@@ -133,10 +128,10 @@ class Aligner:
         names = names.tolist()
 
         links = np.stack([a[at_a], b[at_b]], axis=1).tobytes()
-        groups = np.searchsorted(ends, np.cumsum([len(word.encode()) for word in words])) + 1
+        groups = np.searchsorted(ends, np.cumsum([len(word.encode()) + 1 for word in words])) + 1
         cuts = [0, *groups.tolist()]
         upto_a, upto_b = first_a[cuts].tolist(), first_b[cuts].tolist()
-        return [Aligned(j - i, l - k, "".join(names[i + k:j + l]), links[8 * g:8 * h])
+        return [(j - i, l - k, "".join(names[i + k:j + l]), links[8 * g:8 * h])
                 for g, h, i, j, k, l in zip(cuts, cuts[1:], upto_a, upto_a[1:], upto_b, upto_b[1:])]
 
 
@@ -195,14 +190,17 @@ def _look_up(pairs: pa.Table):
     key, links, best = key[order], pairs["links"].to_numpy()[order], pairs["best"].to_numpy()[order]
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b = (batch[name].flatten().to_numpy() for name in ("a", "b"))
-            at = np.searchsorted(key, a.astype(np.int64) << 32 | b)
-            ends = np.append(0, np.cumsum(batch["n_groups"].to_numpy()))
-            sums = [np.diff(np.append(0, np.cumsum(column[at], dtype=np.int64))[ends]) for column in (best, links)]
-            kept = [name for name in batch.schema.names if name not in ("a", "b", "times")]
-            yield pa.RecordBatch.from_arrays([*(batch[name] for name in kept), *map(pa.array, sums)],
-                                             names=[*kept, "n_best", "count_sum"])
+        _aligner.cache_clear()  # a worker that aligned texts before has no more use for it
+        for whole in batches:
+            for at in range(0, whole.num_rows, HELD_TEXTS):
+                batch = whole.slice(at, HELD_TEXTS)
+                a, b = (batch[name].flatten().to_numpy() for name in ("a", "b"))
+                found = np.searchsorted(key, a.astype(np.int64) << 32 | b)
+                ends = np.append(0, np.cumsum(batch["n_groups"].to_numpy()))
+                sums = [np.diff(np.append(0, np.cumsum(column[found], dtype=np.int64))[ends]) for column in (best, links)]
+                kept = [name for name in batch.schema.names if name not in ("a", "b", "times")]
+                yield pa.RecordBatch.from_arrays([*(batch[name] for name in kept), *map(pa.array, sums)],
+                                                 names=[*kept, "n_best", "count_sum"])
     return look_up
 
 

@@ -2,13 +2,16 @@
 
 import os
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 from hashlib import sha256
 
+import numpy as np
+import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, decoders
 
-from lodestage.llm.alignment import tokenizer_alignment
+from lodestage.llm.alignment import _look_up, tokenizer_alignment
 
 TEXT = "doc_id long, text string"
 FILES = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
@@ -99,3 +102,20 @@ def test_odd_tables_are_aligned_as_defined(spark):
     assert Counter(map(tuple, tokenizer_alignment(frame, *FILES).collect())) == aligned_directly(docs)
     assert tokenizer_alignment(frame.limit(0), *FILES).count() == 0
     assert {r.n_a for r in tokenizer_alignment(frame.where("text is null"), *FILES).collect()} == {0}
+
+
+def test_looking_up_links_takes_less_memory_than_the_links():
+    texts, links = 10_000, 200
+    ids = np.tile(np.arange(links, dtype=np.int32), texts)
+    lists = pa.ListArray.from_arrays(pa.array(np.arange(texts + 1, dtype=np.int32) * links), pa.array(ids))
+    batch = pa.RecordBatch.from_arrays([pa.array(np.full(texts, links)), lists, lists], names=["n_groups", "a", "b"])
+    every = np.arange(links, dtype=np.int32)
+    look_up = _look_up(pa.table({"a": every, "b": every, "links": np.arange(links), "best": every % 2 == 0}))
+    tracemalloc.start()
+    try:
+        sums = {(row["n_best"], row["count_sum"]) for part in look_up(iter([batch])) for row in part.to_pylist()}
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sums == {(links // 2, sum(range(links)))}
+    assert peak < ids.nbytes
