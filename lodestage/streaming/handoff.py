@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from lodestage.functions.render import double_text, quoted_csv_field
 from lodestage.sources.messages import parse_rides
 from lodestage.sources.schemas import DeclaredSchema
+from lodestage.sources.small_files import write_lines
 from lodestage.sources.tables import Warehouse
-from lodestage.streaming.ingest import STAGE_READ_OPTIONS, STAGE_WRITE_OPTIONS, STAGED_SCHEMA, stable_run_id
+from lodestage.streaming.ingest import STAGE_READ_OPTIONS, STAGED_SCHEMA, stable_run_id
 
 MANIFEST_SCHEMA = "run_id string, batch_id bigint, write_id string, file string"
 LOAD_COLUMN = "load_batch"
@@ -63,8 +64,7 @@ class RideStaging:
         """Write the micro-batch to a new folder and return its path within the stage."""
         folder = f"run_id={self.run_id}/batch_id={batch_id}/write_id={uuid.uuid4().hex}"
         line = F.concat_ws(",", quoted_csv_field("ride_id"), double_text("latitude"), double_text("longitude"))
-        (rides.select(line.alias("value")).write.options(**STAGE_WRITE_OPTIONS).option("maxRecordsPerFile", self.max_rows_per_file)
-         .text(f"{self.stage}/files/{folder}"))
+        write_lines(rides.select(line.alias("value")), f"{self.stage}/files/{folder}", self.max_rows_per_file)
         return folder
 
     def publish(self, folder: str, batch_id: int) -> None:

@@ -40,6 +40,7 @@ from lodestage.functions.render import (carries_unquoted, double_text, quoted_cs
 from lodestage.operators.mappers import map_records
 from lodestage.sources.messages import parse_rides, read_message_stream
 from lodestage.sources.schemas import DeclaredColumn, DeclaredSchema
+from lodestage.sources.small_files import write_lines
 from lodestage.sources.tables import Warehouse
 
 log = logging.getLogger("lodestage.ingest")
@@ -57,10 +58,6 @@ STAGE_READ_OPTIONS = {"quote": '"', "escape": '"', "multiLine": "true", "mode":
                       # For each file the parser sets aside room for this many characters
                       # and columns; the defaults cost more than reading a small file.
                       "inputBufferSize": "16384", "maxColumns": "16"}
-# Tasks move their own files into place; otherwise the driver moves all of them, one by one.
-# The folder may fill up gradually, since the loads of this ingest and of manifests read it
-# only after its write has ended.
-STAGE_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 MAX_WRITERS = 1000
 
 
@@ -201,11 +198,10 @@ class RideIngest:
         lines = self.staged_lines(parsed)
         if self.shards:
             n_valid = parsed.where(F.col("reason").isNull()).count()
-            w = deal_to_writers(lines, self.shards, self.max_rows_per_file, n_valid).write.partitionBy("shard")
+            lines = deal_to_writers(lines, self.shards, self.max_rows_per_file, n_valid)
         else:
-            w = lines.select("value").write
-        (w.mode("overwrite").options(**STAGE_WRITE_OPTIONS).option("maxRecordsPerFile", self.max_rows_per_file)
-         .text(self.stage_dir(batch_id)))
+            lines = lines.select("value")
+        write_lines(lines, self.stage_dir(batch_id), self.max_rows_per_file)
 
     def read_staged(self, batch_id: int | None = None) -> DataFrame:
         path = self.stage_dir(batch_id) if batch_id is not None else self.stage

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from lodestage.session import fresh_dir
+from lodestage.sources.small_files import disk_path, write_lines
 from lodestage.streaming.ingest import deal_to_writers
 
 
@@ -29,3 +31,24 @@ def test_few_lines_leave_one_open_file_in_each_shard(spark):
     open_files = Counter(row.shard for row in spark.read.text(folder).groupBy("shard", "_metadata.file_path")
                          .count().where("count < 10").collect())
     assert open_files and max(open_files.values()) == 1
+
+
+def test_small_files_on_a_disk_are_written_by_the_tasks_themselves(spark):
+    folder = fresh_dir(spark, "small")
+    lines = spark.range(1005).select((F.col("id") % 2).cast("int").alias("shard"),
+                                     F.concat(F.lit('"é\r\n'), F.col("id"), F.lit('"')).alias("value"))
+    write_lines(spark.range(5000).select(F.col("id").cast("string").alias("value")), folder, 10)
+    write_lines(lines.coalesce(1), folder, 100)
+    files = [f for f in Path(disk_path(spark, folder)).rglob("shard=*/*")]
+    # Hadoop would have put a checksum file beside each.
+    assert len(files) == 12 and not [f for f in files if f.name.startswith(".")]
+    expected = {k: sorted(f'"é\r\n{i}"\n' for i in range(k, 1005, 2)) for k in (0, 1)}
+    for k, rows in expected.items():
+        text = "".join(f.read_bytes().decode() for f in sorted(files) if f.parent.name == f"shard={k}")
+        assert text == "".join(rows)
+    assert spark.read.option("lineSep", '"\n').text(folder).count() == 1005
+
+
+def test_only_folders_on_a_disk_have_a_disk_path(spark):
+    assert disk_path(spark, "/stage/a b") == disk_path(spark, "file:///stage/a b") == "/stage/a b"
+    assert disk_path(spark, "s3a://bucket/stage") is None and disk_path(spark, "hdfs:/stage") is None
