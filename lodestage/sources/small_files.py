@@ -44,6 +44,9 @@ def write_lines(lines: DataFrame, folder: str, rows_per_file: int) -> None:
     (lines.sparkSession.createDataFrame([], "shard int, value string")
      .write.mode("overwrite").partitionBy("shard").text(folder))
 
+    # Named as by Spark: loads tell the files of one write from another's by this id.
+    write_id = uuid.uuid4()
+
     def write(batches):
         task = TaskContext.get().partitionId()
         rows = ((f"{disk}/shard={row[0]}" if shards else disk, row[-1])
@@ -56,7 +59,7 @@ def write_lines(lines: DataFrame, folder: str, rows_per_file: int) -> None:
                 unfinished = f"{place}/.{uuid.uuid4().hex}"
                 with open(unfinished, "w", encoding="utf-8", newline="") as file:
                     file.writelines(f"{line}\n" for _, line in some)
-                os.replace(unfinished, f"{place}/part-{task:05d}-{n_files:06d}.txt")
+                os.replace(unfinished, f"{place}/part-{task:05d}-{write_id}-c{n_files:06d}.txt")
                 n_files += 1
         yield pa.RecordBatch.from_pydict({"n_files": [n_files]})
 
