@@ -73,3 +73,9 @@ def test_sketches_merge_in_two_levels(spark, sf_small):
     assert "spark_partition_id" in plan.lower() or "SparkPartitionID" in plan
     assert plan.count("HashAggregate") + plan.count("ObjectHashAggregate") + \
         plan.count("SortAggregate") >= 4
+
+
+def test_messages_are_not_searched_for_absent_elements(spark, sf_small):
+    from lodestage.plans import ride_jobs
+    plan = ride_jobs.json_extract(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "parseJson" in plan and "$[" not in plan
