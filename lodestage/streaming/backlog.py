@@ -16,11 +16,13 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from lodestage.sources.messages import read_message_stream
 from lodestage.streaming.ingest import BATCH_COLUMN, RideIngest
 
 LOG_SCHEMA = "batch_id bigint, status string, n_messages bigint, n_loaded bigint, ended_at timestamp, duration_ms bigint"
+LEAST_PARTITIONS = 16
 
 
 def slice_messages(spark: SparkSession, source: str, root: str, limit: int) -> str:
@@ -43,6 +45,18 @@ class BacklogIngest(RideIngest):
         new = super().stream(messages).withColumn("delivery", F.lit(False))
         return new.unionByName(messages.select(F.lit(True).alias("delivery")), allowMissingColumns=True)
 
+    def start(self, messages: DataFrame, trigger_seconds: float = 3.0) -> StreamingQuery:
+        """Start with a few partitions for each core: every micro-batch writes state files for
+        every partition, which takes longer than the rows of a bounded micro-batch.  A
+        restart keeps the number that its checkpoint began with."""
+        key, conf = "spark.sql.shuffle.partitions", self.spark.conf
+        configured = conf.get(key)
+        conf.set(key, min(int(configured), max(LEAST_PARTITIONS, 3 * self.spark.sparkContext.defaultParallelism)))
+        try:
+            return super().start(messages, trigger_seconds)
+        finally:
+            conf.set(key, configured)
+
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         began, batch = time.monotonic(), batch.persist()
         n_messages, n_loaded, status = 0, 0, "failed"

@@ -53,3 +53,18 @@ def test_one_large_file_arrives_in_bounded_batches_across_a_restart(spark, monke
     assert len(batches) == len(log) - 1 >= 4 and all(0 < b.n_messages <= 400 for b in batches)
     assert sum(b.n_messages for b in batches) == 1120 and sum(b.n_loaded for b in batches) == sum(want.values())
     assert tuple(batches[-1])[1:] == (20, 9)
+
+
+def test_bounded_batches_keep_few_state_partitions(spark):
+    landing, root = fresh_dir(spark, "few-landing"), fresh_dir(spark, "few")
+    land(spark, f"{landing}/1", range(20))
+    key = "spark.sql.shuffle.partitions"
+    configured = spark.conf.get(key)
+    spark.conf.set(key, 60)
+    try:
+        BacklogIngest(spark, fresh_warehouse(spark, "few-test"), "m.r.points", POINTS, root).run(f"{landing}/*", 0.1)
+        assert spark.conf.get(key) == "60"
+    finally:
+        spark.conf.set(key, configured)
+    begun = json.loads(spark.read.text(f"{root}/checkpoint/offsets/0").collect()[1].value)["conf"][key]
+    assert int(begun) == max(16, 3 * spark.sparkContext.defaultParallelism) < 60
