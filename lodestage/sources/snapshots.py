ride_points_compact: count rows as parts are written

Symptom: each compaction read all small parts twice, and every change of a table spent about 0.3 s of a task on writing a list of a few lines.
Evidence: on 560,000 messages the event log shows a count over all parts before each compaction, and 29 list writes that each start a Python worker, 8.7 s of task time together.
Fix: a snapshot now keeps the number of rows of each part, counted while they are written, and lists go to Spark as Arrow tables. Parts of older snapshots, which have no number, are still counted by reading them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1103 -> 1122 s, shuffle 1.30 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 2.32 GB, longest task 3 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2707 -> 2461 s, shuffle 7.82 -> 7.82 GB, spill 0.00 -> 0.00 GB, read 21.00 -> 13.96 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1096 -> 1102 s, shuffle 1.30 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 2.32 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -16,22 +16,26 @@ from __future__ import annotations
 import uuid
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lodestage.sources.schemas import DeclaredSchema
 from lodestage.sources.tables import Warehouse
 
 SNAPSHOT_PROPERTY = "lodestage.snapshot"
-SNAPSHOT_SCHEMA = "part string, folder string, folded string"
+SNAPSHOT_SCHEMA = "part string, folder string, folded string, n_rows bigint"
+SNAPSHOT_COLUMNS = pa.schema([("part", pa.string()), ("folder", pa.string()), ("folded", pa.string()), ("n_rows", pa.int64())])
 ROWS_PER_FILE = 10_000_000
 
 
 class Part(NamedTuple):
-    """Where a part's rows lie and, for a compacted part, the list of those folded in."""
+    """Where a part's rows lie, for a compacted part the list of those folded in, and how
+    many rows it has, if that was counted as they were written."""
 
     folder: str
     folded: str | None = None
+    n_rows: int | None = None
 
 
 class SnapshotWarehouse(Warehouse):
@@ -47,7 +51,7 @@ class SnapshotWarehouse(Warehouse):
         if snapshot is None:
             return {}
         rows = self.spark.read.schema(SNAPSHOT_SCHEMA).parquet(snapshot).collect()
-        return {row.part: Part(row.folder, row.folded) for row in rows}
+        return {row.part: Part(row.folder, row.folded, row.n_rows) for row in rows}
 
     def new_folder(self, name: str) -> str:
         return self._new_data_dir(name)
@@ -55,8 +59,9 @@ class SnapshotWarehouse(Warehouse):
     def publish(self, name: str, parts: dict[str, Part]) -> None:
         """Make ``parts`` the table, in one step."""
         snapshot = self._new_data_dir(name).replace("/data-", "/snapshot-")
-        rows = [(part, *place) for part, place in sorted(parts.items())]
-        self.spark.createDataFrame(rows, SNAPSHOT_SCHEMA).coalesce(1).write.parquet(snapshot)
+        rows = [{"part": part} | place._asdict() for part, place in sorted(parts.items())]
+        # An Arrow table goes straight into the plan; a list of rows would start a Python worker.
+        self.spark.createDataFrame(pa.Table.from_pylist(rows, SNAPSHOT_COLUMNS)).coalesce(1).write.parquet(snapshot)
         self.spark.sql(f"ALTER TABLE {self.table_id(name)} SET TBLPROPERTIES ('{SNAPSHOT_PROPERTY}' = '{snapshot}')")
 
     def read_parts(self, name: str, parts: dict[str, Part]) -> DataFrame:
@@ -77,8 +82,16 @@ class SnapshotWarehouse(Warehouse):
             return
         folder = self.new_folder(name)
         names = [c for c in super().read(name).columns if c != column]
-        rows.select(*names, F.lit(value).alias(column)).write.parquet(folder)
-        self.publish(name, parts | {value: Part(folder)})
+        written = Observation()
+        (rows.select(*names, F.lit(value).alias(column)).observe(written, F.count(F.lit(1)).alias("n_rows"))
+         .write.parquet(folder))
+        self.publish(name, parts | {value: Part(folder, n_rows=written.get.get("n_rows"))})
+
+    def count_parts(self, name: str, parts: dict[str, Part]) -> int:
+        """The number of rows in some of the table's parts.  Only parts without a count are read."""
+        uncounted = {key: part for key, part in parts.items() if part.n_rows is None}
+        counted = sum(part.n_rows for part in parts.values() if part.n_rows is not None)
+        return counted + (self.read_parts(name, uncounted).count() if uncounted else 0)
 
     def compact(self, name: str, rows_per_file: int = ROWS_PER_FILE) -> None:
         """Fold all parts that no compaction made into one of few large files.
@@ -90,11 +103,11 @@ class SnapshotWarehouse(Warehouse):
         small = {key: part for key, part in parts.items() if part.folded is None}
         if len(small) < 2:
             return
-        rows, folder = self.read_parts(name, small), self.new_folder(name)
-        rows.coalesce(max(1, -(-rows.count() // rows_per_file))).write.parquet(f"{folder}/rows")
-        self.spark.createDataFrame([(key,) for key in small], "part string").coalesce(1).write.parquet(f"{folder}/folded")
+        n_rows, folder = self.count_parts(name, small), self.new_folder(name)
+        self.read_parts(name, small).coalesce(max(1, -(-n_rows // rows_per_file))).write.parquet(f"{folder}/rows")
+        self.spark.createDataFrame(pa.table({"part": [*small]})).coalesce(1).write.parquet(f"{folder}/folded")
         self.publish(name, {key: part for key, part in parts.items() if key not in small}
-                     | {f"compacted-{uuid.uuid4().hex[:12]}": Part(f"{folder}/rows", f"{folder}/folded")})
+                     | {f"compacted-{uuid.uuid4().hex[:12]}": Part(f"{folder}/rows", f"{folder}/folded", n_rows)})
 
 
 class KeyedTable:

@@ -57,6 +57,33 @@ def test_compaction_folds_micro_batches_once(spark, tables, monkeypatch):
     assert held(tables) == [0, 0, 1, 1, 2, 2, 3, 3, 4, 4, 6, 7, 50] and files() == 2
 
 
+def test_compaction_reads_no_part_to_count_it(spark, tables, monkeypatch):
+    tables.create("a.b.t", SCHEMA, partition_column="batch")
+    for batch in range(3):
+        tables.overwrite_partition(rows(spark, *range(batch)), "a.b.t", "batch", f"run-{batch}")
+    parts = tables.parts("a.b.t")
+    assert [part.n_rows for _, part in sorted(parts.items())] == [0, 1, 2]
+    reads, read_parts = [], tables.read_parts
+    monkeypatch.setattr(tables, "read_parts", lambda name, some: reads.append(len(some)) or read_parts(name, some))
+    # A part that an older snapshot lists without a count is counted, the others are not.
+    tables.publish("a.b.t", parts | {"run-1": parts["run-1"]._replace(n_rows=None)})
+    tables.compact("a.b.t", rows_per_file=2)
+    assert reads == [1, 3]
+    assert held(tables) == [0, 0, 1]
+    assert [part.n_rows for part in tables.parts("a.b.t").values()] == [3]
+    assert tables.read("a.b.t").select("_metadata.file_path").distinct().count() == 2
+
+
+def test_snapshots_without_counts_stay_readable(spark, tables):
+    tables.create("a.b.t", SCHEMA, partition_column="batch")
+    tables.overwrite_partition(rows(spark, 1, 2), "a.b.t", "batch", "run-0")
+    old = tables.new_folder("a.b.t")
+    spark.read.parquet(tables._snapshot("a.b.t")).drop("n_rows").write.parquet(old)
+    spark.sql(f"ALTER TABLE {tables.table_id('a.b.t')} SET TBLPROPERTIES ('lodestage.snapshot' = '{old}')")
+    assert [part.n_rows for part in tables.parts("a.b.t").values()] == [None]
+    assert held(tables) == [1, 2]
+
+
 def test_a_merge_rewrites_only_the_buckets_it_touches(spark, tables):
     table = KeyedTable(tables, "a.b.t", SCHEMA, ["k"], buckets=8)
     largest = lambda both: both.groupBy("k").agg(F.max("v").alias("v"))
