@@ -16,6 +16,7 @@ from itertools import groupby, islice
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Tasks move their own files into place; otherwise the driver moves all of them, one by one.
 # The folder may fill up gradually, so read it only after its write has ended.
@@ -31,15 +32,21 @@ def disk_path(spark: SparkSession, folder: str) -> str | None:
     return re.sub("^/+", "/", folder.removeprefix("file:")) if folder.startswith("file:/") else None
 
 
+def tasks_write(spark: SparkSession, folder: str, rows_per_file: int) -> bool:
+    """Whether ``write_lines`` lets tasks write such files to ``folder`` themselves."""
+    return rows_per_file < FEW_ROWS and disk_path(spark, folder) is not None
+
+
 def write_lines(lines: DataFrame, folder: str, rows_per_file: int) -> None:
     """Replace ``folder`` by text files of at most ``rows_per_file`` of the lines (value), in
-    sub-folders ``shard=k`` if the lines have a shard."""
+    sub-folders ``shard=k`` if the lines have a shard.  Where tasks write the files
+    themselves, all files of a shard but one are full."""
     shards = [c for c in lines.columns if c == "shard"]
-    disk = disk_path(lines.sparkSession, folder)
-    if disk is None or rows_per_file >= FEW_ROWS:
+    if not tasks_write(lines.sparkSession, folder, rows_per_file):
         (lines.write.mode("overwrite").partitionBy(*shards).options(**WRITE_OPTIONS)
          .option("maxRecordsPerFile", rows_per_file).text(folder))
         return
+    disk = disk_path(lines.sparkSession, folder)
     # Leaves an empty folder, whatever an earlier attempt wrote there.
     (lines.sparkSession.createDataFrame([], "shard int, value string")
      .write.mode("overwrite").partitionBy("shard").text(folder))
@@ -47,22 +54,30 @@ def write_lines(lines: DataFrame, folder: str, rows_per_file: int) -> None:
     # Named as by Spark: loads tell the files of one write from another's by this id.
     write_id = uuid.uuid4()
 
-    def write(batches):
+    def write(batches, kind: str, only_full: bool):
+        """Write a task's lines to files.  With ``only_full``, those that fill none are returned."""
         task = TaskContext.get().partitionId()
-        rows = ((f"{disk}/shard={row[0]}" if shards else disk, row[-1])
-                for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
         n_files = 0
-        for place, group in groupby(rows, key=lambda row: row[0]):
+        for shard, group in groupby(rows, key=lambda row: row[:-1]):
+            place = "/".join([disk, *(f"shard={k}" for k in shard)])
             os.makedirs(place, exist_ok=True)
-            while some := list(islice(group, rows_per_file)):
+            while some := [row[-1] for row in islice(group, rows_per_file)]:
+                if only_full and len(some) < rows_per_file:
+                    yield pa.RecordBatch.from_pydict({"shard": pa.array([*shard] * len(some), pa.int32()), "value": some})
+                    continue
                 # Readers skip names that begin with a dot.
                 unfinished = f"{place}/.{uuid.uuid4().hex}"
                 with open(unfinished, "w", encoding="utf-8", newline="") as file:
-                    file.writelines(f"{line}\n" for _, line in some)
-                os.replace(unfinished, f"{place}/part-{task:05d}-{write_id}-c{n_files:06d}.txt")
+                    file.writelines(f"{line}\n" for line in some)
+                os.replace(unfinished, f"{place}/part-{task:05d}-{write_id}-{kind}{n_files:06d}.txt")
                 n_files += 1
-        yield pa.RecordBatch.from_pydict({"n_files": [n_files]})
 
     # In order, so that a task that runs twice writes the same files again.
-    ordered = lines.select(*shards, "value").sortWithinPartitions(*shards, "value")
-    ordered.mapInArrow(write, "n_files long").write.format("noop").mode("overwrite").save()
+    in_order = lambda df: df.sortWithinPartitions(*shards, "value")
+    rest = in_order(lines.select(*(F.col(c).cast("int").alias(c) for c in shards), "value"))
+    if shards:
+        # Each task keeps back fewer lines than fill a file; only they move to another task.
+        rest = in_order(rest.mapInArrow(lambda batches: write(batches, "c", True), rest.schema).repartition("shard"))
+    (rest.mapInArrow(lambda batches: write(batches, "r" if shards else "c", False), rest.schema)
+     .write.format("noop").mode("overwrite").save())

@@ -31,7 +31,7 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -40,7 +40,7 @@ from lodestage.functions.render import (carries_unquoted, double_text, quoted_cs
 from lodestage.operators.mappers import map_records
 from lodestage.sources.messages import parse_rides, read_message_stream
 from lodestage.sources.schemas import DeclaredColumn, DeclaredSchema
-from lodestage.sources.small_files import write_lines
+from lodestage.sources.small_files import tasks_write, write_lines
 from lodestage.sources.tables import Warehouse
 
 log = logging.getLogger("lodestage.ingest")
@@ -59,6 +59,7 @@ STAGE_READ_OPTIONS = {"quote": '"', "escape": '"', "multiLine": "true", "mode":
                       # and columns; the defaults cost more than reading a small file.
                       "inputBufferSize": "16384", "maxColumns": "16"}
 MAX_WRITERS = 1000
+ROWS_PER_LOAD_TASK = 100_000
 
 
 def stable_run_id(spark: SparkSession, checkpoint: str) -> str:
@@ -75,6 +76,10 @@ def stable_run_id(spark: SparkSession, checkpoint: str) -> str:
     return run_id
 
 
+def shard_of(msg_id: str, shards: int) -> Column:
+    return F.pmod(F.xxhash64(msg_id), F.lit(shards)).alias("shard")
+
+
 def deal_to_writers(lines: DataFrame, shards: int, rows_per_file: int, n_lines: int) -> DataFrame:
     """(shard, value) of ``lines`` (msg_id, value), partitioned so that many tasks write each
     shard and still all its files but one are full.
@@ -83,7 +88,7 @@ def deal_to_writers(lines: DataFrame, shards: int, rows_per_file: int, n_lines:
     the last row; what is left over from all of them goes to one more writer.
     """
     writers = max(1, min(MAX_WRITERS, n_lines // (10 * rows_per_file)) // shards)
-    dealt = (lines.withColumn("shard", F.pmod(F.xxhash64("msg_id"), F.lit(shards)))
+    dealt = (lines.withColumn("shard", shard_of("msg_id", shards))
              .withColumn("writer", F.pmod(F.hash("msg_id"), F.lit(writers))))
     of_writer = Window.partitionBy("shard", "writer")
     counted = (dealt.withColumn("place", F.row_number().over(of_writer.orderBy("msg_id")))
@@ -119,6 +124,8 @@ class RideIngest:
         self.stage = (self.stage or f"{self.root}/stage").rstrip("/")
         self.outputs = f"{self.root}/side"
         self.run_id = stable_run_id(self.spark, self.checkpoint)
+        # Rows of the micro-batch that was staged last; its load takes tasks to match.
+        self.n_staged = 0
         self.warehouse.create(self.table, self.schema, partition_column=BATCH_COLUMN)
         if BATCH_COLUMN not in self.warehouse.read(self.table).columns:
             raise ValueError(f"table {self.table} is not partitioned by {BATCH_COLUMN}; a "
@@ -171,10 +178,11 @@ class RideIngest:
                 if first is not None:
                     raise ValueError(f"message {first.msg_id} is invalid: {first.reason}")
             self.stage_batch(parsed, batch_id)
+            m = totals.get
+            self.n_staged = m["valid"]
             self.load_batch(batch_id)
             self.write_rejects(parsed, batch_id)
             self.write_side_outputs(parsed, batch_id)
-            m = totals.get
             log.info("run %s batch %d: %d new messages, %d valid, %d invalid",
                      self.run_id, batch_id, m["messages"], m["valid"], m["messages"] - m["valid"])
         finally:
@@ -195,13 +203,15 @@ class RideIngest:
         return valid.select("msg_id", line.alias("value"))
 
     def stage_batch(self, parsed: DataFrame, batch_id: int) -> None:
-        lines = self.staged_lines(parsed)
-        if self.shards:
+        lines, folder = self.staged_lines(parsed), self.stage_dir(batch_id)
+        if not self.shards:
+            lines = lines.select("value")
+        elif tasks_write(self.spark, folder, self.max_rows_per_file):
+            lines = lines.select(shard_of("msg_id", self.shards), "value")
+        else:
             n_valid = parsed.where(F.col("reason").isNull()).count()
             lines = deal_to_writers(lines, self.shards, self.max_rows_per_file, n_valid)
-        else:
-            lines = lines.select("value")
-        write_lines(lines, self.stage_dir(batch_id), self.max_rows_per_file)
+        write_lines(lines, folder, self.max_rows_per_file)
 
     def read_staged(self, batch_id: int | None = None) -> DataFrame:
         path = self.stage_dir(batch_id) if batch_id is not None else self.stage
@@ -212,7 +222,9 @@ class RideIngest:
         return self.spark.read.schema(STAGED_SCHEMA).options(**opts).csv(path)
 
     def load_batch(self, batch_id: int) -> None:
-        staged = self.read_staged(batch_id)
+        # Spark plans a task for every few small files, and each would write a file of the table.
+        tasks = max(self.spark.sparkContext.defaultParallelism, -(-self.n_staged // ROWS_PER_LOAD_TASK))
+        staged = self.read_staged(batch_id).coalesce(tasks)
         by_name = {"ride_id": F.col("ride_id"), "lat": F.col("latitude"),
                    "long": F.col("longitude")}
         rows = staged.select(*[by_name[c].alias(c) for c in self.schema.names])

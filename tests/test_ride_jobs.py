@@ -5,10 +5,16 @@ from __future__ import annotations
 import csv
 import io
 from collections import Counter
+from datetime import datetime
 
 import pytest
 
 from lodestage.plans import ride_jobs as R
+from lodestage.plans.record_jobs import fresh_warehouse
+from lodestage.session import fresh_dir
+from lodestage.sources.messages import MESSAGE_SCHEMA
+from lodestage.sources.schemas import DeclaredColumn, DeclaredSchema
+from lodestage.streaming.ingest import RideIngest
 from ride_bruteforce import first_per_msg, java_double, messages
 
 TABLES = ["sf_small", "odd_dir"]
@@ -100,6 +106,28 @@ def test_flush_rows_and_shards(spark, case):
     assert sum(r.n_rows for r in shards) == m and all(0 <= r.shard < 4 for r in shards)
 
 
+def test_many_small_staged_files_load_in_few_tasks(spark):
+    # Made-up messages, staged as 300 files of one row.
+    data = [(str(n), datetime(2026, 3, 2), f'{{"ride_id": "r{n}", "latitude": 1.5, "longitude": {n}}}'.encode()) for n in range(300)]
+    landing = fresh_dir(spark, "few-loads-landing")
+    spark.createDataFrame(data, MESSAGE_SCHEMA).write.parquet(f"{landing}/1")
+    schema = DeclaredSchema(tuple(DeclaredColumn(name, kind, True) for name, kind in
+                                  (("ride_id", "string"), ("long", "double"), ("lat", "double"))))
+    ingest = RideIngest(spark, fresh_warehouse(spark, "few-loads"), "m.r.points", schema, fresh_dir(spark, "few-loads"),
+                        shards=1, max_rows_per_file=1)
+    key = "spark.sql.files.maxPartitionBytes"
+    configured = spark.conf.get(key)
+    spark.conf.set(key, "4m")  # a task for each small file
+    try:
+        ingest.run(f"{landing}/*", 0.1)
+    finally:
+        spark.conf.set(key, configured)
+    assert ingest.read_staged().select("_metadata.file_path").distinct().count() == 300
+    table = ingest.warehouse.read("m.r.points")
+    assert sorted(r.long for r in table.collect()) == [*range(300)]
+    assert table.select("_metadata.file_path").distinct().count() <= spark.sparkContext.defaultParallelism
+
+
 def test_java_double_text_matches_spark(spark):
     from pyspark.sql import functions as F
     from lodestage.functions.render import double_text

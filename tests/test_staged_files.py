@@ -49,6 +49,21 @@ def test_small_files_on_a_disk_are_written_by_the_tasks_themselves(spark):
     assert spark.read.option("lineSep", '"\n').text(folder).count() == 1005
 
 
+def test_tasks_fill_all_files_of_a_shard_but_one(spark):
+    folder = fresh_dir(spark, "filled")
+    lines = spark.range(0, 1234, 1, 7).select((F.col("id") % 3).alias("shard"), F.col("id").cast("string").alias("value"))
+    # A shard with fewer lines than one file takes, and one text many times over.
+    few = spark.range(8).select(F.lit(3).cast("long").alias("shard"), F.lit("same").alias("value"))
+    write_lines(lines.union(few), folder, 10)
+    written = spark.read.text(folder)
+    sizes = written.groupBy("shard", "_metadata.file_path").count().collect()
+    assert Counter((row.shard, row["count"]) for row in sizes) == {
+        (0, 10): 41, (0, 2): 1, (1, 10): 41, (1, 1): 1, (2, 10): 41, (2, 1): 1, (3, 8): 1}
+    assert Counter(row.value for row in written.collect()) == Counter([*map(str, range(1234)), *["same"] * 8])
+    write_lines(lines.where("false"), folder, 10)
+    assert not [*Path(disk_path(spark, folder)).rglob("*.txt")]
+
+
 def test_only_folders_on_a_disk_have_a_disk_path(spark):
     assert disk_path(spark, "/stage/a b") == disk_path(spark, "file:///stage/a b") == "/stage/a b"
     assert disk_path(spark, "s3a://bucket/stage") is None and disk_path(spark, "hdfs:/stage") is None
