ride_backlog_ingest: cache each micro-batch once and count it in that pass

Symptom: each micro-batch was cached twice, as messages and again as parsed rides, and the rows it had loaded were then read back from the table to count them.
Evidence: on 560,000 messages the event log shows, for each of 11 micro-batches, one job that only caches and counts messages, another that parses them, and a scan of the loaded rows.
Fix: messages are parsed before they are cached, and one pass counts deliveries and valid messages. The cache of every ride ingest leaves out the payload text of valid messages, which no later step reads. Unquoted staging and mapped rows are still counted in the table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 600 -> 548 s, shuffle 0.68 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 5.15 -> 3.27 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2402 -> 2018 s, shuffle 3.86 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 29.86 -> 19.04 GB, longest task 60 -> 70 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 580 -> 549 s, shuffle 0.68 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 5.15 -> 3.27 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -13,11 +13,13 @@ from __future__ import annotations
 import time
 import uuid
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lodestage.functions.messages import payload_text, with_ride_fields
 from lodestage.sources.messages import read_message_stream
 from lodestage.streaming.ingest import BATCH_COLUMN, RideIngest
 
@@ -58,21 +60,30 @@ class BacklogIngest(RideIngest):
             conf.set(key, configured)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        began, batch = time.monotonic(), batch.persist()
+        began = time.monotonic()
+        texts = batch.select("msg_id", "publish_time", "delivery", payload_text(F.col("data")).alias("value"))
+        parsed = self.to_cache(with_ride_fields(texts)).persist()
         n_messages, n_loaded, status = 0, 0, "failed"
         try:
-            n_messages = batch.where("delivery").count()
-            super().process_batch(batch.where("not delivery").drop("delivery"), batch_id)
-            n_loaded = self.warehouse.read(self.table).where(F.col(BATCH_COLUMN) == self.batch_tag(batch_id)).count()
+            counts = parsed.agg(F.count_if("delivery").alias("n_messages"),
+                                F.count_if(~F.col("delivery") & F.col("reason").isNull()).alias("n_valid")).first()
+            n_messages = counts.n_messages
+            self.process_parsed(parsed.where("not delivery").drop("delivery"), batch_id)
+            n_loaded = counts.n_valid if self.loads_all_valid else self.count_loaded(batch_id)
             status = "loaded"
         finally:
-            batch.unpersist()
+            parsed.unpersist()
             duration = int((time.monotonic() - began) * 1000)
-            row = self.spark.createDataFrame([(batch_id, status, n_messages, n_loaded, duration)],
-                                             "batch_id bigint, status string, n_messages bigint, n_loaded bigint, duration_ms bigint")
-            (row.withColumn("ended_at", F.current_timestamp()).coalesce(1)
+            attempt = pa.table({"batch_id": [batch_id], "status": [status], "n_messages": [n_messages],
+                                "n_loaded": [n_loaded], "duration_ms": [duration]})
+            (self.spark.createDataFrame(attempt).withColumn("ended_at", F.current_timestamp()).coalesce(1)
              .write.parquet(f"{self.root}/attempts/attempt={uuid.uuid4().hex}"))
 
+    def count_loaded(self, batch_id: int) -> int:
+        """The micro-batch's rows in the table.  They are as many as its valid messages, unless
+        unquoted staging left some out or a mapper changed them."""
+        return self.warehouse.read(self.table).where(F.col(BATCH_COLUMN) == self.batch_tag(batch_id)).count()
+
     def attempts(self) -> DataFrame:
         """(batch_id, attempt, status, n_messages, n_loaded, duration_ms): the log, where
         attempts at one micro-batch count from 1."""

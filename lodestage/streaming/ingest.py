@@ -167,27 +167,41 @@ class RideIngest:
         return f"{self.stage}/run_id={self.run_id}/batch_id={batch_id}"
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Counted on the batch's first pass, for the per-batch load report.
-        totals = Observation(f"ingest_{self.run_id}_{batch_id}")
-        parsed = parse_rides(batch).observe(
-            totals, F.count(F.lit(1)).alias("messages"),
-            F.count_if(F.col("reason").isNull()).alias("valid")).persist()
+        parsed = self.to_cache(parse_rides(batch)).persist()
         try:
-            if self.strict:
-                first = parsed.where(F.col("reason").isNotNull()).select("msg_id", "reason").first()
-                if first is not None:
-                    raise ValueError(f"message {first.msg_id} is invalid: {first.reason}")
-            self.stage_batch(parsed, batch_id)
-            m = totals.get
-            self.n_staged = m["valid"]
-            self.load_batch(batch_id)
-            self.write_rejects(parsed, batch_id)
-            self.write_side_outputs(parsed, batch_id)
-            log.info("run %s batch %d: %d new messages, %d valid, %d invalid",
-                     self.run_id, batch_id, m["messages"], m["valid"], m["messages"] - m["valid"])
+            self.process_parsed(parsed, batch_id)
         finally:
             parsed.unpersist()
 
+    @property
+    def loads_all_valid(self) -> bool:
+        """Whether each valid message becomes a row of the table, made of its ride fields only."""
+        return self.quoted and self.mapper is None
+
+    def to_cache(self, parsed: DataFrame) -> DataFrame:
+        """``parsed`` without the payload texts that no later step reads: rejects keep theirs."""
+        if not self.loads_all_valid:
+            return parsed
+        return parsed.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+
+    def process_parsed(self, parsed: DataFrame, batch_id: int) -> None:
+        """Stage and load the parsed messages of a micro-batch, which are cached."""
+        if self.strict:
+            first = parsed.where(F.col("reason").isNotNull()).select("msg_id", "reason").first()
+            if first is not None:
+                raise ValueError(f"message {first.msg_id} is invalid: {first.reason}")
+        # Counted while staging, for the per-batch load report.
+        totals = Observation(f"ingest_{self.run_id}_{batch_id}")
+        self.stage_batch(parsed.observe(totals, F.count(F.lit(1)).alias("messages"),
+                                        F.count_if(F.col("reason").isNull()).alias("valid")), batch_id)
+        m = totals.get
+        self.n_staged = m["valid"]
+        self.load_batch(batch_id)
+        self.write_rejects(parsed, batch_id)
+        self.write_side_outputs(parsed, batch_id)
+        log.info("run %s batch %d: %d new messages, %d valid, %d invalid",
+                 self.run_id, batch_id, m["messages"], m["valid"], m["messages"] - m["valid"])
+
     def staged_lines(self, parsed: DataFrame) -> DataFrame:
         valid = parsed.where(F.col("reason").isNull())
         if self.mapper is not None:

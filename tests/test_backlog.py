@@ -55,6 +55,34 @@ def test_one_large_file_arrives_in_bounded_batches_across_a_restart(spark, monke
     assert tuple(batches[-1])[1:] == (20, 9)
 
 
+def test_a_micro_batch_is_cached_once_and_its_table_rows_are_not_read_back(spark, monkeypatch):
+    landing, root = fresh_dir(spark, "once-landing"), fresh_dir(spark, "once")
+    land(spark, f"{landing}/1", [*range(30), *range(5)])
+    ingest = BacklogIngest(spark, fresh_warehouse(spark, "once-test"), "m.r.points", POINTS, root)
+    cached = lambda: spark.sparkContext._jsc.getPersistentRDDs().size()
+    before, during, reads = cached(), [], []
+    load, read = BacklogIngest.load_batch, ingest.warehouse.read
+    with monkeypatch.context() as patch:
+        patch.setattr(BacklogIngest, "load_batch", lambda self, batch_id: during.append(cached()) or load(self, batch_id))
+        patch.setattr(ingest.warehouse, "read", lambda name: reads.append(name) or read(name))
+        ingest.run(f"{landing}/*", 0.1)
+    assert (during, reads) == ([before + 1], [])
+    assert [tuple(r) for r in ingest.loaded_batches().collect()] == [(0, 35, 27)]
+    assert sorted(r.payload for r in ingest.read_rejects().collect()) == [f'{{"ride_id": "r{n}"}}' for n in (0, 10, 20)]
+
+
+def test_rows_that_unquoted_staging_leaves_out_do_not_count_as_loaded(spark):
+    landing, root = fresh_dir(spark, "unquoted-landing"), fresh_dir(spark, "unquoted")
+    # Made-up messages; the comma in the first id cannot be staged without quotes.
+    data = [(str(n), datetime(2026, 3, 2), json.dumps({"ride_id": ride, "latitude": 1, "longitude": 2}).encode())
+            for n, ride in enumerate(["a,b", "c", "d"])] + [("3", datetime(2026, 3, 2), b"")]
+    spark.createDataFrame(data, MESSAGE_SCHEMA).write.parquet(f"{landing}/1")
+    ingest = BacklogIngest(spark, fresh_warehouse(spark, "unquoted-test"), "m.r.points", POINTS, root, quoted=False)
+    ingest.run(f"{landing}/*", 0.1)
+    assert [tuple(r) for r in ingest.loaded_batches().collect()] == [(0, 4, 2)]
+    assert sorted((r.msg_id, r.reason) for r in ingest.read_rejects().collect()) == [("0", "unquotable"), ("3", "not_json")]
+
+
 def test_bounded_batches_keep_few_state_partitions(spark):
     landing, root = fresh_dir(spark, "few-landing"), fresh_dir(spark, "few")
     land(spark, f"{landing}/1", range(20))
